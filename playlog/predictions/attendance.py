@@ -1,0 +1,157 @@
+"""How attendance will change: which users are worth polling again, and how large crowds will become."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlog.models.facts import visits
+from playlog.monitoring.fetches import refetched_marks
+from playlog.operators.grouping import aggregate
+from playlog.operators.joins import lookup
+from playlog.predictions.results import Prediction
+from playlog.session import small_table
+from playlog.sources.users import history_rows, latest_answers, with_numeric_ids
+from playlog.storage.scratch import materialize, materialize_measured
+
+HOLDOUT_EVERY = 5
+FEATURES = {
+    "has_marks": "int(marks > 0)",
+    "log_marks": "log1p(marks)",
+    "log_marks_squared": "pow(log1p(marks), 2)",
+    "has_hometown": "int(coalesce(hometown, '') <> '')",
+    "has_bio": "int(coalesce(bio, '') <> '')",
+}
+
+
+def _change_labels(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each user with a good response, whether its shows differ from the stored ones."""
+    answers = materialize(latest_answers(responses, ["showid"]))
+    marks = stored.union(history_rows(answers).select("uid", "showid"))
+    one_sided = aggregate(marks, ["uid", "show_id"], sides="count(*)").where("sides = 1")
+    differences = aggregate(one_sided, ["uid"], differences="count(*)")
+    return answers.join(differences, "uid", "left").selectExpr("uid", "differences IS NOT NULL AS changed")
+
+
+def predict_attendance_change(raw_users: DataFrame, attendance: DataFrame, responses: DataFrame) -> Prediction:
+    """The probability that fetching a user again finds a change, by logistic regression on stored data.
+
+    Every fifth uid is held out of the training, and quality is the area under the ROC curve on those.
+    """
+    stored = visits(attendance)
+    described = (
+        with_numeric_ids(raw_users, "uid")
+        .join(aggregate(stored, ["uid"], marks="count(*)"), "uid", "left")
+        .join(_change_labels(stored, responses), "uid", "left")
+        .fillna({"marks": 0})
+        .selectExpr(
+            "uid",
+            f"uid % {HOLDOUT_EVERY} = 0 AS is_holdout",
+            "changed",
+            "double(changed) AS label",
+            *[f"{feature} AS {name}" for name, feature in FEATURES.items()],
+        )
+    )
+    users, measured = materialize_measured(
+        described,
+        training_rate="avg(if(is_holdout, NULL, label))",
+        holdout_rate="avg(if(is_holdout, label, NULL))",
+        cases="count_if(is_holdout AND changed IS NOT NULL)",
+    )
+
+    def has_both_labels(rate: float | None) -> bool:
+        return rate not in (None, 0, 1)
+
+    if has_both_labels(measured["training_rate"]):
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        training = assembler.transform(users.where("NOT is_holdout AND changed IS NOT NULL"))
+        model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(training)
+        terms = " + ".join(f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients))
+        scored = users.selectExpr("*", f"1 / (1 + exp(-({model.intercept}D + {terms}))) AS probability")
+    else:
+        rate = measured["training_rate"]
+        scored = users.withColumn("probability", F.lit(0.5 if rate is None else rate))
+
+    area = None
+    if has_both_labels(measured["holdout_rate"]):
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        area = evaluator.evaluate(scored.where("is_holdout AND changed IS NOT NULL"))
+    quality = small_table(users.sparkSession, [(measured["cases"], area)], "cases BIGINT, area_under_roc DOUBLE")
+    return Prediction(scored.select("uid", "is_holdout", "changed", "probability"), quality)
+
+
+def forecast_eventual_attendance(
+    attendance: DataFrame,
+    responses: DataFrame,
+    shows: DataFrame,
+    horizon_years: int = 10,
+    years_between_fetches: float = 1.0,
+) -> Prediction:
+    """How many attendees each recent show will have by the time it is ``horizon_years`` old.
+
+    Marks carry no time, so growth is measured on the users who were fetched again: their net new marks per
+    stored mark, by the age of the show. As in an insurer's chain ladder, a show then passes through the
+    growth of each age still ahead of it. The users not yet fetched are first brought up to date at the same
+    rate. ``years_between_fetches`` says how long the measured growth took.
+
+    Quality is the error in the fetched count of every fifth show, with growth learned from the others. The
+    baseline expects no growth.
+    """
+    landed_on = responses.selectExpr("date_from_unix_date(int(unix_seconds(max(fetched_at)) DIV 86400))").scalar()
+    aged = (
+        shows.where("show_date IS NOT NULL")
+        .withColumn("as_of", F.coalesce(landed_on, shows.selectExpr("max(show_date)").scalar()))
+        .where("show_date <= as_of")
+        .selectExpr("show_id", "show_date", "int(months_between(as_of, show_date) / 12) AS age_years")
+    )
+    refetched = aggregate(
+        refetched_marks(attendance, responses), ["show_id"], before="count_if(was_stored)", after="count_if(is_fetched)"
+    )
+    counts = materialize(
+        aged.where(f"age_years < {horizon_years}")
+        .join(aggregate(visits(attendance), ["show_id"], stored="count(*)"), "show_id", "left")
+        .join(refetched, "show_id", "left")
+        .fillna(0, ["stored", "before", "after"])
+    )
+
+    ahead = "OVER (ORDER BY age_years ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    factors = _growth_by_age(counts, horizon_years).selectExpr(
+        "*", f"exp(coalesce(sum(log1p(growth)) {ahead}, 0) / {years_between_fetches}) AS still_to_come"
+    )
+    expected_now = "after + (stored - before) * (1 + growth)"
+    forecast = counts.join(F.broadcast(factors), "age_years").selectExpr(
+        "show_id",
+        "show_date",
+        "age_years",
+        "stored - before + after AS known_attendees",
+        f"{expected_now} AS expected_attendees_now",
+        f"({expected_now}) * still_to_come AS eventual_attendees",
+    )
+
+    is_holdout = f"pmod(hash(show_id), {HOLDOUT_EVERY}) = 0"
+    learned = _growth_by_age(counts.where(f"NOT {is_holdout}"), horizon_years)
+    quality = aggregate(
+        counts.where(is_holdout).join(F.broadcast(learned), "age_years"),
+        [],
+        cases="count(*)",
+        total_error="abs(sum(before * (1 + growth) - after))",
+        baseline_total_error="double(abs(sum(before - after)))",
+    )
+    return Prediction(forecast, quality)
+
+
+def _growth_by_age(counts: DataFrame, horizon_years: int) -> DataFrame:
+    """One row for each age below the horizon, with its net ``growth`` between two fetches.
+
+    An age with few marks is drawn towards the growth of all ages, and crowds are not expected to shrink.
+    """
+    prior_marks = 1_000
+    ages = counts.sparkSession.range(horizon_years).selectExpr("int(id) AS age_years", "0L AS before", "0L AS after")
+    totals = aggregate(
+        ages.unionByName(counts.select(*ages.columns)), ["age_years"], marks="sum(before)", gain="sum(after - before)"
+    )
+    overall = "coalesce(try_divide(sum(gain) OVER (), sum(marks) OVER ()), 0)"
+    return totals.selectExpr(
+        "age_years", f"greatest(0, (gain + {prior_marks} * {overall}) / (marks + {prior_marks})) AS growth"
+    )
