@@ -3,6 +3,9 @@
 Each function turns one Spark SQL expression into another. Spaces around a value are ignored, and anything
 that is not exactly of the expected form is *unreadable* and gives null. Spark's casts alone are more
 lenient: they would take '1993' for a date, or a number followed by a tab.
+
+The patterns below define the forms. Matching them costs several times as much as scanning the column, so
+the commonest values are recognised by a cheaper test first.
 """
 
 _NUMBER = r"^ *[+-]?\d+ *\z"
@@ -12,24 +15,38 @@ _TIME = rf"^ *{_DAY} \d\d:\d\d:\d\d *\z"
 _FLAG = r"(?i)^ *(?:0|1|false|true|f|t|no|yes|n|y) *\z"
 _TRACK_TIME = r"^ *\d{1,3}:[0-5]\d *\z"
 
+_POWERS_OF_TEN = f"array({', '.join(f'{10**exponent}L' for exponent in range(19))})"
+
+
+def _when_matching(text: str, pattern: str, value: str, surely: str = "false") -> str:
+    return f"CASE WHEN ({surely}) OR {text} RLIKE r'{pattern}' THEN {value} END"
+
 
-def _when_matching(text: str, pattern: str, value: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END"
+def _as_number(text: str, kind: str) -> str:
+    value = f"try_cast({text} AS {kind})"
+    # A number with as many digits as its text has bytes leaves no room for anything else.
+    is_all_digits = f"{value} >= get({_POWERS_OF_TEN}, octet_length({text}) - 1)"
+    return _when_matching(text, _NUMBER, value, surely=is_all_digits)
 
 
 def as_id(text: str) -> str:
     """A 64-bit number: ASCII digits with an optional sign, so '007' is 7."""
-    return _when_matching(text, _NUMBER, f"try_cast({text} AS BIGINT)")
+    return _as_number(text, "BIGINT")
 
 
 def as_int(text: str) -> str:
     """A 32-bit number."""
-    return _when_matching(text, _NUMBER, f"try_cast({text} AS INT)")
+    return _as_number(text, "INT")
 
 
 def as_date(text: str) -> str:
     """A valid YYYY-MM-DD. What follows it after a space or 'T' is taken for a time and ignored."""
-    return _when_matching(text, _DATE, f"try_cast(left(ltrim({text}), 10) AS DATE)")
+    # With these in place, the cast itself rejects anything but digits in between.
+    has_the_outline = (
+        f"octet_length({text}) = 10 AND {text} >= '1' AND instr({text}, '-') = 5 "
+        f"AND locate('-', {text}, 6) = 8 AND contains('0123456789', substr({text}, 10, 1))"
+    )
+    return _when_matching(text, _DATE, f"try_cast({text} AS DATE)", surely=has_the_outline)
 
 
 def as_time(text: str) -> str:
@@ -39,7 +56,8 @@ def as_time(text: str) -> str:
 
 def as_flag(text: str) -> str:
     """1, true, t, yes, y or 0, false, f, no, n, in any case."""
-    return _when_matching(text, _FLAG, f"try_cast({text} AS BOOLEAN)")
+    in_words = _when_matching(text, _FLAG, f"try_cast({text} AS BOOLEAN)")
+    return f"CASE {text} WHEN '0' THEN false WHEN '1' THEN true ELSE {in_words} END"
 
 
 def as_seconds(text: str) -> str:

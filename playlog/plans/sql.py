@@ -179,7 +179,8 @@ WITH {_USER_LOAD},
 sweep AS (
     SELECT coalesce(max(chunk_no), 0) AS chunks,
         CASE WHEN chunks > 1 THEN max(uid) FILTER (chunk_no = 1) END AS first_watermark,
-        (SELECT max(uid::BIGINT) FROM raw_users) AS old_cursor, greatest(old_cursor, max(uid)) AS new_cursor
+        (SELECT max(uid::BIGINT) FROM raw_users) AS old_cursor,
+        greatest((SELECT max(uid::BIGINT) FROM raw_users), max(uid)) AS new_cursor
     FROM numbered)""" + " UNION ALL ".join(
     f"""
     SELECT {step_no} AS step_no, {cursor} AS daily_cursor, {watermark} AS watermark_uid,
