@@ -39,6 +39,8 @@ STANDARD_ERAS_SQL = """
 SELECT * FROM (VALUES ('1.0', DATE '1883-01-01', DATE '2000-12-31'), ('2.0', DATE '2002-12-31', DATE '2004-12-31'),
     ('3.0', DATE '2009-01-01', NULL)) eras(era, start_date, end_date)"""
 
+_FLAGS = "is_cur_show_opener, is_cur_second_set_opener, is_cur_encore_opener, is_cur_encore"
+
 
 def _slots(prefix: str) -> str:
     leads_set = "position = min(position) OVER (PARTITION BY show_id, _set)"
@@ -67,7 +69,7 @@ song_totals AS (
     FROM counted WHERE song_id IS NOT NULL GROUP BY song_id),
 last_played AS (SELECT t.*, gap FROM song_totals t JOIN date_gaps ON show_date = last_played_date),
 report AS (
-    SELECT c.*, d.gap AS shows_ago, d.gap = 0 AS is_current_show, era
+    SELECT c.* EXCLUDE ({_FLAGS}), d.gap AS shows_ago, d.gap = 0 AS is_current_show, era, {_FLAGS}
     FROM (SELECT *, {_slots("is_cur_")} FROM counted) c JOIN date_gaps d USING (show_date)
     LEFT JOIN eras ON show_date >= start_date AND show_date <= coalesce(end_date, DATE '4000-12-13')),
 stats AS (

@@ -100,7 +100,5 @@ def song_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the song statistics, then update them with the performances of the newest snapshot."""
     warehouse = working_copy(spark, data_dir, stats_refresh.PERFORMANCES)
     stats_refresh.store_stats(warehouse)
-    batch = stats_refresh.latest_performances(read_table(spark, data_dir, "core_responses"))
-    with warehouse.transaction() as transaction:
-        stats_refresh.apply_performances(transaction, batch)
+    stats_refresh.refresh_from_snapshot(warehouse, read_table(spark, data_dir, "core_responses"))
     return warehouse.read(stats_refresh.STATS)

@@ -40,12 +40,13 @@ def store_stats(warehouse: Warehouse) -> None:
         _store(transaction, tally_marks(_counted(warehouse.read(PERFORMANCES))))
 
 
-def latest_performances(responses: DataFrame) -> DataFrame:
-    """The setlist records of the newest complete run: the last one for each readable uniqueid."""
+def refresh_from_snapshot(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Apply the setlist records of the newest complete run: the last one for each readable uniqueid."""
     records = resource_records(responses, "setlists", complete_runs(page_status(responses))[-1:])
     readable = with_numeric_ids(records, "uniqueid").where("uniqueid IS NOT NULL")
     latest = first_per_key(readable, ["uniqueid"], LAST_RECORD_FIRST).drop("run_no", "page_no", "record_no")
-    return with_text_ids(latest, "uniqueid")
+    with warehouse.transaction() as transaction:
+        apply_performances(transaction, with_text_ids(latest, "uniqueid"))
 
 
 def apply_performances(transaction: Transaction, performances: DataFrame) -> None:

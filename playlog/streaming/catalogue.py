@@ -26,7 +26,7 @@ def song_stats_job(performances: DataFrame, warehouse: Warehouse) -> DataStreamW
     A late row can take an opener's flag from a row that was already counted, which no running aggregate can
     undo. So each batch goes through the incremental refresh, which revisits the shows that it touches.
     """
-    start_table(warehouse, STATS, no_stats(warehouse.spark))
+    start_table(warehouse, STATS, no_stats(warehouse.spark).schema)
     return to_warehouse(performances, warehouse, STATS, apply_performances)
 
 
@@ -76,5 +76,5 @@ def song_listens_job(attendance: DataFrame, plays: DataFrame, warehouse: Warehou
         )
         transaction.replace(SONG_LISTENS, totals)
 
-    start_table(warehouse, SONG_LISTENS, warehouse.read(SONG_LISTENS, SONG_LISTENS_SCHEMA))
+    start_table(warehouse, SONG_LISTENS, SONG_LISTENS_SCHEMA)
     return to_warehouse(attendance.select("uid", "showid"), warehouse, SONG_LISTENS, add_listens)

@@ -58,5 +58,5 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sweep_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate invocations that worked on each sweep, from the log as it grows."""
     warehouse = Warehouse.scratch(spark)
-    catch_up(users.sweep_activity_job(replay(spark, data_dir, "sweep_log"), warehouse))
-    return users.sweep_runs(warehouse.read(users.SWEEP_ACTIVITY))
+    catch_up(users.sweep_runs_job(replay(spark, data_dir, "sweep_log"), warehouse))
+    return warehouse.read(users.SWEEP_RUNS)

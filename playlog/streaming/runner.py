@@ -5,8 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from playlog.schemas import TABLE_SCHEMAS
+from playlog.session import small_table
 from playlog.sources.tables import read_table
 from playlog.storage.scratch import scratch_path
 from playlog.storage.warehouse import Transaction, Warehouse
@@ -57,14 +59,14 @@ def to_warehouse(
 
 def upsert_to_warehouse(stream: DataFrame, warehouse: Warehouse, table: str, key: list[str]) -> DataStreamWriter:
     """A writer that keeps ``table`` equal to a streaming aggregate by ``key``."""
-    start_table(warehouse, table, warehouse.spark.createDataFrame([], stream.schema))
+    start_table(warehouse, table, stream.schema)
     return to_warehouse(stream, warehouse, table, lambda transaction, rows: transaction.merge(table, rows, key))
 
 
-def start_table(warehouse: Warehouse, table: str, like: DataFrame) -> None:
+def start_table(warehouse: Warehouse, table: str, schema: StructType | str) -> None:
     """Make sure that a job's table can be read even before its first batch."""
     if table not in warehouse.tables():
-        warehouse.replace(table, like.limit(0))
+        warehouse.replace(table, small_table(warehouse.spark, [], schema))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

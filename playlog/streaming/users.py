@@ -10,14 +10,14 @@ from playlog.schemas import TABLE_SCHEMAS
 from playlog.sources.responses import LATEST_FIRST, good_responses, with_records
 from playlog.sources.users import HISTORY_FIELDS, history_rows, with_numeric_ids
 from playlog.storage.warehouse import Transaction, Warehouse
-from playlog.streaming.runner import to_warehouse, upsert_to_warehouse
+from playlog.streaming.runner import start_table, to_warehouse, upsert_to_warehouse
 
 STREAMED_ATTENDANCE_SCHEMA = TABLE_SCHEMAS[ATTENDANCE] + ", response_id BIGINT"
 APPLIED_RESPONSES = "applied_responses"
 APPLIED_SCHEMA = "uid BIGINT, fetched_at TIMESTAMP, response_id BIGINT"
 FIRST_SYNCS = "first_syncs"
 FETCH_HEALTH = "fetch_health"
-SWEEP_ACTIVITY = "sweep_activity"
+SWEEP_RUNS = "sweep_runs"
 
 HEALTH_WINDOW = "10 minutes"
 LONGEST_PAUSE_MINUTES = 30
@@ -90,15 +90,19 @@ def fetch_health_job(responses: DataFrame, warehouse: Warehouse) -> DataStreamWr
     return upsert_to_warehouse(windows, warehouse, FETCH_HEALTH, ["window_start"])
 
 
-def sweep_activity_job(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Summarise each sweep's distinct log rows per half hour in ``sweep_activity``; see ``sweep_runs``."""
+def sweep_runs_job(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep in ``sweep_runs`` the invocations of each sweep: its distinct rows, split at long pauses.
+
+    A pause of more than 30 minutes cannot fit inside a half hour, so the stream sums the rows up per half
+    hour and the sessions are put together from those sums. That keeps the window to 48 rows per sweep and
+    day however large the sweep is, and lets a late row join two sessions into one.
+    """
     half_hours = log.dropDuplicates().selectExpr(
         "*", f"window(recorded_at, '{LONGEST_PAUSE_MINUTES} minutes').start AS half_hour"
     )
-    key = ["sweep_started_at", "half_hour"]
     activity = aggregate(
         half_hours,
-        key,
+        ["sweep_started_at", "half_hour"],
         first_recorded_at="min(recorded_at)",
         last_recorded_at="max(recorded_at)",
         chunks="count(*)",
@@ -106,15 +110,15 @@ def sweep_activity_job(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         max_uid="max(chunk_end_uid)",
         finished_sweep="bool_or(sweep_completed)",
     )
-    return upsert_to_warehouse(activity, warehouse, SWEEP_ACTIVITY, key)
 
+    def replace_runs(transaction: Transaction, all_half_hours: DataFrame) -> None:
+        transaction.replace(SWEEP_RUNS, _sessions(all_half_hours))
 
-def sweep_runs(activity: DataFrame) -> DataFrame:
-    """The invocations that worked on each sweep: its rows, split at pauses of more than 30 minutes.
+    start_table(warehouse, SWEEP_RUNS, activity.drop("half_hour").schema)
+    return to_warehouse(activity, warehouse, SWEEP_RUNS, replace_runs).outputMode("complete")
 
-    No such pause fits inside a half hour, so sessions can be put together from ``sweep_activity`` alone.
-    That keeps the window to 48 rows per sweep and day, and lets a late row join two sessions into one.
-    """
+
+def _sessions(activity: DataFrame) -> DataFrame:
     in_order = "OVER (PARTITION BY sweep_started_at ORDER BY half_hour)"
     pause = f"unix_micros(first_recorded_at) - unix_micros(lag(last_recorded_at) {in_order})"
     marked = activity.selectExpr("*", f"{pause} > {LONGEST_PAUSE_MINUTES * 60 * 10**6} AS follows_pause")
