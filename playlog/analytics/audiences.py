@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from playlog.operators.baskets import neighbours
 from playlog.operators.grouping import aggregate, top_per_key
 from playlog.operators.joins import lookup
+from playlog.operators.running import nearest, over_earlier_rows
+from playlog.storage.scratch import materialize
 
 PLACE = ["country", "state", "city"]
+GEO_LEVELS = ("city", "state", "country", "all")
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%, and small crowds stay exact.
 SKETCH = "hll_sketch_agg(uid, 14)"
@@ -19,21 +22,31 @@ def _dated_visits(visits: DataFrame, shows: DataFrame) -> DataFrame:
 
 
 def attendance_geo_rollup(visits: DataFrame, show_venues: DataFrame, venues: DataFrame) -> DataFrame:
-    """Visits, distinct users and shows by city, state, country and overall. '' is unknown, '*' rolled up."""
-    places = lookup(show_venues, venues.select("venue_id", *PLACE), ["venue_id"], "left").fillna("", PLACE)
+    """Visits, distinct users and shows by city, state, country and overall. '' is unknown, '*' rolled up.
 
-    def rolled_up(rows: DataFrame, *measures: str) -> DataFrame:
-        level = "elt(bit_count(grouping_id()) + 1, 'city', 'state', 'country', 'all') AS geo_level"
-        groups = lookup(rows, places, ["show_id"]).rollup(*PLACE)
-        return groups.agg(F.expr(level), *map(F.expr, measures)).fillna("*", PLACE)
-
-    # Visits and shows add up from each show's count, so only the distinct users take every visit.
-    crowds = aggregate(visits, ["show_id"], crowd="count(*)")
-    return (
-        rolled_up(crowds, "sum(crowd) AS visits", "count(*) AS shows")
-        .join(rolled_up(visits, "count(DISTINCT uid) AS attendees"), ["geo_level", *PLACE])
-        .select("geo_level", *PLACE, "visits", "attendees", "shows")
+    With a user's visits sorted by place, exactly one is their first in each city, state and country.
+    Counting those makes distinct users add up, so the visits are shuffled once and not once per level.
+    """
+    places = lookup(show_venues, venues.select("venue_id", *PLACE), ["venue_id"], "left").fillna("", PLACE)
+    placed = lookup(visits, materialize(places.drop("venue_id")), ["show_id"])
+    in_order = over_earlier_rows(placed, ["uid"], PLACE, previous=nearest("array(country, state, city)"))
+    shows = aggregate(
+        in_order,
+        ["show_id", *PLACE],
+        visits="count(*)",
+        new_to_city="count_if(NOT previous <=> array(country, state, city))",
+        new_to_state="count_if(NOT slice(previous, 1, 2) <=> array(country, state))",
+        new_to_country="count_if(NOT previous[0] <=> country)",
+        new_to_all="count_if(previous IS NULL)",
+    )
+    level = "bit_count(grouping_id())"
+    rolled_up = shows.rollup(*PLACE).agg(
+        F.expr(f"array{GEO_LEVELS}[{level}] AS geo_level"),
+        F.expr("sum(visits) AS visits"),
+        F.expr(f"array({', '.join(f'sum(new_to_{name})' for name in GEO_LEVELS)})[{level}] AS attendees"),
+        F.expr("count(*) AS shows"),
     )
+    return rolled_up.fillna("*", PLACE).select("geo_level", *PLACE, "visits", "attendees", "shows")
 
 
 def show_first_timers(visits: DataFrame, shows: DataFrame) -> DataFrame:

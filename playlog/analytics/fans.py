@@ -8,50 +8,75 @@ from pyspark.sql import functions as F
 from playlog.operators.calendar import date_gaps, with_gap
 from playlog.operators.graph import hops_through_groups
 from playlog.operators.grouping import aggregate, top_per_key
-from playlog.operators.joins import fan_out_join, lookup
+from playlog.operators.joins import lookup
 from playlog.operators.running import popularity_ranks
 from playlog.operators.similarity import Likeness, by_rare_items, similar_baskets
+from playlog.operators.skew import hot_keys, per_key
 from playlog.storage.scratch import materialize
 
 COMPANIONS = Likeness(jaccard=Fraction(1, 2), min_shared=8)
 WORD_BITS = 64
+SUMMED_UP = {"plays": "sum(plays)", "first_date": "min(first_date)", "last_date": "max(last_date)"}
 
 
-def _song_masks(plays: DataFrame, ranks: DataFrame) -> DataFrame:
-    """A show's songs as bits, 64 to a ``word``, by rank of popularity.
+def _show_summaries(plays: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row per show: its plays, its dates, and its songs as ``words`` of 64 bits by rank of popularity.
 
-    Popular songs share the first words, so a show takes far fewer rows than it has songs, and the union of
-    a user's shows is a plain aggregate.
+    Popular songs share the first words, so a show has far fewer words than songs, and the union of a user's
+    shows is a plain aggregate. ``top_songs`` is word 0.
     """
-    ranked = lookup(plays.select("show_id", "song_id"), ranks, ["song_id"])
-    bits = ranked.selectExpr("show_id", f"rank DIV {WORD_BITS} AS word", f"int(rank % {WORD_BITS}) AS bit")
-    return materialize(aggregate(bits, ["show_id", "word"], mask="bit_or(shiftleft(1L, bit))"))
-
-
-def _heard_masks(visits: DataFrame, song_masks: DataFrame) -> DataFrame:
-    return aggregate(fan_out_join(visits, song_masks, ["show_id"]), ["uid", "word"], mask="bit_or(mask)")
+    ranked = lookup(plays.select("show_id", "show_date", "song_id"), ranks, ["song_id"])
+    words = aggregate(
+        ranked.selectExpr("*", f"rank DIV {WORD_BITS} AS word"),
+        ["show_id", "word"],
+        mask=f"bit_or(shiftleft(1L, int(rank % {WORD_BITS})))",
+        plays="count(*)",
+        first_date="min(show_date)",
+        last_date="max(show_date)",
+    )
+    shows = aggregate(
+        words,
+        ["show_id"],
+        words="collect_list(struct(word, mask))",
+        top_songs="bit_or(if(word = 0, mask, 0))",
+        **SUMMED_UP,
+    )
+    return materialize(shows)
 
 
 def user_stats(visits: DataFrame, plays: DataFrame) -> DataFrame:
     """Each user's shows, plays and distinct songs, their first and last date, and the dates missed since."""
-    shows = aggregate(plays, ["show_id"], plays="count(*)", first_date="min(show_date)", last_date="max(show_date)")
-    totals = aggregate(
-        lookup(visits, shows, ["show_id"], "left"),
-        ["uid"],
-        shows_attended="count(*)",
-        shows_heard="count(plays)",
-        plays_heard="coalesce(sum(plays), 0)",
-        first_date="min(first_date)",
-        last_date="max(last_date)",
-    )
-    heard = _heard_masks(visits, _song_masks(plays, popularity_ranks(plays, "song_id")))
-    users = totals.join(aggregate(heard, ["uid"], songs="sum(bit_count(mask))"), "uid", "left")
+
+    def totals(attended: DataFrame) -> DataFrame:
+        # A visit is repeated for each word of its show, and is counted with the first.
+        by_word = attended.selectExpr("*", "posexplode_outer(words) AS (place, songs)").selectExpr(
+            "uid", "songs.*", "place", "if(place = 0, plays, 0) AS plays", "first_date", "last_date"
+        )
+        words = aggregate(
+            by_word,
+            ["uid", "word"],
+            mask="bit_or(mask)",
+            silent="count_if(place IS NULL)",
+            heard="count_if(place = 0)",
+            **SUMMED_UP,
+        )
+        return aggregate(
+            words,
+            ["uid"],
+            shows_attended="sum(silent + heard)",
+            shows_heard="sum(heard)",
+            distinct_songs="coalesce(sum(bit_count(mask)), 0)",
+            **SUMMED_UP,
+        )
+
+    shows = _show_summaries(plays, popularity_ranks(plays, "song_id"))
+    users = per_key(lookup(visits, shows, ["show_id"], "left"), "uid", hot_keys(visits, "uid"), totals)
     return with_gap(users, date_gaps(plays, "show_date"), "last_date", "shows_ago", "left").selectExpr(
         "uid",
         "shows_attended",
         "shows_heard",
-        "plays_heard",
-        "coalesce(songs, 0) AS distinct_songs",
+        "plays AS plays_heard",
+        "distinct_songs",
         "first_date",
         "last_date",
         "shows_ago",
@@ -59,16 +84,25 @@ def user_stats(visits: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def user_top_songs(visits: DataFrame, plays: DataFrame, picks: int = 3) -> DataFrame:
-    """The songs that each user heard at the most shows, the smaller id first on ties."""
-    show_songs = aggregate(plays, ["show_id", "song_id"], first_date="min(show_date)", last_date="max(show_date)")
-    heard = aggregate(
-        fan_out_join(visits, materialize(show_songs), ["show_id"]),
-        ["uid", "song_id"],
-        shows_heard="count(*)",
-        first_heard="min(first_date)",
-        last_heard="max(last_date)",
-    )
-    return top_per_key(heard, ["uid"], "shows_heard DESC, song_id", picks).select(
+    """The songs that each user heard at the most shows, the smaller id first on ties.
+
+    A visit travels with its show's songs as one array, which the catalogue bounds, and is only unpacked
+    where the user's counting is done.
+    """
+
+    def most_heard(attended: DataFrame) -> DataFrame:
+        heard = aggregate(
+            attended.selectExpr("uid", "inline(songs)"),
+            ["uid", "song_id"],
+            shows_heard="count(*)",
+            first_heard="min(first_date)",
+            last_heard="max(last_date)",
+        )
+        return top_per_key(heard, ["uid"], "shows_heard DESC, song_id", picks)
+
+    played = aggregate(plays, ["show_id", "song_id"], first_date="min(show_date)", last_date="max(show_date)")
+    shows = aggregate(played, ["show_id"], songs="collect_list(struct(song_id, first_date, last_date))")
+    return per_key(lookup(visits, materialize(shows), ["show_id"]), "uid", hot_keys(visits, "uid"), most_heard).select(
         "uid", "pick_no", "song_id", "shows_heard", "first_heard", "last_heard"
     )
 
@@ -80,15 +114,17 @@ def user_unheard_songs(visits: DataFrame, plays: DataFrame, picks: int = 3) -> D
     one word per visit settles; only the others need the rest of their shows' songs.
     """
     ranks = popularity_ranks(plays, "song_id")
-    song_masks = _song_masks(plays, ranks)
-    top_songs = aggregate(song_masks, ["show_id"], mask="bit_or(if(word = 0, mask, 0))")
-    top_heard = materialize(aggregate(lookup(visits, top_songs, ["show_id"]), ["uid"], mask="bit_or(mask)"))
+    shows = _show_summaries(plays, ranks)
+    top_heard = materialize(aggregate(lookup(visits, shows, ["show_id"]), ["uid"], mask="bit_or(top_songs)"))
     is_settled = f"bit_count(mask) + {picks} <= {WORD_BITS}"
 
-    devoted = top_heard.where(f"NOT {is_settled}").select("uid")
-    all_heard = _heard_masks(lookup(visits, devoted, ["uid"], "left_semi"), song_masks)
+    devoted = lookup(visits, top_heard.where(f"NOT {is_settled}"), ["uid"], "left_semi")
+    words = lookup(devoted, shows, ["show_id"]).selectExpr("uid", "inline(words)")
     heard = aggregate(
-        all_heard, ["uid"], masks="map_from_entries(collect_list(struct(word, mask)))", songs="sum(bit_count(mask))"
+        aggregate(words, ["uid", "word"], mask="bit_or(mask)"),
+        ["uid"],
+        masks="map_from_entries(collect_list(struct(word, mask)))",
+        songs="sum(bit_count(mask))",
     ).union(top_heard.where(is_settled).selectExpr("uid", "map(0L, mask)", "bit_count(mask)"))
 
     is_unheard = f"getbit(coalesce(masks[r DIV {WORD_BITS}], 0), int(r % {WORD_BITS})) = 0"

@@ -76,8 +76,10 @@ def setlist_clusters(plays: DataFrame, clusters: int = 8) -> DataFrame:
         show_songs, ["basket"], songs=f"collect_set(pmod(hash(item), {16 * CLUSTER_DIMENSIONS}))"
     )
     hashing = HashingTF(inputCol="songs", outputCol="features", numFeatures=CLUSTER_DIMENSIONS, binary=True)
-    vectors, measured = materialize_measured(hashing.transform(hashed).drop("songs"), shows="count(*)")
-    if measured["shows"]:
+    vectors, measured = materialize_measured(
+        hashing.transform(hashed).drop("songs"), differ="min(xxhash64(features)) < max(xxhash64(features))"
+    )
+    if measured["differ"]:
         k_means = KMeans(k=clusters, maxIter=CLUSTER_ITERATIONS, seed=CLUSTER_SEED, predictionCol="cluster_no")
         assigned = k_means.fit(vectors).transform(vectors)
     else:

@@ -107,7 +107,7 @@ class Commands:
         if options.site:
             fetch, wave_chunks = site.from_site(self.warehouse, self._site()), 1
         else:
-            fetch, wave_chunks = from_landed(self._input("attendance_responses")), SweepLimits.wave_chunks
+            fetch, wave_chunks = from_landed(self._input("attendance_responses")), None
         limits = SweepLimits(
             options.chunk_size, options.max_chunks, options.time_budget, options.wave_chunks or wave_chunks
         )
@@ -127,7 +127,7 @@ class Commands:
                 merges.upsert_attendance(warehouse, read("attendance_responses"))
             case "attendance-clearing":
                 fetch = from_landed(read("attendance_responses"))
-                merges.merge_clearing_empty(warehouse, fetch(listed_uids(read("user_listing"))))
+                merges.merge_clearing_empty(warehouse, listed_uids(read("user_listing")), fetch)
             case "attendance-append":
                 fetch = from_landed(read("attendance_responses"))
                 merges.append_attendance(warehouse, listed_users(read("user_listing")), fetch)

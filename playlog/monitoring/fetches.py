@@ -7,7 +7,7 @@ from playlog.operators.joins import lookup
 from playlog.plans.merges import refetched_side_by_side
 from playlog.sources.responses import with_records
 from playlog.sources.site import MAX_ATTEMPTS
-from playlog.sources.users import fetched_histories, listed_uids, with_numeric_ids
+from playlog.sources.users import history_rows, latest_answers, listed_uids, with_numeric_ids
 from playlog.storage.scratch import materialize
 
 
@@ -46,9 +46,9 @@ def fetch_retry_list(listing: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def refetched_marks(attendance: DataFrame, responses: DataFrame) -> DataFrame:
-    """(uid, show_id, was_stored, is_fetched) for the users whose fetched history is not empty."""
-    compared = refetched_side_by_side(attendance, fetched_histories(responses, ["showid"]), ["showid"])
+def refetched_marks(attendance: DataFrame, answers: DataFrame) -> DataFrame:
+    """(uid, show_id, was_stored, is_fetched) for the users whose latest answer holds at least one show."""
+    compared = refetched_side_by_side(attendance, history_rows(answers), ["showid"])
     return compared.selectExpr(
         "uid", "showid AS show_id", "before IS NOT NULL AS was_stored", "after IS NOT NULL AS is_fetched"
     )
@@ -58,7 +58,8 @@ def attendance_backfill_by_year(
     raw_users: DataFrame, attendance: DataFrame, responses: DataFrame, shows: DataFrame
 ) -> DataFrame:
     """The marks that existing users kept, added and removed, by show year; year 0 if that is unknown."""
-    marks = refetched_marks(attendance, lookup(responses, raw_users.select("uid"), ["uid"], "left_semi"))
+    existing = with_numeric_ids(raw_users, "uid")
+    marks = refetched_marks(attendance, latest_answers(responses, ["showid"]).join(existing, "uid", "left_semi"))
     years = shows.selectExpr("show_id", "year(show_date) AS show_year")
     return aggregate(
         lookup(marks, years, ["show_id"], "left").fillna({"show_year": 0}),

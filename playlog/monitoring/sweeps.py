@@ -51,15 +51,14 @@ def sweep_log_audit(log: DataFrame) -> DataFrame:
 def user_last_synced(raw_users: DataFrame, log: DataFrame) -> DataFrame:
     """When a sweep last covered each user, how many did, and whether the last full sweep was one of them."""
     uids = with_numeric_ids(raw_users.select("uid"), "uid")
-    per_sweep = aggregate(
-        _covering_chunks(uids, log), ["uid", "sweep_started_at"], recorded_at="max(recorded_at)"
-    ).withColumn("last_full_sweep", _latest_of_completed(log, "sweep_started_at"))
+    covering = _covering_chunks(uids, log).withColumn("last_full", _latest_of_completed(log, "sweep_started_at"))
+    # There is one sweep a week, so the set is small, and it leaves each task as one row per user.
     synced = aggregate(
-        per_sweep,
+        covering,
         ["uid"],
         last_synced_at="max(recorded_at)",
-        sweeps_seen="count(*)",
-        in_last_full_sweep="bool_or(sweep_started_at = last_full_sweep)",
+        sweeps_seen="bigint(size(collect_set(sweep_started_at)))",
+        in_last_full_sweep="bool_or(sweep_started_at = last_full)",
     )
     return (
         uids.join(synced, "uid", "left")

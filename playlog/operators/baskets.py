@@ -9,6 +9,7 @@ from playlog import settings
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import fan_out_join, lookup
 from playlog.operators.merge import union_all
+from playlog.operators.skew import hot_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
 
@@ -28,18 +29,16 @@ def shared_baskets(contents: DataFrame) -> DataFrame:
     those sums are shuffled. A basket with more combinations than a task should hold is never gathered, and
     is counted as ``_with_large_baskets`` describes. The result is exact either way.
     """
-    small_size = math.isqrt(settings.rows_per_task(contents.sparkSession))
-    sizes = aggregate(contents, ["basket"], size="count(*)")
-    large, measured = materialize_measured(sizes.where(f"size > {small_size}"), baskets="count(*)")
+    large = hot_keys(contents, "basket", math.isqrt(settings.rows_per_task(contents.sparkSession)))
     combinations = (
-        as_arrays(lookup(contents, large, ["basket"], "left_anti") if measured["baskets"] else contents)
+        as_arrays(contents if large is None else lookup(contents, large, ["basket"], "left_anti"))
         .selectExpr("items", "posexplode(items) AS (place, item_a)")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
     )
-    if measured["baskets"]:
-        counts = _with_large_baskets(combinations, materialize(lookup(contents, large, ["basket"])))
-    else:
+    if large is None:
         counts = aggregate(combinations, ["item_a", "item_b"], shared="count(*)")
+    else:
+        counts = _with_large_baskets(combinations, materialize(lookup(contents, large, ["basket"])))
     return counts.where("shared >= 2")
 
 

@@ -19,8 +19,8 @@ from playlog.sources.snapshots import LAST_RECORD_FIRST, complete_runs, page_sta
 from playlog.sources.users import (
     HISTORY_FIELDS,
     Fetch,
+    fetch_answers,
     history_rows,
-    latest_answers,
     latest_entries,
     with_numeric_ids,
     with_text_ids,
@@ -41,7 +41,7 @@ def append_attendance(warehouse: Warehouse, users: DataFrame, fetch: Fetch) -> N
     """
     with warehouse.transaction() as transaction:
         batch = warehouse.stage(USERS, with_text_ids(users, "uid"))
-        answers = latest_answers(fetch(with_numeric_ids(warehouse.scan(batch), "uid")), ATTENDANCE_FIELDS)
+        answers = fetch_answers(with_numeric_ids(warehouse.scan(batch), "uid"), fetch, ATTENDANCE_FIELDS)
         records = one_row_per_record(answers, "uid").selectExpr("uid AS user_id", "record_no", "record.*")
         transaction.replace(USERS, batch)
         transaction.append(APPENDED, records)
@@ -82,12 +82,12 @@ def upsert_attendance(warehouse: Warehouse, responses: DataFrame) -> None:
         transaction.replace("rejected_attendance", rejected)
 
 
-def merge_clearing_empty(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Replace the attendance of every user with a good response, even if their history is now empty.
+def merge_clearing_empty(warehouse: Warehouse, users: DataFrame, fetch: Fetch) -> DataFrame:
+    """Replace the attendance of all ``users`` with a good response, even if their history is now empty.
 
     Returns each user's rows before and after, and whether they were 'cleared', 'replaced' or 'untouched'.
     """
-    answers = materialize(latest_answers(responses))
+    answers = materialize(fetch_answers(users, fetch))
     answered = with_text_ids(answers.select("uid"), "uid")
     with warehouse.transaction() as transaction:
         before = stored_table(warehouse, ATTENDANCE)
@@ -116,8 +116,9 @@ def refetched_side_by_side(attendance: DataFrame, histories: DataFrame, columns:
     return side_by_side(stored, fetched, ["uid", "showid"], columns)
 
 
-def attendance_changes(attendance: DataFrame, histories: DataFrame) -> DataFrame:
-    """What merging the fetched histories would insert, delete or update. No table is changed."""
+def attendance_changes(attendance: DataFrame, users: DataFrame, fetch: Fetch) -> DataFrame:
+    """What refreshing ``users`` would insert, delete or update. No table is changed."""
+    histories = history_rows(fetch_answers(users, fetch))
     compared = refetched_side_by_side(attendance, histories, ATTENDANCE_DETAILS).where("NOT before <=> after")
     edits = differing_columns("before", "after", ATTENDANCE_DETAILS)
     return compared.selectExpr(

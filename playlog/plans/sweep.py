@@ -4,6 +4,9 @@ A chunk is the unit of progress: its users, attendance, log row and watermark be
 It is far too small to be the unit of work on a cluster, so Spark fetches and writes a *wave* of chunks at
 once, and each commit then uncovers one more uid range of those files. Whatever was written but not
 committed is invisible, and the next invocation simply starts again from the watermark.
+
+With more users, waves get longer and neighbouring chunks share a commit, so that neither the number of
+passes over the responses nor the number of commits keeps growing.
 """
 
 import logging
@@ -22,7 +25,6 @@ from playlog.operators.running import over_earlier_rows, total
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_tables import ATTENDANCE, FetchedUsers, stored_table
 from playlog.schemas import TABLE_SCHEMAS
-from playlog.session import small_table
 from playlog.sources.users import Fetch, with_numeric_ids
 from playlog.storage.scratch import materialize_measured
 from playlog.storage.warehouse import Batch, ConflictError, Warehouse
@@ -32,6 +34,9 @@ logger = logging.getLogger(__name__)
 LOG = "sweep_log"
 LOG_SCHEMA = TABLE_SCHEMAS[LOG] + ", chunk_no BIGINT"
 SAFETY_FACTOR = 1.5
+MIN_WAVE_CHUNKS = 1_000
+WAVES_PER_SWEEP = 12
+MAX_COMMITS_PER_WAVE = 100
 
 
 class StalledSweepError(RuntimeError):
@@ -42,16 +47,16 @@ class StalledSweepError(RuntimeError):
 class SweepLimits:
     """How a sweep is cut up, and when one invocation stops. No ``max_chunks`` or no budget means no limit.
 
-    ``wave_chunks`` is the most work that a crash can throw away; keep it small if fetching is expensive.
+    A crash throws away one wave at most. If fetching is expensive, keep waves short with ``wave_chunks``.
     """
 
     chunk_size: int = 500
     max_chunks: int | None = None
     budget_minutes: float | None = 100
-    wave_chunks: int = 1_000
+    wave_chunks: int | None = None
 
     def __post_init__(self) -> None:
-        if self.chunk_size < 1 or self.wave_chunks < 1:
+        if self.chunk_size < 1 or (self.wave_chunks or 1) < 1:
             raise ValueError("chunk_size and wave_chunks must be at least 1")
 
     def chunks_left(self, done: int) -> float:
@@ -76,16 +81,16 @@ class SweepOutcome(NamedTuple):
 
 class _Chunk(NamedTuple):
     number: int
-    start_uid: int | None
     end_uid: int | None
-    user_count: int
     is_final: bool
 
 
 class _Wave(NamedTuple):
-    chunks: list[_Chunk]
+    """Written chunks, and those of them at which a commit ends."""
+
     fetched: FetchedUsers
     log: Batch
+    commit_points: list[_Chunk]
     recorded_at: datetime
 
 
@@ -99,7 +104,7 @@ def run_sweep(
 ) -> SweepOutcome:
     """Resume the open sweep over the listed ``users``, or start a new one.
 
-    ``before_commit`` is called with each chunk's number once its data is written, and may raise to stop.
+    ``before_commit`` is told up to which chunk the next commit reaches, and may raise to stop the sweep.
     """
     started = clock()
     stored = SweepState.stored(warehouse)
@@ -108,7 +113,8 @@ def run_sweep(
     if final_chunk is None and users.isEmpty():
         return SweepOutcome(0, "no_users")
 
-    done, last_chunk_seconds = 0, 0.0
+    done_before, done, last_chunk_seconds = state.chunks_completed, 0, 0.0
+    wave_chunks = limits.wave_chunks or max(MIN_WAVE_CHUNKS, math.ceil((final_chunk or 0) / WAVES_PER_SWEEP))
     while state.is_open:
         wave_started = clock()
         left = limits.chunks_left(done)
@@ -116,18 +122,18 @@ def run_sweep(
         if left < 1 or in_time < 1:
             return SweepOutcome(done, "chunk_limit" if left < 1 else "time_budget")
 
-        first, size = state.chunks_completed + 1, int(min(left, in_time, limits.wave_chunks))
-        in_wave = pending.where(f"chunk_no BETWEEN {first} AND {first + size - 1}")
-        wave = _stage_wave(warehouse, in_wave, fetch, state, final_chunk)
-        for chunk in wave.chunks:
+        first = state.chunks_completed + 1
+        last = min(first + int(min(left, in_time, wave_chunks)) - 1, final_chunk or first)
+        wave = _stage_wave(warehouse, pending, fetch, state, range(first, last + 1), final_chunk)
+        for chunk in wave.commit_points:
             if before_commit:
                 before_commit(chunk.number)
-            state = state.after_chunk(chunk.end_uid, chunk.is_final, wave.recorded_at)
-            _commit_chunk(warehouse, wave, chunk, before=stored, after=state)
+            state = state.after_chunk(*chunk, now=wave.recorded_at)
+            _commit_through(warehouse, wave, chunk, before=stored, after=state)
             stored = state
-        done += len(wave.chunks)
-        last_chunk_seconds = (clock() - wave_started) / len(wave.chunks)
-        logger.info("Swept %d chunks, up to uid %s", state.chunks_completed, wave.chunks[-1].end_uid)
+        done = last - done_before
+        last_chunk_seconds = (clock() - wave_started) / (last - first + 1)
+        logger.info("Swept chunks %d to %d of %d", first, last, final_chunk or last)
     return SweepOutcome(done, "completed")
 
 
@@ -140,23 +146,42 @@ def _number_chunks(users: DataFrame, state: SweepState, chunk_size: int) -> tupl
 
 
 def _stage_wave(
-    warehouse: Warehouse, users: DataFrame, fetch: Fetch, state: SweepState, final_chunk: int | None
+    warehouse: Warehouse,
+    pending: DataFrame,
+    fetch: Fetch,
+    state: SweepState,
+    numbers: range,
+    final_chunk: int | None,
 ) -> _Wave:
+    users = pending.where(f"chunk_no BETWEEN {numbers[0]} AND {numbers[-1]}")
     fetched = FetchedUsers.stage(warehouse, users, fetch)
-    bounds = aggregate(users, ["chunk_no"], start="min(uid)", end="max(uid)", users="count(*)").collect()
-    chunks = sorted(_Chunk(*row, is_final=row.chunk_no == final_chunk) for row in bounds)
-    # If the remaining accounts were closed since the last invocation, an empty chunk ends the sweep.
-    chunks = chunks or [_Chunk(state.chunks_completed + 1, None, None, 0, is_final=True)]
+    now = datetime.now(timezone.utc)
+
+    bounds = {"chunk_start_uid": "min(uid)", "chunk_end_uid": "max(uid)", "user_count": "count(*)"}
+    if final_chunk is None:
+        # The remaining accounts were closed since the last invocation, so an empty chunk ends the sweep.
+        chunks = aggregate(users, [], chunk_no=f"{numbers[0]}L", **bounds)
+    else:
+        chunks = aggregate(users, ["chunk_no"], **bounds)
+    log_rows = chunks.selectExpr(
+        f"TIMESTAMP '{state.started_at}' AS sweep_started_at",
+        *bounds,
+        f"chunk_no = {final_chunk or numbers[0]} AS sweep_completed",
+        f"TIMESTAMP '{now.isoformat()}' AS recorded_at",
+        "chunk_no",
+    )
+    log = warehouse.stage(LOG, log_rows)
 
-    started_at, now = datetime.fromisoformat(state.started_at), datetime.now(timezone.utc)
-    log = [(started_at, c.start_uid, c.end_uid, c.user_count, c.is_final, now, c.number) for c in chunks]
-    return _Wave(chunks, fetched, warehouse.stage(LOG, small_table(warehouse.spark, log, LOG_SCHEMA)), now)
+    chunks_per_commit = math.ceil(len(numbers) / MAX_COMMITS_PER_WAVE)
+    ends = warehouse.scan(log).where(f"({numbers[-1]} - chunk_no) % {chunks_per_commit} = 0")
+    commit_points = ends.select("chunk_no", "chunk_end_uid", "sweep_completed").collect()
+    return _Wave(fetched, log, sorted(_Chunk(*row) for row in commit_points), now)
 
 
-def _commit_chunk(
+def _commit_through(
     warehouse: Warehouse, wave: _Wave, chunk: _Chunk, before: SweepState, after: SweepState
 ) -> None:
-    whole_wave = chunk == wave.chunks[-1]
+    whole_wave = chunk == wave.commit_points[-1]
     with warehouse.transaction() as transaction:
         if SweepState.stored(warehouse) != before:
             raise ConflictError("Another invocation is working on the sweep")

@@ -73,8 +73,8 @@ class SweepState:
             return self
         return SweepState(now.isoformat(), watermark_uid=-1, last_completed_at=self.last_completed_at)
 
-    def after_chunk(self, end_uid: int | None, is_final: bool, now: datetime) -> "SweepState":
-        advanced = replace(self, watermark_uid=end_uid, chunks_completed=self.chunks_completed + 1)
+    def after_chunk(self, number: int, end_uid: int | None, is_final: bool, now: datetime) -> "SweepState":
+        advanced = replace(self, watermark_uid=end_uid, chunks_completed=number)
         if not is_final:
             return advanced
         finished = now.isoformat()

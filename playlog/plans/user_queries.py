@@ -20,7 +20,7 @@ from playlog.plans.user_load import CURSOR, adopt_user_tables, load_users
 from playlog.plans.user_tables import ATTENDANCE, USERS, as_numeric_attendance, stored_table
 from playlog.session import small_table
 from playlog.sources.tables import read_table, read_tables, working_copy
-from playlog.sources.users import Fetch, fetched_histories, from_landed, listed_uids, listed_users
+from playlog.sources.users import Fetch, from_landed, listed_uids, listed_users
 from playlog.storage.warehouse import Warehouse
 
 TO_THE_END = SweepLimits(budget_minutes=None)
@@ -186,11 +186,10 @@ def attendance_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a full refresh would insert, delete or update."""
     listing, fetch = _landed(spark, data_dir)
-    histories = fetched_histories(fetch(listed_uids(listing)))
-    return merges.attendance_changes(read_table(spark, data_dir, ATTENDANCE), histories)
+    return merges.attendance_changes(read_table(spark, data_dir, ATTENDANCE), listed_uids(listing), fetch)
 
 
 def attendance_merge_clear_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the listed users so that an empty answer clears their rows; one row per user."""
     listing, fetch = _landed(spark, data_dir)
-    return merges.merge_clearing_empty(working_copy(spark, data_dir, ATTENDANCE), fetch(listed_uids(listing)))
+    return merges.merge_clearing_empty(working_copy(spark, data_dir, ATTENDANCE), listed_uids(listing), fetch)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from playlog.schemas import ATTENDANCE_DETAILS, ATTENDANCE_FIELDS, TABLE_SCHEMAS, USER_DETAILS
-from playlog.sources.users import Fetch, fetched_histories, with_numeric_ids, with_text_ids
+from playlog.sources.users import Fetch, fetch_answers, history_rows, with_numeric_ids, with_text_ids
 from playlog.storage.warehouse import Batch, Transaction, Warehouse
 
 USERS = "raw_users"
@@ -29,7 +29,7 @@ class FetchedUsers:
         """Write the users once, and let the written rows drive the fetch."""
         rows = with_text_ids(users.select("uid", *USER_DETAILS), "uid")
         staged = warehouse.stage(USERS, rows, users="count(*)", max_uid="max(bigint(uid))")
-        histories = fetched_histories(fetch(warehouse.scan(staged).selectExpr("bigint(uid) AS uid")))
+        histories = history_rows(fetch_answers(with_numeric_ids(warehouse.scan(staged), "uid"), fetch))
         return cls(staged, warehouse.stage(ATTENDANCE, as_stored_attendance(histories)))
 
     def merge(self, transaction: Transaction, through_uid: int | None = None) -> None:

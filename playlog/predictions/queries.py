@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.models.facts import read_plays, read_staged, read_visits
 from playlog.models.setlists import IS_ENCORE, IS_SHOW_OPENER
-from playlog.predictions import attendance, recommendations, setlist, songs
+from playlog.predictions import crowds, polling, recommendations, setlist, songs
 from playlog.sources.tables import read_tables
 from playlog.storage.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def predict_attendance_change(
 ) -> DataFrame:
     """Each user's probability that another fetch finds a change."""
     tables = read_tables(spark, data_dir, "raw_users", "user_attendance", "attendance_responses")
-    prediction = attendance.predict_attendance_change(*tables)
+    prediction = polling.predict_attendance_change(*tables)
     return prediction.store(warehouse or Warehouse.scratch(spark), "change_probabilities")
 
 
@@ -56,5 +56,5 @@ def forecast_eventual_attendance(
 ) -> DataFrame:
     """How many attendees each show of the last ten years will end up with."""
     tables = read_tables(spark, data_dir, "user_attendance", "attendance_responses")
-    prediction = attendance.forecast_eventual_attendance(*tables, read_staged(spark, data_dir, "shows"))
+    prediction = crowds.forecast_eventual_attendance(*tables, read_staged(spark, data_dir, "shows"))
     return prediction.store(warehouse or Warehouse.scratch(spark), "attendance_forecast")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 
 from playlog.operators.baskets import neighbours
 from playlog.operators.grouping import aggregate, top_per_key
-from playlog.operators.joins import fan_out_join, lookup
+from playlog.operators.joins import lookup
 from playlog.operators.running import popularity_ranks
+from playlog.operators.skew import hot_keys, per_key
 from playlog.predictions.results import Prediction
 from playlog.storage.scratch import materialize
 
 NEAREST_SHOWS = 20
 MIN_VISITS = 5
+SCORE_UNITS = 10**6
 
 
 def recommend_shows(visits: DataFrame, users: DataFrame, picks: int = 10) -> DataFrame:
@@ -50,33 +52,45 @@ def backtest_recommendations(visits: DataFrame, picks: int = 10) -> Prediction:
     return Prediction(picked, quality)
 
 
-def _nearest_shows(visits: DataFrame, ranks: DataFrame) -> DataFrame:
+def _votes(visits: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Each show that has neighbours, with the array ``votes`` of its nearest as (show_id, score)."""
     crowds = ranks.select("show_id", "row_count")
     pairs = neighbours(visits.selectExpr("uid AS basket", "show_id AS item"))
     pairs = pairs.join(crowds.toDF("item", "crowd"), "item").join(crowds.toDF("other", "other_crowd"), "other")
-    scored = pairs.selectExpr("item AS show_id", "other", "shared / sqrt(double(crowd) * other_crowd) AS score")
-    return materialize(top_per_key(scored, ["show_id"], "score DESC, other", NEAREST_SHOWS).drop("pick_no"))
+    scored = pairs.selectExpr("item AS show_id", "other", "shared / sqrt(double(crowd) * other_crowd) AS cosine")
+    nearest = top_per_key(scored, ["show_id"], "cosine DESC, other", NEAREST_SHOWS)
+    # Whole numbers add up to the same score in any order, which keeps the picks repeatable.
+    vote = f"struct(other AS show_id, ceil(cosine * {SCORE_UNITS}) AS score)"
+    return materialize(aggregate(nearest, ["show_id"], votes=f"collect_list({vote})"))
 
 
 def _recommend(visits: DataFrame, users: DataFrame, ranks: DataFrame, picks: int) -> DataFrame:
-    own = lookup(visits, users, ["uid"], "left_semi")
-
     def best(offers: DataFrame, score: str) -> DataFrame:
-        """The top offers per user. A visit takes part as an offer without a score, which rules its show out."""
-        both = offers.union(own.selectExpr("uid", "show_id", "NULL"))
-        scored = aggregate(both, ["uid", "show_id"], is_own="bool_or(score IS NULL)", score=score)
-        return top_per_key(scored.where("NOT is_own"), ["uid"], "score DESC, show_id", picks).select(
-            "uid", "pick_no", "show_id", "score"
-        )
+        """The top offers per user. An offer without a score stands for a visit, and rules its show out."""
+        scored = aggregate(offers, ["uid", "show_id"], is_own="bool_or(score IS NULL)", score=score)
+        return top_per_key(scored.where("NOT is_own").drop("is_own"), ["uid"], "score DESC, show_id", picks)
 
-    votes = fan_out_join(own, _nearest_shows(visits, ranks), ["show_id"])
-    voted = materialize(best(votes.selectExpr("uid", "other AS show_id", "score"), "sum(score)"))
+    def most_voted(voting: DataFrame) -> DataFrame:
+        offers = "inline(array_append(coalesce(votes, array()), struct(show_id, bigint(NULL) AS score)))"
+        return best(voting.selectExpr("uid", offers), "sum(score)")
+
+    own = lookup(visits, users, ["uid"], "left_semi")
+    voting = lookup(own, _votes(visits, ranks), ["show_id"], "left")
+    voted = materialize(per_key(voting, "uid", hot_keys(visits, "uid"), most_voted))
 
     # The most visited shows that a user lacks stand at the very top, or just below one of their own.
-    short = users.join(voted.where(f"pick_no = {picks}"), "uid", "left_anti")
-    anchors = lookup(lookup(own, short, ["uid"], "left_semi"), ranks, ["show_id"]).select("uid", "rank")
-    below = anchors.union(short.selectExpr("uid", "-1L")).selectExpr(
-        "uid", f"explode(sequence(rank + 1, rank + {picks})) AS rank"
+    short = materialize(users.join(voted.where(f"pick_no = {picks}"), "uid", "left_anti"))
+    short_own = lookup(lookup(visits, short, ["uid"], "left_semi"), ranks, ["show_id"])
+    anchors = short_own.select("uid", "rank").union(short.selectExpr("uid", "-1L"))
+    popular = anchors.selectExpr("uid", f"explode(sequence(rank + 1, rank + {picks})) AS rank").join(ranks, "rank")
+    offers = (
+        voted.join(short, "uid", "left_semi")
+        .drop("pick_no")
+        .union(popular.selectExpr("uid", "show_id", "-rank"))
+        .union(short_own.selectExpr("uid", "show_id", "NULL"))
+    )
+    return (
+        voted.join(short, "uid", "left_anti")
+        .unionByName(best(offers, "max(score)"))
+        .selectExpr("uid", "pick_no", "show_id", f"score / {SCORE_UNITS} AS score")
     )
-    popular = below.join(ranks, "rank").selectExpr("uid", "show_id", "-1D - rank AS score")
-    return best(voted.drop("pick_no").union(popular), "max(score)")

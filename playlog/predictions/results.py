@@ -10,6 +10,9 @@ from playlog.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The users whom a model must not learn from, so that it can be tested on them.
+IS_HOLDOUT_USER = "uid % 5 = 0"
+
 
 @dataclass(frozen=True)
 class Prediction:

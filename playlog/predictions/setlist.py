@@ -15,22 +15,35 @@ USUAL_SET_SHARE = 0.5
 
 
 def predict_next_setlist(plays: DataFrame, tested_days: int = 365) -> Prediction:
-    """``propose_setlist`` from all plays, with a test of the method on the last ``tested_days``.
+    """One row per proposed song: position, _set, song_id, song, probability and segues_into_next.
 
-    A proposal made before those days is scored by the share of its songs that each later show held. The
-    baseline proposes as many of the songs that had been played most.
+    Recent shows weigh most. The proposal has the sets that are usual, at their usual length. Each song
+    competes in the one set that it is most at home in, so none comes twice; the winners stand in the order
+    of their usual positions, and a set's usual number of segues goes to the songs that run on most often.
+    ``probability`` is the chance that such a set holds the song.
+
+    For the quality figures, a proposal is made without the last ``tested_days`` and scored by the share of
+    its songs that each show of those days held. The baseline proposes as many of the most played songs.
     """
     newest = plays.selectExpr("unix_date(max(show_date))").first()[0] or 0
-    is_tested = F.expr(f"unix_date(show_date) > {newest - tested_days}")
-    earlier = plays.where(~is_tested)
-    trial, measured = materialize_measured(propose_setlist(earlier).select("song_id"), songs="count(*)")
-    favourites = earlier.groupBy("song_id").count().orderBy(F.desc("count"), "song_id").limit(measured["songs"])
+    appearances = materialize(
+        aggregate(
+            plays.where(f"_set IN {SETS}").selectExpr("*", f"{newest} - unix_date(show_date) AS days_ago"),
+            ["show_id", "days_ago", "_set", "song_id"],
+            weight=recency_weight("-days_ago"),
+            position="min(position)",
+            runs_on="int(count_if(contains(trans_mark, '>')) > 0)",
+        )
+    )
+    earlier = appearances.where(f"days_ago >= {tested_days}")
+    trial, measured = materialize_measured(_propose(earlier).select("song_id"), songs="count(*)")
+    most_played = earlier.groupBy("song_id").count().orderBy(F.desc("count"), "song_id")
     outcomes = (
-        plays.where(is_tested)
+        appearances.where(f"days_ago < {tested_days}")
         .select("show_id", "song_id")
         .distinct()
         .join(trial.selectExpr("song_id", "true AS proposed"), "song_id", "left")
-        .join(favourites.selectExpr("song_id", "true AS favourite"), "song_id", "left")
+        .join(most_played.limit(measured["songs"]).toDF("song_id", "favourite"), "song_id", "left")
     )
     proposed_songs = f"count(DISTINCT show_id) * {measured['songs']}"
     quality = aggregate(
@@ -40,28 +53,11 @@ def predict_next_setlist(plays: DataFrame, tested_days: int = 365) -> Prediction
         hit_rate=f"try_divide(count(proposed), {proposed_songs})",
         baseline_hit_rate=f"try_divide(count(favourite), {proposed_songs})",
     )
-    return Prediction(propose_setlist(plays), quality)
+    return Prediction(_titled(_in_playing_order(_propose(appearances)), plays), quality)
 
 
-def propose_setlist(plays: DataFrame) -> DataFrame:
-    """One row per proposed song: position, _set, song_id, song, probability and segues_into_next.
-
-    Recent shows weigh most. The proposal has the sets that are usual, at their usual length. Each song
-    competes in the one set that it is most at home in, so none comes twice; the winners stand in the order
-    of their usual positions, and a set's usual number of segues goes to the songs that run on most often.
-    ``probability`` is the chance that such a set holds the song.
-    """
-    in_sets = plays.where(f"_set IN {SETS}")
-    newest = in_sets.selectExpr("max(show_date)").scalar()
-    appearances = materialize(
-        aggregate(
-            in_sets.withColumn("newest", newest),
-            ["show_id", "_set", "song_id"],
-            weight=f"max({recency_weight('datediff(show_date, newest)')})",
-            position="min(position)",
-            runs_on="int(count_if(contains(trans_mark, '>')) > 0)",
-        )
-    )
+def _propose(appearances: DataFrame) -> DataFrame:
+    """Choose the sets and their songs."""
     # There are at most five kinds of set, and the songs of a kind are bounded by the catalogue.
     played_sets = aggregate(appearances, ["show_id", "_set"], weight="max(weight)", songs="count(*)")
     usual_sets = (
@@ -80,10 +76,9 @@ def propose_setlist(plays: DataFrame) -> DataFrame:
         "*", "least(1, song_weight / set_weight) AS probability", f"array_position(array{SETS}, _set) AS set_no"
     )
     at_home = first_per_key(candidates, ["song_id"], "probability / length DESC, set_no")
-    chosen = at_home.selectExpr(
+    return at_home.selectExpr(
         "*", "row_number() OVER (PARTITION BY _set ORDER BY probability DESC, song_id) AS place"
     ).where("place <= length")
-    return _titled(_in_playing_order(chosen), plays)
 
 
 def _in_playing_order(chosen: DataFrame) -> DataFrame:

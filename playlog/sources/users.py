@@ -3,16 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlog.functions.text import as_id
 from playlog.operators.grouping import first_per_key
-from playlog.operators.joins import lookup
 from playlog.schemas import ATTENDANCE_DETAILS, USER_DETAILS
 from playlog.sources.responses import latest_good, one_row_per_record
 
 HISTORY_FIELDS = ["showid", *ATTENDANCE_DETAILS]
 
-# Takes users with a numeric ``uid``, and gives their rows of ``attendance_responses``.
+# Takes users with a numeric ``uid``, and gives rows of ``attendance_responses`` that include theirs.
 Fetch = Callable[[DataFrame], DataFrame]
 
 
@@ -44,8 +44,16 @@ def listed_uids(listing: DataFrame) -> DataFrame:
 
 
 def from_landed(responses: DataFrame) -> Fetch:
-    """Answer fetches from responses that were landed beforehand. Other users' bodies are never parsed."""
-    return lambda users: lookup(responses, with_text_ids(users.select("uid"), "uid"), ["uid"], "left_semi")
+    """Answer fetches from responses that were landed beforehand.
+
+    Loads ask for unbroken ranges of uids, so a range filter spares nearly all other bodies from parsing.
+    """
+
+    def fetch(users: DataFrame) -> DataFrame:
+        lowest, highest = users.selectExpr("min(uid)", "max(uid)").first()
+        return responses.where(F.expr(as_id("uid")).between(lowest, highest))
+
+    return fetch
 
 
 def latest_answers(responses: DataFrame, fields: list[str] = HISTORY_FIELDS) -> DataFrame:
@@ -53,6 +61,11 @@ def latest_answers(responses: DataFrame, fields: list[str] = HISTORY_FIELDS) ->
     return latest_good(with_numeric_ids(responses, "uid"), ["uid"], fields).select("uid", "records")
 
 
+def fetch_answers(users: DataFrame, fetch: Fetch, fields: list[str] = HISTORY_FIELDS) -> DataFrame:
+    """Fetch ``users``, and keep the ``latest_answers`` of exactly those."""
+    return latest_answers(fetch(users), fields).join(users, "uid", "left_semi")
+
+
 def history_rows(answers: DataFrame, *kept: str) -> DataFrame:
     """Attendance rows from one answer per user: the last record for each readable showid.
 
@@ -61,8 +74,3 @@ def history_rows(answers: DataFrame, *kept: str) -> DataFrame:
     marks = one_row_per_record(answers, "uid", *kept).select("uid", "record.*", *kept, "record_no")
     readable = with_numeric_ids(marks, "showid").where("showid IS NOT NULL")
     return first_per_key(readable, ["uid", "showid"], "record_no DESC").drop("record_no")
-
-
-def fetched_histories(responses: DataFrame, fields: list[str] = HISTORY_FIELDS) -> DataFrame:
-    """The attendance that each user's latest good response holds, with numeric ``uid`` and ``showid``."""
-    return history_rows(latest_answers(responses, fields))

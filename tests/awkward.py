@@ -184,7 +184,8 @@ def _sweep_log(dice):
             end = end_uid if start > 950 else min(end_uid, start + dice.choice([0, 7, 15, 16, 40]))
             minute += dice.choice([0, 0.001, 1, 1, 29, 30, 30.001, 95])
             chunk = {"chunk_start_uid": start, "chunk_end_uid": end, "user_count": 5, "sweep_completed": False}
-            rows += [chunk | {"sweep_started_at": at(sweep * 10_000), "recorded_at": at(minute)}] * dice.sometimes(1, [2])
+            times = {"sweep_started_at": at(sweep * 10_000), "recorded_at": at(minute)}
+            rows += [chunk | times] * dice.sometimes(1, [2])
             start = dice.sometimes(end + 1, [start, max(0, start - 30), end + 9], 0.2)
         rows.append(rows[-1] | {"chunk_start_uid": None, "chunk_end_uid": None, "sweep_completed": completed})
     return rows
@@ -219,7 +220,7 @@ def awkward_tables(seed):
         "user_attendance": stored,
         "sweep_log": _sweep_log(dice),
         "user_listing": [
-            dice.texts(USER_DETAILS) | {"entry_no": number, "uid": dice.number(uid)} for number, uid in enumerate(listed)
+            dice.texts(USER_DETAILS) | {"entry_no": n, "uid": dice.number(uid)} for n, uid in enumerate(listed)
         ],
         "attendance_responses": _attendance_responses(dice, stored),
         "core_responses": _core_responses(dice, setlists),

@@ -79,7 +79,7 @@ def sql_rows(data_dir, sql):
     return _connect(data_dir).sql(sql).fetchall()
 
 
-def assert_matches_sql(result, data_dir, sql):
+def assert_matches_sql(result, data_dir, sql, may_be_empty=False):
     """The same columns, and the same rows as often. Doubles are compared to nine significant digits."""
     connection = _connect(data_dir)
     connection.register("actual", result.toArrow())
@@ -92,6 +92,7 @@ def assert_matches_sql(result, data_dir, sql):
         return connection.sql(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}").fetchall()[:5]
 
     assert (only_in("actual", "expected"), only_in("expected", "actual")) == ([], [])
+    assert may_be_empty or connection.sql("FROM expected LIMIT 1").fetchall()
 
 
 def rows_of(frame, *columns):

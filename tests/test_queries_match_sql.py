@@ -35,4 +35,4 @@ def test_on_awkward_rows_with_every_key_split(spark, awkward_dir, split_everythi
 
 
 def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+    assert_matches_sql(query(spark, empty_dir), empty_dir, sql, may_be_empty=True)
