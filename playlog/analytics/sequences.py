@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from playlog import settings
 from playlog.operators.graph import page_rank
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
@@ -19,6 +20,7 @@ def _in_sequence(plays: DataFrame, *columns: str) -> DataFrame:
         *SET,
         f"coalesce(position, {AFTER_ALL_POSITIONS}) AS turn",
         "unique_id",
+        "song_id",
         "coalesce(contains(trans_mark, '>'), false) AS runs_on",
         *columns,
     )
@@ -27,7 +29,7 @@ def _in_sequence(plays: DataFrame, *columns: str) -> DataFrame:
 def transition_counts(plays: DataFrame) -> DataFrame:
     """How often one song followed another in a set, how often without a pause, and when it last did."""
     with_previous = over_earlier_rows(
-        _in_sequence(plays, "song_id", "show_date"),
+        _in_sequence(plays, "show_date"),
         SET,
         PLAYING_ORDER,
         previous=nearest("struct(song_id, show_date, runs_on)"),
@@ -70,34 +72,49 @@ def song_transition_rank(plays: DataFrame) -> DataFrame:
     )
 
 
+def _written_out(numbered: DataFrame, keys: list[str], **measures: str) -> DataFrame:
+    """Per group: its plays' ``text`` joined in order of ``place``, their number, and the first of them.
+
+    The text is put together from pieces of a task's worth of plays, so however long a group is, only
+    its finished text is ever in one place. The ``measures`` are applied to plays and then to pieces.
+    """
+    piece = f"place DIV {settings.rows_per_task(numbered.sparkSession)} AS piece"
+    plays = numbered.selectExpr("*", piece, "1L AS songs", "struct(turn, unique_id, song_id) AS first_play")
+    measures |= {
+        "text": "array_join(sort_array(collect_list(struct(place, text))).text, '')",
+        "place": "min(place)",
+        "songs": "sum(songs)",
+        "first_play": "min(first_play)",
+    }
+    return aggregate(aggregate(plays, [*keys, "piece"], **measures), keys, **measures)
+
+
 def segue_chains(plays: DataFrame) -> DataFrame:
     """The runs of two or more songs without a pause. A sandwich returns to the song that it began with."""
-    numbered = over_earlier_rows(_in_sequence(plays, "song_id"), SET, PLAYING_ORDER, pauses=total("int(NOT runs_on)"))
-    chains = aggregate(numbered, [*SET, "pauses"], links="sort_array(collect_list(struct(turn, unique_id, song_id)))")
-    return chains.where("size(links) >= 2").selectExpr(
-        "links[0].unique_id AS first_unique_id",
+    numbered = over_earlier_rows(
+        _in_sequence(plays), SET, PLAYING_ORDER, place=total("1L"), pauses=total("int(NOT runs_on)")
+    )
+    links = numbered.selectExpr("*", "'>' || song_id AS text", "song_id AS last_song_id")
+    chains = _written_out(links, [*SET, "pauses"], last_song_id="max_by(last_song_id, place)")
+    return chains.where("songs >= 2").selectExpr(
+        "first_play.unique_id AS first_unique_id",
         *SET,
-        "size(links) AS songs",
-        "array_join(cast(links.song_id AS ARRAY<STRING>), '>') AS song_ids",
-        "size(links) >= 3 AND links[0].song_id = element_at(links, -1).song_id AS is_sandwich",
+        "int(songs) AS songs",
+        "substr(text, 2) AS song_ids",
+        "songs >= 3 AND first_play.song_id = last_song_id AS is_sandwich",
     )
 
 
 def show_setlist_text(plays: DataFrame) -> DataFrame:
     """Each show as one line, like ``1: Alpha > Beta, Gamma | e: Delta``. '?' stands for a missing name."""
-    titled = _in_sequence(plays, "show_date", "song").fillna("?", ["_set", "song"]).repartition("show_id")
-    sets = aggregate(
-        titled,
-        SET,
-        show_date="min(show_date)",
-        titles="sort_array(collect_list(struct(turn, unique_id, song, if(runs_on, ' > ', ', ') AS mark)))",
-    )
-    text = "array_join(transform(titles, (t, i) -> t.song || if(i + 1 < size(titles), t.mark, '')), '')"
-    in_order = f"sort_array(collect_list(struct(titles[0] AS first_play, _set || ': ' || {text} AS line)))"
+    named = _in_sequence(plays, "show_date", "song").fillna("?", ["_set", "song"])
+    numbered = over_earlier_rows(named, SET, PLAYING_ORDER, place=total("1L"), is_linked=nearest("runs_on"))
+    lead_in = "CASE WHEN place = 0 THEN _set || ': ' WHEN is_linked THEN ' > ' ELSE ', ' END"
+    sets = _written_out(numbered.selectExpr("*", f"{lead_in} || song AS text"), SET, show_date="min(show_date)")
     return aggregate(
         sets,
         ["show_id"],
         show_date="min(show_date)",
-        songs="sum(size(titles))",
-        setlist=f"array_join({in_order}.line, ' | ')",
+        songs="sum(songs)",
+        setlist="array_join(sort_array(collect_list(struct(first_play, text))).text, ' | ')",
     )

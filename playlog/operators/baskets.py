@@ -9,7 +9,7 @@ from playlog import settings
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import fan_out_join, lookup
 from playlog.operators.merge import union_all
-from playlog.operators.skew import hot_keys
+from playlog.operators.skew import hot_keys, per_key
 from playlog.storage.scratch import materialize, materialize_measured
 
 
@@ -25,20 +25,26 @@ def as_arrays(contents: DataFrame) -> DataFrame:
 def shared_baskets(contents: DataFrame) -> DataFrame:
     """(item_a, item_b, shared) for the items that share at least two baskets, with item_a below item_b.
 
-    Small baskets are counted where they lie: a task adds up the combinations of its own baskets, and only
-    those sums are shuffled. A basket with more combinations than a task should hold is never gathered, and
-    is counted as ``_with_large_baskets`` describes. The result is exact either way.
+    No pairs are shuffled. A basket sends each of its items one array of the items after it, and the task
+    that owns the item adds those up (the "stripes" of Lin and Dyer, "Data-Intensive Text Processing with
+    MapReduce", 2010). A basket whose arrays would be more than a task's worth is never gathered, and is
+    counted as ``_with_large_baskets`` describes. The result is exact either way.
     """
+
+    def added_up(stripes: DataFrame) -> DataFrame:
+        partners = stripes.selectExpr("item AS item_a", "explode(later) AS item_b")
+        return aggregate(partners, ["item_a", "item_b"], shared="count(*)")
+
     large = hot_keys(contents, "basket", math.isqrt(settings.rows_per_task(contents.sparkSession)))
-    combinations = (
+    stripes = (
         as_arrays(contents if large is None else lookup(contents, large, ["basket"], "left_anti"))
-        .selectExpr("items", "posexplode(items) AS (place, item_a)")
-        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+        .selectExpr("items", "posexplode(items) AS (place, item)")
+        .where("place + 1 < size(items)")
+        .selectExpr("item", "slice(items, place + 2, size(items)) AS later")
     )
-    if large is None:
-        counts = aggregate(combinations, ["item_a", "item_b"], shared="count(*)")
-    else:
-        counts = _with_large_baskets(combinations, materialize(lookup(contents, large, ["basket"])))
+    counts = per_key(stripes, "item", hot_keys(contents, "item"), added_up)
+    if large is not None:
+        counts = _with_large_baskets(counts, materialize(lookup(contents, large, ["basket"])))
     return counts.where("shared >= 2")
 
 
@@ -49,8 +55,8 @@ def neighbours(contents: DataFrame) -> DataFrame:
     )
 
 
-def _with_large_baskets(combinations: DataFrame, large: DataFrame) -> DataFrame:
-    """Count pairs without expanding any item's largest basket.
+def _with_large_baskets(counts: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the ``large`` baskets to the ``counts`` of the others, without expanding any item's largest.
 
     A pair that shares two baskets shares one that is not the largest of its first item. So that basket
     need not propose partners: it is only asked about the partners that the other baskets found.
@@ -58,8 +64,9 @@ def _with_large_baskets(combinations: DataFrame, large: DataFrame) -> DataFrame:
     largest = aggregate(large, ["item"], basket="max(struct(size, basket)).basket")
     proposing = lookup(large, largest, ["item", "basket"], "left_anti").selectExpr("basket", "item AS item_a")
     partners = large.selectExpr("basket", "item AS item_b")
-    proposed = fan_out_join(proposing, partners, ["basket"]).where("item_a < item_b").drop("basket")
-    found = aggregate(combinations.unionByName(proposed), ["item_a", "item_b"], shared="count(*)")
+    proposed = fan_out_join(proposing, partners, ["basket"]).where("item_a < item_b")
+    both = counts.union(proposed.selectExpr("item_a", "item_b", "1L"))
+    found = aggregate(both, ["item_a", "item_b"], shared="sum(shared)")
     asked = lookup(found, largest.toDF("item_a", "basket"), ["item_a"], "left")
     answered = lookup(asked, partners.selectExpr("*", "1 AS also"), ["basket", "item_b"], "left")
     return answered.selectExpr("item_a", "item_b", "shared + coalesce(also, 0) AS shared")

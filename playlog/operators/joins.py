@@ -38,27 +38,27 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     width = settings.shuffle_width(left.sparkSession)
 
     def spread(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        content = ", ".join(f"`{column}`" for column in rows.columns)
-        sliced = rows.join(grid, keys, "left").selectExpr(
-            *[f"`{column}`" for column in rows.columns],
-            f"_{own}_slices IS NOT NULL AS _{own}_is_hot",
-            f"coalesce(pmod(xxhash64({content}), _{own}_slices), 0) AS _{own}_slice",
+        columns = [f"`{column}`" for column in rows.columns]
+        sliced = lookup(rows, grid, keys, "left").selectExpr(
+            *columns,
+            f"coalesce(_{opposite}_slices, 1) AS _{own}_copies",
+            f"if(_{own}_slices > 1, pmod(xxhash64({', '.join(columns)}), _{own}_slices), 0) AS _{own}_slice",
             f"explode(sequence(0L, coalesce(_{opposite}_slices, 1) - 1)) AS _{opposite}_slice",
         )
         return sliced.repartition(width, *cell)
 
     joined = spread(left, "left", "right").join(spread(right, "right", "left").hint("merge"), cell, how)
     if how == "left":
-        # A hot key has matches, so a copy that found none only landed in an empty slice.
-        joined = joined.where("NOT _left_is_hot OR _right_is_hot IS NOT NULL")
-    return joined.drop("_left_slice", "_right_slice", "_left_is_hot", "_right_is_hot")
+        # A row is only copied if it has matches, so a copy that found none just landed in an empty slice.
+        joined = joined.where("_left_copies = 1 OR _right_copies IS NOT NULL")
+    return joined.drop("_left_slice", "_right_slice", "_left_copies", "_right_copies")
 
 
 def _hot_key_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The slices per side for the keys that produce more than a task's worth of rows.
+    """The slices per side for the keys that hold or produce more than a task's worth of rows.
 
     At most ``MAX_SALTED_KEYS`` rows, so it can be broadcast. Any further key is joined whole, and makes up
-    less than that fraction of the result.
+    less than that fraction of the work.
     """
     limit = settings.rows_per_task(left.sparkSession)
     most = 4 * settings.shuffle_width(left.sparkSession)
@@ -68,11 +68,13 @@ def _hot_key_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
         return f"least({most}, ceil(_{own}_rows / {rows_per_slice})) AS _{own}_slices"
 
     sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    sizes = aggregate(
+        sides, keys, _left_rows="greatest(1, count_if(_is_left))", _right_rows="greatest(1, count_if(NOT _is_left))"
+    )
     return (
-        aggregate(sides, keys, _left_rows="count_if(_is_left)", _right_rows="count_if(NOT _is_left)")
-        .selectExpr("*", "double(_left_rows) * _right_rows AS _output")
-        .where(f"_output > {limit}")
-        .orderBy(F.desc("_output"), *keys)
+        sizes.selectExpr("*", "double(_left_rows) * _right_rows AS _work")
+        .where(f"_work > {limit}")
+        .orderBy(F.desc("_work"), *keys)
         .limit(MAX_SALTED_KEYS)
         .selectExpr(*keys, slices("left", "right"), slices("right", "left"))
     )

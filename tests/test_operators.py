@@ -70,6 +70,14 @@ def test_fan_out_join_spreads_a_single_key(spark):
     assert largest_partition(joined) < 35_000
 
 
+def test_fan_out_join_spreads_rows_that_match_nothing(spark):
+    left = spark.range(10_000).selectExpr("if(id % 2 = 0, NULL, -1) AS key", "id AS a")
+    with session_settings(spark, {ROWS_PER_TASK_KEY: "100"}):
+        joined = fan_out_join(left, spark.range(3).selectExpr("int(id) AS key", "id AS b"), ["key"], "left")
+    assert joined.count() == 10_000
+    assert largest_partition(joined) < 3_500
+
+
 def test_range_join_takes_ranges_of_any_width(spark):
     dice, low, high = random.Random(1), -(2**63), 2**63 - 1
     ranges = [(start, start + dice.randrange(4 ** dice.randrange(12))) for start in range(-300, 300, 7)]
