@@ -105,7 +105,8 @@ def by_minhash(baskets: DataFrame, basket_count: int, likeness: Likeness) -> Dat
                 keys[band] = scramble(keys[band] ^ np.minimum.reduceat(scramble(mixed ^ seed)[places], starts))
         return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
 
-    buckets = materialize(baskets.select(F.explode(band_keys("items")).alias("bucket"), "basket"))
+    spread = baskets.repartition(settings.shuffle_width(baskets.sparkSession), "basket")
+    buckets = materialize(spread.select(F.explode(band_keys("items")).alias("bucket"), "basket"))
     meetings = fan_out_join(buckets.toDF("bucket", "a"), buckets.toDF("bucket", "b"), ["bucket"])
     return meetings.where("a < b").select("a", "b")
 

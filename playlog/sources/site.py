@@ -78,7 +78,7 @@ class Site:
             for batch in batches:
                 yield pd.DataFrame([row for request in batch["request"] for row in attempts_at(request)])
 
-        spread = requests.select("request").repartition(self.in_flight, "request")
+        spread = requests.select("request").repartition(self.in_flight)
         return spread.mapInPandas(call_each, ATTEMPT_SCHEMA)
 
 
