@@ -28,8 +28,8 @@ def attendee_setlists(raw_setlists: DataFrame, attendance: DataFrame) -> DataFra
 
     Show id and artist name match as raw text. A festival's rows are spread over many tasks.
     """
-    performances, marks = raw_setlists.select(*PERFORMANCE_COLUMNS), attendance.select(*ATTENDANCE_FIELDS)
-    paired = fan_out_join(performances, marks, ["showid", "artist_name"], "left")
+    performances = raw_setlists.select("uniqueid", *PERFORMANCE_COLUMNS)
+    paired = fan_out_join(performances, attendance.select(*ATTENDANCE_FIELDS), ["showid", "artist_name"], "left")
     return paired.select(*PERFORMANCE_COLUMNS, *ATTENDEE_COLUMNS)
 
 

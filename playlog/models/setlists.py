@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog import settings
@@ -40,10 +40,13 @@ def with_era(performances: DataFrame, eras: DataFrame) -> DataFrame:
     return with_period(performances, "show_date", closed)
 
 
+def counts_for_stats(spark: SparkSession) -> Column:
+    """Whether a staged performance is the headliner's, and known not to be excluded."""
+    return (F.col("artist_name") == settings.headliner(spark)) & F.expr("NOT is_excluded")
+
+
 def counted(setlists: DataFrame) -> DataFrame:
-    """The staged performances that count: the headliner's, and known not to be excluded."""
-    is_headliner = F.col("artist_name") == settings.headliner(setlists.sparkSession)
-    return setlists.where(is_headliner).where("NOT is_excluded")
+    return setlists.where(counts_for_stats(setlists.sparkSession))
 
 
 def with_slots(performances: DataFrame, prefix: str) -> DataFrame:

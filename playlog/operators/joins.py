@@ -23,12 +23,24 @@ def lookup(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner
     return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def with_keys_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose numeric ``key``, null included, occurs in a small written one.
+
+    The range of the wanted keys reaches the scan as a filter, so files that lie outside it are skipped.
+    """
+    lowest, highest, nulls = wanted.selectExpr(f"min({key})", f"max({key})", f"count_if({key} IS NULL)").first()
+    in_range = F.col(key).between(lowest, highest)
+    nearby = rows.where(in_range | F.col(key).isNull() if nulls else in_range)
+    return lookup(nearby, wanted.select(key), [key], "left_semi")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A many-to-many ``inner`` or ``left`` join, spread by what each key produces. Null keys match nothing.
 
     Adaptive execution looks at input sizes, and cannot split the right side of a left join at all. Here
     the keys with a large output are cut into a grid: each row joins one slice of its own side and is
-    copied to every slice of the other, so each pair still meets exactly once.
+    copied to every slice of the other, so each pair still meets exactly once. Slices go by a row's content,
+    which a retried task reproduces, so rows that could be equal should carry their id.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type {how!r}")

@@ -7,22 +7,24 @@ Gaps are not in the tally, which is why a new date needs no change to older rows
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlog.models.setlists import counted
+from playlog.models.setlists import counts_for_stats
 from playlog.models.songs import TALLY_KEY, stats_from_tally, tally_marks
 from playlog.models.staging import stage
 from playlog.operators.calendar import date_gaps
 from playlog.operators.grouping import aggregate, first_per_key
-from playlog.operators.joins import lookup
+from playlog.operators.joins import with_keys_in
 from playlog.operators.merge import replace_by_key, union_all
 from playlog.schemas import TABLE_SCHEMAS
 from playlog.session import small_table
 from playlog.sources.snapshots import LAST_RECORD_FIRST, complete_runs, page_status, resource_records
 from playlog.sources.users import with_numeric_ids, with_text_ids
 from playlog.storage.scratch import materialize
-from playlog.storage.warehouse import Transaction, Warehouse
+from playlog.storage.warehouse import Batch, Transaction, Warehouse
 
 PERFORMANCES = "raw_setlists"
+TALLIED = "tallied_performances"
 TALLY = "song_tally"
 STATS = "song_stats"
 TALLIED_VERSION = "song_tally_source"
@@ -30,61 +32,77 @@ TALLIED_VERSION = "song_tally_source"
 
 def no_stats(spark: SparkSession) -> DataFrame:
     """The statistics of an archive without performances: all columns and no rows."""
-    tally = tally_marks(_counted(small_table(spark, [], TABLE_SCHEMAS[PERFORMANCES])))
-    return stats_from_tally(tally, date_gaps(tally, "show_date"))
+    return _stats(tally_marks(_essentials(small_table(spark, [], TABLE_SCHEMAS[PERFORMANCES]))))
 
 
 def store_stats(warehouse: Warehouse) -> None:
-    """Compute the tally and the statistics from all stored performances."""
+    """Compute the tally and the statistics from all stored performances, unless they are current."""
     with warehouse.transaction() as transaction:
-        _store(transaction, tally_marks(_counted(warehouse.read(PERFORMANCES))))
+        version = transaction.version(PERFORMANCES)
+        if warehouse.state(TALLIED_VERSION) != version:
+            batch = _stage_essentials(warehouse, warehouse.read(PERFORMANCES, TABLE_SCHEMAS[PERFORMANCES]))
+            transaction.replace(TALLIED, batch)
+            transaction.set_state(TALLIED_VERSION, version)
+            _store_tally(transaction, tally_marks(warehouse.scan(batch)))
 
 
 def refresh_from_snapshot(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Apply the setlist records of the newest complete run: the last one for each readable uniqueid."""
+    """Upsert the newest complete run's performances, the last for each readable uniqueid, with their statistics.
+
+    If another job has changed the stored performances since they were tallied, they are tallied anew first.
+    """
+    store_stats(warehouse)
     records = resource_records(responses, "setlists", complete_runs(page_status(responses))[-1:])
     readable = with_numeric_ids(records, "uniqueid").where("uniqueid IS NOT NULL")
     latest = first_per_key(readable, ["uniqueid"], LAST_RECORD_FIRST).drop("run_no", "page_no", "record_no")
     with warehouse.transaction() as transaction:
-        apply_performances(transaction, with_text_ids(latest, "uniqueid"))
+        batch = warehouse.stage(PERFORMANCES, with_text_ids(latest, "uniqueid"))
+        transaction.merge(PERFORMANCES, batch, ["uniqueid"])
+        transaction.set_state(TALLIED_VERSION, transaction.version(PERFORMANCES))
+        apply_performances(transaction, warehouse.scan(batch))
 
 
-def apply_performances(transaction: Transaction, performances: DataFrame) -> None:
-    """Upsert raw performances, one per plain uniqueid, and bring the statistics up to date with them.
+def apply_performances(transaction: Transaction, raw: DataFrame) -> None:
+    """Update the statistics with new or corrected raw performances, one per uniqueid.
 
-    Only the shows that the batch touches are shuffled and flagged again. If the stored performances were
-    changed by another job since they were tallied, they are first tallied anew.
+    Only the shows that the batch touches are looked up and flagged again. A row may leave one show for
+    another, so those are the shows of its old and of its new version.
     """
     warehouse = transaction.warehouse
-    batch = warehouse.stage(PERFORMANCES, performances)
-    incoming = _counted(warehouse.scan(batch))
-    if PERFORMANCES in warehouse.tables():
-        stored = _counted(warehouse.read(PERFORMANCES))
-        is_current = warehouse.state(TALLIED_VERSION) == transaction.version(PERFORMANCES)
-        ids = stage(warehouse.scan(batch), "setlists").select("unique_id")
-        shows = stored.join(ids, "unique_id", "left_semi").unionByName(incoming).select("show_id").distinct()
-        before = materialize(lookup(stored, materialize(shows), ["show_id"], "left_semi"))
+    batch = _stage_essentials(warehouse, raw)
+    incoming = warehouse.scan(batch)
+    if TALLIED in warehouse.tables():
+        stored = warehouse.read(TALLIED)
+        touched = with_keys_in(stored, incoming, "unique_id").unionByName(incoming).where("show_date IS NOT NULL")
+        before = materialize(with_keys_in(stored, materialize(touched.select("show_id").distinct()), "show_id"))
         marks = [
-            warehouse.read(TALLY) if is_current else tally_marks(stored),
+            warehouse.read(TALLY),
             tally_marks(before).selectExpr(*TALLY_KEY, "-plays AS plays"),
-            tally_marks(replace_by_key(before, incoming, ["unique_id"], replaced=ids)),
+            tally_marks(replace_by_key(before, incoming, ["unique_id"])),
         ]
     else:
         marks = [tally_marks(incoming)]
-    transaction.merge(PERFORMANCES, batch, ["uniqueid"])
-    _store(transaction, union_all(marks))
+    transaction.merge(TALLIED, batch, ["unique_id"])
+    _store_tally(transaction, union_all(marks))
+
 
+def _essentials(raw: DataFrame) -> DataFrame:
+    """The typed columns that the statistics depend on. A row that does not count loses its date."""
+    counted_date = F.when(counts_for_stats(raw.sparkSession), F.col("show_date")).alias("show_date")
+    return stage(raw, "setlists").select("unique_id", "show_id", counted_date, "_set", "position", "song_id", "song")
 
-def _counted(raw: DataFrame) -> DataFrame:
-    return counted(stage(raw, "setlists")).select(
-        "unique_id", "show_id", "show_date", "_set", "position", "song_id", "song"
-    )
+
+def _stage_essentials(warehouse: Warehouse, raw: DataFrame) -> Batch:
+    # In sorted files, Parquet can skip the shows that a later batch does not touch.
+    return warehouse.stage(TALLIED, _essentials(raw).sortWithinPartitions("show_id"))
+
+
+def _stats(tally: DataFrame) -> DataFrame:
+    return stats_from_tally(tally, date_gaps(tally, "show_date"))
 
 
-def _store(transaction: Transaction, marks: DataFrame) -> None:
+def _store_tally(transaction: Transaction, marks: DataFrame) -> None:
     warehouse = transaction.warehouse
     batch = warehouse.stage(TALLY, aggregate(marks, TALLY_KEY, plays="sum(plays)").where("plays <> 0"))
-    tally = warehouse.scan(batch)
     transaction.replace(TALLY, batch)
-    transaction.replace(STATS, stats_from_tally(tally, date_gaps(tally, "show_date")))
-    transaction.set_state(TALLIED_VERSION, transaction.version(PERFORMANCES))
+    transaction.replace(STATS, _stats(warehouse.scan(batch)))

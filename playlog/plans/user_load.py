@@ -74,7 +74,13 @@ def load_users(
         logger.info("The user load is switched off")
         return {}
     users = listed_users(listing, limit)
-    if mode == "sweep":
-        return run_sweep(warehouse, users, fetch, sweep_limits)._asdict()
-    load = load_daily if mode == "daily" else refresh_all
-    return {"users_loaded": load(warehouse, users, fetch)}
+    if mode == "daily":
+        return {"users_loaded": load_daily(warehouse, users, fetch)}
+    if mode == "refresh":
+        summary = {"users_loaded": refresh_all(warehouse, users, fetch), "ended": "completed"}
+    else:
+        summary = run_sweep(warehouse, users, fetch, sweep_limits)._asdict()
+    if summary["ended"] == "completed":
+        # Most stored rows are now superseded, and every reader would have to filter them out again.
+        warehouse.compact(USERS, ATTENDANCE)
+    return summary

@@ -1,9 +1,10 @@
 """Which songs the next show will hold, and which will open or close it.
 
 A song's *rate* is the share of earlier shows that held it, with a show's weight halving every year, since
-the repertoire drifts. How often a song fills a slot, when it is played at all, is a lasting trait and is
-counted over its whole history. Both are running sums, so every date is predicted from earlier dates only,
-and all dates in one pass.
+the repertoire drifts. Where recent shows are few, as after a long break, it leans on the song's share of all
+shows. How often a song fills a slot, when it is played at all, is a lasting trait and is counted over its
+whole history. All these are running sums, so every date is predicted from earlier dates only, and all dates
+in one pass.
 """
 
 from datetime import date
@@ -19,6 +20,8 @@ from playlog.storage.scratch import materialize
 
 TESTED_FROM = date(2020, 1, 1)
 HALF_LIFE_DAYS = 365
+# In a rate, the whole history weighs as much as this many new shows.
+HISTORY_SHOWS = 10
 # A rarely played song is assumed to have filled a slot in 6% of two further shows.
 PRIOR_SHOWS = 2
 PRIOR_SLOT_SHARE = 0.06
@@ -38,6 +41,7 @@ def _calendar(plays: DataFrame, since: date) -> DataFrame:
         dates.selectExpr(
             "*",
             f"row_number() {by_date} AS date_no",
+            f"sum(all_shows) {by_date} AS shows_so_far",
             f"sum(all_shows * weight) {by_date} AS weight_so_far",
             f"lead(show_date) {by_date} AS next_date",
             f"int(count_if(show_date < DATE '{since}') OVER ()) AS untested_dates",
@@ -61,6 +65,7 @@ def _standings(appearances: DataFrame, calendar: DataFrame) -> DataFrame:
         .selectExpr(
             "song_id",
             f"min(show_date) {so_far} AS debut_date",
+            f"sum(shows) {so_far} AS song_shows",
             f"sum(shows * weight) {so_far} AS song_weight",
             f"""(sum(in_slot) {so_far} + {PRIOR_SHOWS * PRIOR_SLOT_SHARE}D)
                 / (sum(shows) {so_far} + {PRIOR_SHOWS}) AS slot_share""",
@@ -71,11 +76,12 @@ def _standings(appearances: DataFrame, calendar: DataFrame) -> DataFrame:
     daily = running.where("holds_from <= holds_until").selectExpr(
         "*", "explode(sequence(holds_from, holds_until)) AS date_no"
     )
+    history = f"{HISTORY_SHOWS} * weight"
     return daily.join(F.broadcast(calendar), "date_no").selectExpr(
         "next_date AS show_date",
         "song_id",
         "debut_date",
-        "least(1, song_weight / weight_so_far) AS rate",
+        f"least(1, (song_weight + {history} * song_shows / shows_so_far) / (weight_so_far + {history})) AS rate",
         "slot_share",
     )
 

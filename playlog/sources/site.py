@@ -22,6 +22,8 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 
 MAX_ATTEMPTS = 10
 ATTEMPT_SCHEMA = "request STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
+
+# The API's paths for all users from a uid on, for one user's attendance, and for a catalogue resource.
 USER_LIST_PATH = "users/uid/{}.json"
 ATTENDANCE_PATH = "attendance/uid/{}.json"
 RESOURCE_PATH = "{}.json"

@@ -18,35 +18,27 @@ def json_documents(rows: DataFrame) -> DataFrame:
 def export_json(rows: DataFrame, target: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Replace the export ``name`` with ``rows`` as JSON documents, and return it as read back.
 
-    Spark limits files by rows, and how well rows compress is only known afterwards. If a file comes out
-    too large, the written documents are split again by the measured row size, which is kept for next time.
-    ``target.folders(name)`` tells where the files are.
+    Spark limits files by rows, and how well rows compress is only known afterwards. So the files are
+    measured, and the row size is kept for the next export. If a file comes out too large, the written
+    documents are split again at once. ``target.folders(name)`` tells where the files are.
     """
     row_bytes_state = f"export_row_bytes:{name}"
     with target.transaction() as transaction:
         row_bytes = target.state(row_bytes_state, FIRST_GUESS_ROW_BYTES)
-        documents = json_documents(rows)
-        while True:
+        documents, is_oversized = json_documents(rows), True
+        while is_oversized:
             batch = Batch(target.new_path(name), documents.schema)
-            rows_per_file = max(1, int(file_bytes / row_bytes))
-            documents.write.option("maxRecordsPerFile", rows_per_file).parquet(batch.path)
+            documents.write.option("maxRecordsPerFile", max(1, int(file_bytes / row_bytes))).parquet(batch.path)
             documents = target.scan(batch)
-            widest = _row_bytes_in_oversized_files(documents, int(file_bytes * SIZE_TOLERANCE))
-            if widest is None:
-                break
-            row_bytes = widest
+            measured, is_oversized = _measure_files(documents, file_bytes)
+            row_bytes = measured or row_bytes
         transaction.replace(name, batch)
         transaction.set_state(row_bytes_state, row_bytes)
     return target.read(name)
 
 
-def _row_bytes_in_oversized_files(documents: DataFrame, max_bytes: int) -> float | None:
-    """The largest mean row size among the files that are too large and can still be split."""
-    return (
-        documents.where(f"_metadata.file_size > {max_bytes}")
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .count()
-        .where("count > 1")
-        .selectExpr("max(file_size / count)")
-        .first()[0]
-    )
+def _measure_files(documents: DataFrame, file_bytes: int) -> tuple[float | None, bool | None]:
+    """The largest mean row size of a file, and whether any is too large. Tiny and one-row files are left out."""
+    sizeable = documents.where(f"_metadata.file_size > {file_bytes // 10}")
+    files = sizeable.groupBy("_metadata.file_path", "_metadata.file_size").count().where("count > 1")
+    return tuple(files.selectExpr("max(file_size / count)", f"max(file_size) > {file_bytes * SIZE_TOLERANCE}").first())

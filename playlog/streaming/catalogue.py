@@ -21,7 +21,7 @@ SONG_LISTENS_SCHEMA = "song_id BIGINT, listens BIGINT, encore_listens BIGINT, la
 
 
 def song_stats_job(performances: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add arriving raw performances to ``raw_setlists``, and update ``song_stats`` with every batch.
+    """Update ``song_stats`` with every batch of raw performances.
 
     A late row can take an opener's flag from a row that was already counted, which no running aggregate can
     undo. So each batch goes through the incremental refresh, which revisits the shows that it touches.

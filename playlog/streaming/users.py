@@ -9,6 +9,7 @@ from playlog.plans.user_tables import ATTENDANCE, as_stored_attendance
 from playlog.schemas import TABLE_SCHEMAS
 from playlog.sources.responses import LATEST_FIRST, good_responses, with_records
 from playlog.sources.users import HISTORY_FIELDS, history_rows, with_numeric_ids
+from playlog.storage.scratch import materialize
 from playlog.storage.warehouse import Transaction, Warehouse
 from playlog.streaming.runner import start_table, to_warehouse, upsert_to_warehouse
 
@@ -31,18 +32,15 @@ def attendance_merge_job(responses: DataFrame, warehouse: Warehouse) -> DataStre
     """
 
     def merge_newer(transaction: Transaction, batch: DataFrame) -> None:
+        latest = materialize(first_per_key(batch, ["uid"], LATEST_FIRST))
         applied = warehouse.read(APPLIED_RESPONSES, APPLIED_SCHEMA).selectExpr(
             "uid", "struct(fetched_at, response_id) AS applied"
         )
-        newer = (
-            first_per_key(batch, ["uid"], LATEST_FIRST)
-            .join(applied, "uid", "left")
-            .where("applied IS NULL OR struct(fetched_at, response_id) > applied")
-        )
-        answers = warehouse.stage(APPLIED_RESPONSES, newer.drop("applied"))
-        histories = history_rows(warehouse.scan(answers), "response_id")
-        transaction.merge(APPLIED_RESPONSES, answers.without("records"), ["uid"])
-        transaction.merge(ATTENDANCE, as_stored_attendance(histories, "response_id"), ["uid"])
+        # Joined this way around, a small batch is broadcast and the stored side is not shuffled.
+        outdated = applied.join(latest, "uid").where("applied >= struct(fetched_at, response_id)")
+        newer = latest.join(outdated.select("uid"), "uid", "left_anti")
+        transaction.merge(APPLIED_RESPONSES, newer.drop("records"), ["uid"])
+        transaction.merge(ATTENDANCE, as_stored_attendance(history_rows(newer, "response_id"), "response_id"), ["uid"])
 
     usable = good_responses(with_numeric_ids(responses, "uid"), HISTORY_FIELDS).where(
         f"exists(records, record -> {as_id('record.showid')} IS NOT NULL)"
