@@ -185,6 +185,11 @@ class Commands:
             rows = self.warehouse.replace(name, rows) if self.warehouse else rows
         rows.show(self.options.rows)
 
+    def sql(self) -> None:
+        """Run a Spark SQL query on the warehouse's tables and views."""
+        build.register_views(self.warehouse)
+        self.spark.sql(self.options.statement).show(self.options.rows)
+
     def tables(self) -> None:
         """List the warehouse's tables, or the folders that none of them uses any more."""
         print(*(self.warehouse.unused_folders() if self.options.unused else self.warehouse.tables()), sep="\n")
@@ -239,9 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    query = command(Commands.query)
-    query.add_argument("name", choices=sorted(named_queries()))
-    query.add_argument("--rows", type=int, default=20)
+    query, sql = command(Commands.query), command(Commands.sql)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    sql.add_argument("statement")
+    for sub in (query, sql):
+        sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 

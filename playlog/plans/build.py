@@ -4,11 +4,13 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from playlog.models import setlists, songs
+from playlog.models.facts import attendee_setlists
 from playlog.models.staging import stage
 from playlog.plans.core_load import load_core, raw_tables
 from playlog.quality.key_tests import KEY_TESTS, run_key_tests
@@ -50,6 +52,10 @@ def succeeded(results: list[NodeResult]) -> bool:
     return all(result.status != "fail" for result in results)
 
 
+def _eras(warehouse: Warehouse, from_file: bool) -> DataFrame:
+    return warehouse.read(ERAS) if from_file else setlists.standard_eras(warehouse.spark)
+
+
 def _layers(eras: DataFrame) -> list[list[Model]]:
     """The models. Those of one layer are independent, and are built side by side."""
     staging = [
@@ -140,12 +146,25 @@ def build_models(
         if era_file:
             build.results.append(NodeResult(ERAS, "built", load_eras(warehouse, era_file)))
         build.admit({RAW_TABLES[resource]: rows for resource, rows in raw.items()})
-        for layer in _layers(warehouse.read(ERAS) if eras_from_file else setlists.standard_eras(warehouse.spark)):
+        for layer in _layers(_eras(warehouse, eras_from_file)):
             build.run(layer)
-        transaction.set_state(STATE, {"succeeded": succeeded(build.results), "results": build.results})
+        record = {"succeeded": succeeded(build.results), "eras_from_file": eras_from_file, "results": build.results}
+        transaction.set_state(STATE, record)
     return build.results
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Let Spark SQL in this session use the warehouse's tables, and the views that can be made from them."""
+    relations = {table: warehouse.read(table) for table in warehouse.tables()}
+    eras = _eras(warehouse, warehouse.state(STATE, {}).get("eras_from_file", False))
+    who_heard_what = Model("attendee_setlists", ["raw_setlists", "user_attendance"], attendee_setlists)
+    for model in [*chain(*_layers(eras)), who_heard_what]:
+        if not model.is_table and relations.keys() >= set(model.inputs):
+            relations[model.name] = model.make(*[relations[name] for name in model.inputs])
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
+
+
 def load_then_build(
     warehouse: Warehouse, responses: DataFrame, limit: int | None = None, **build_options
 ) -> list[NodeResult] | None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playlog.schemas import RAW_TABLES, TABLE_SCHEMAS
+from playlog.storage.files import Folder
 from playlog.storage.warehouse import Batch, Warehouse
 
 
@@ -33,6 +34,7 @@ def adopt_tables(warehouse: Warehouse, data_dir: str, *tables: str) -> None:
 
     Plain Parquet is used where it lies, without a copy. Later loads never write to it.
     """
+    data_dir = Folder(warehouse.spark, data_dir).full_address()
     managed = Warehouse(warehouse.spark, data_dir).tables()
     with warehouse.transaction() as transaction:
         for table in tables:

@@ -16,6 +16,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_address(self) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -6,10 +6,9 @@ import os
 import pytest
 
 from playlog.session import build_session
-from playlog.settings import ROWS_PER_TASK_KEY
 from playlog.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_archive
+from tests.support import SPLIT_EVERYTHING, session_settings, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +55,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def split_everything(spark):
-    """Makes small keys count as hot and turns automatic broadcasts off, as at a much larger scale."""
-    with session_settings(spark, {ROWS_PER_TASK_KEY: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, SPLIT_EVERYTHING):
         yield

@@ -10,7 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from playlog.schemas import TABLE_SCHEMAS
-from playlog.settings import DEFAULT_HEADLINER
+from playlog.settings import DEFAULT_HEADLINER, ROWS_PER_TASK_KEY
+
+# Makes small keys count as hot and turns automatic broadcasts off, as at a much larger scale.
+SPLIT_EVERYTHING = {ROWS_PER_TASK_KEY: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ARROW_TYPES = {
     "STRING": pa.string(),
@@ -45,7 +48,7 @@ def listing(uids):
 
 
 def answer(response_id, uid, shows, minute=0, status=200):
-    body = envelope([{"showid": str(show)} for show in shows])
+    body = envelope([{"showid": str(show), "artist_name": DEFAULT_HEADLINER} for show in shows])
     return {"response_id": response_id, "uid": str(uid), "fetched_at": at(minute), "http_status": status, "body": body}
 
 

@@ -1,38 +1,50 @@
-"""Every query with an exact result, against the plain SQL that stands beside it in the library."""
+"""Every query with an exact result, against the plain SQL that stands beside it in the library.
+
+Each runs on the shared tables, on empty tables, and on awkward rows with every hot-key path forced on.
+"""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playlog.cli import named_queries
-from tests.support import assert_matches_sql, write_archive
+from tests.support import SPLIT_EVERYTHING, assert_matches_sql, write_archive
+
+QUERIES = named_queries()
+QUERIES_AT_ONCE = 5
 
 
-def _plain_sql(name, query):
-    package = query.__module__.rpartition(".")[0]
+def plain_sql(name):
+    package = QUERIES[name].__module__.rpartition(".")[0]
     if package == "playlog.predictions":
         return None
     return getattr(importlib.import_module(f"{package}.sql"), f"{name.upper()}_SQL", None)
 
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
-    [pytest.param(query, sql, id=name) for name, query in named_queries().items() if (sql := _plain_sql(name, query))],
-)
-
-
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"))
-
-
-def test_on_the_shared_tables(spark, tables_dir, query, sql):
-    assert_matches_sql(query(spark, tables_dir(0.01)), tables_dir(0.01), sql)
-
-
-def test_on_awkward_rows_with_every_key_split(spark, awkward_dir, split_everything, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql, may_be_empty=True)
+def comparisons(request, spark, tables_dir, awkward_dir, tmp_path_factory):
+    """Starts the selected comparisons side by side, since one small query leaves most cores idle."""
+    splitting = spark.newSession()
+    for key, value in SPLIT_EVERYTHING.items():
+        splitting.conf.set(key, value)
+    inputs = {
+        "shared": (spark, tables_dir(0.01)),
+        "awkward": (splitting, awkward_dir),
+        "empty": (spark, write_archive(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def compare(name, tables):
+        session, data_dir = inputs[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, plain_sql(name), may_be_empty=tables == "empty")
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql(name)])
+@pytest.mark.parametrize("tables", ["shared", "awkward", "empty"])
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
