@@ -69,7 +69,8 @@ def setlist_clusters(plays: DataFrame, clusters: int = 8) -> DataFrame:
     """Group shows by repertoire with k-means, and give each its squared distance from its cluster's mean.
 
     Songs are hashed into a fixed number of dimensions for the clustering, which bounds the size of the
-    centres and of a show. The distance is then worked out exactly, on the real songs and in whole numbers.
+    centres and of a show. It goes by angle, because any two setlists are so far apart that a starting centre
+    would otherwise attract no show but its own. The distance is then worked out exactly, in whole numbers.
     """
     show_songs = _show_songs(plays)
     hashed = aggregate(
@@ -80,8 +81,8 @@ def setlist_clusters(plays: DataFrame, clusters: int = 8) -> DataFrame:
         hashing.transform(hashed).drop("songs"), differ="min(xxhash64(features)) < max(xxhash64(features))"
     )
     if measured["differ"]:
-        k_means = KMeans(k=clusters, maxIter=CLUSTER_ITERATIONS, seed=CLUSTER_SEED, predictionCol="cluster_no")
-        assigned = k_means.fit(vectors).transform(vectors)
+        k_means = KMeans(k=clusters, maxIter=CLUSTER_ITERATIONS, seed=CLUSTER_SEED, distanceMeasure="cosine")
+        assigned = k_means.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster_no")
     else:
         assigned = vectors.selectExpr("*", "0 AS cluster_no")
 
