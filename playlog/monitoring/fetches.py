@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from playlog.functions.ids import with_numeric_ids
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
 from playlog.plans.merges import refetched_side_by_side
 from playlog.sources.responses import with_records
 from playlog.sources.site import MAX_ATTEMPTS
-from playlog.sources.users import history_rows, latest_answers, listed_uids, with_numeric_ids
+from playlog.sources.users import history_rows, latest_answers, listed_uids
 from playlog.storage.scratch import materialize
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.ids import with_numeric_ids
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup, range_join
 from playlog.operators.running import largest, over_earlier_rows
-from playlog.sources.users import with_numeric_ids
 
 
 def _latest_of_completed(log: DataFrame, column: str) -> Column:

@@ -2,29 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from playlog.functions.ids import with_numeric_ids, with_text_ids
 from playlog.functions.text import as_id, as_time
 from playlog.operators.grouping import aggregate, first_per_key
 from playlog.operators.joins import lookup
 from playlog.operators.merge import differing_columns, replace_by_key, side_by_side
-from playlog.plans.user_tables import (
-    ATTENDANCE,
-    USERS,
-    as_numeric_attendance,
-    as_stored_attendance,
-    stored_table,
-)
+from playlog.plans.user_tables import ATTENDANCE, USERS, as_numeric_attendance, as_stored_attendance, stored_table
 from playlog.schemas import ATTENDANCE_DETAILS, ATTENDANCE_FIELDS, TABLE_SCHEMAS, USER_DETAILS
 from playlog.sources.responses import LATEST_FIRST, good_responses, one_row_per_record
 from playlog.sources.snapshots import LAST_RECORD_FIRST, complete_runs, page_status, resource_records
-from playlog.sources.users import (
-    HISTORY_FIELDS,
-    Fetch,
-    fetch_answers,
-    history_rows,
-    latest_entries,
-    with_numeric_ids,
-    with_text_ids,
-)
+from playlog.sources.users import HISTORY_FIELDS, Fetch, fetch_answers, history_rows, latest_entries
 from playlog.storage.scratch import materialize
 from playlog.storage.warehouse import Warehouse
 

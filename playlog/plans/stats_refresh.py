@@ -9,6 +9,7 @@ Gaps are not in the tally, which is why a new date needs no change to older rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.ids import with_numeric_ids, with_text_ids
 from playlog.models.setlists import counts_for_stats
 from playlog.models.songs import TALLY_KEY, stats_from_tally, tally_marks
 from playlog.models.staging import stage
@@ -19,7 +20,6 @@ from playlog.operators.merge import replace_by_key, union_all
 from playlog.schemas import TABLE_SCHEMAS
 from playlog.session import small_table
 from playlog.sources.snapshots import LAST_RECORD_FIRST, complete_runs, page_status, resource_records
-from playlog.sources.users import with_numeric_ids, with_text_ids
 from playlog.storage.scratch import materialize
 from playlog.storage.warehouse import Batch, Transaction, Warehouse
 

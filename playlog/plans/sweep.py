@@ -19,13 +19,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from playlog.functions.ids import with_numeric_ids
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import range_join
 from playlog.operators.running import over_earlier_rows, total
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_tables import ATTENDANCE, FetchedUsers, stored_table
 from playlog.schemas import TABLE_SCHEMAS
-from playlog.sources.users import Fetch, with_numeric_ids
+from playlog.sources.users import Fetch
 from playlog.storage.scratch import materialize_measured
 from playlog.storage.warehouse import Batch, ConflictError, Warehouse
 

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from playlog.functions.ids import with_numeric_ids, with_text_ids
 from playlog.schemas import ATTENDANCE_DETAILS, ATTENDANCE_FIELDS, TABLE_SCHEMAS, USER_DETAILS
-from playlog.sources.users import Fetch, fetch_answers, history_rows, with_numeric_ids, with_text_ids
+from playlog.sources.users import Fetch, fetch_answers, history_rows
 from playlog.storage.warehouse import Batch, Transaction, Warehouse
 
 USERS = "raw_users"

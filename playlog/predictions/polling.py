@@ -6,11 +6,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.ids import with_numeric_ids
 from playlog.models.facts import visits
 from playlog.operators.grouping import aggregate
 from playlog.predictions.results import IS_HOLDOUT_USER, Prediction
 from playlog.session import small_table
-from playlog.sources.users import history_rows, latest_answers, with_numeric_ids
+from playlog.sources.users import history_rows, latest_answers
 from playlog.storage.scratch import materialize, materialize_measured
 
 FEATURES = {

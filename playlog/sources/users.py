@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.ids import with_numeric_ids
 from playlog.functions.text import as_id
 from playlog.operators.grouping import first_per_key
 from playlog.schemas import ATTENDANCE_DETAILS, USER_DETAILS
@@ -16,16 +17,6 @@ HISTORY_FIELDS = ["showid", *ATTENDANCE_DETAILS]
 Fetch = Callable[[DataFrame], DataFrame]
 
 
-def with_numeric_ids(rows: DataFrame, *ids: str) -> DataFrame:
-    """Read text ids as numbers. As text, user 9 would come after user 10."""
-    return rows.selectExpr(*[f"{as_id(c)} AS {c}" if c in ids else f"`{c}`" for c in rows.columns])
-
-
-def with_text_ids(rows: DataFrame, *ids: str) -> DataFrame:
-    """Write numeric ids as plain digits, the way the stored tables hold them."""
-    return rows.selectExpr(*[f"string({c}) AS {c}" if c in ids else f"`{c}`" for c in rows.columns])
-
-
 def latest_entries(listing: DataFrame) -> DataFrame:
     """The last delivered entry of each readable uid: a numeric ``uid`` and the user's details."""
     readable = with_numeric_ids(listing, "uid").where("uid IS NOT NULL")

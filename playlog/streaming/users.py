@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from playlog.functions.ids import with_numeric_ids
 from playlog.functions.text import as_id
 from playlog.operators.grouping import aggregate, first_per_key
 from playlog.plans.user_tables import ATTENDANCE, as_stored_attendance
 from playlog.schemas import TABLE_SCHEMAS
 from playlog.sources.responses import LATEST_FIRST, good_responses, with_records
-from playlog.sources.users import HISTORY_FIELDS, history_rows, with_numeric_ids
+from playlog.sources.users import HISTORY_FIELDS, history_rows
 from playlog.storage.scratch import materialize
 from playlog.storage.warehouse import Transaction, Warehouse
 from playlog.streaming.runner import start_table, to_warehouse, upsert_to_warehouse
