@@ -16,6 +16,7 @@ from playlog.storage.scratch import materialize
 
 COMPANIONS = Likeness(jaccard=Fraction(1, 2), min_shared=8)
 WORD_BITS = 64
+SONGS_PER_ARRAY = 4_096
 SUMMED_UP = {"plays": "sum(plays)", "first_date": "min(first_date)", "last_date": "max(last_date)"}
 
 
@@ -86,7 +87,7 @@ def user_stats(visits: DataFrame, plays: DataFrame) -> DataFrame:
 def user_top_songs(visits: DataFrame, plays: DataFrame, picks: int = 3) -> DataFrame:
     """The songs that each user heard at the most shows, the smaller id first on ties.
 
-    A visit travels with its show's songs as one array, which the catalogue bounds, and is only unpacked
+    A visit travels with its show's songs in arrays, one per range of 4,096 ids, which are only unpacked
     where the user's counting is done.
     """
 
@@ -101,8 +102,13 @@ def user_top_songs(visits: DataFrame, plays: DataFrame, picks: int = 3) -> DataF
         return top_per_key(heard, ["uid"], "shows_heard DESC, song_id", picks)
 
     played = aggregate(plays, ["show_id", "song_id"], first_date="min(show_date)", last_date="max(show_date)")
-    shows = aggregate(played, ["show_id"], songs="collect_list(struct(song_id, first_date, last_date))")
-    return per_key(lookup(visits, materialize(shows), ["show_id"]), "uid", hot_keys(visits, "uid"), most_heard).select(
+    shows = aggregate(
+        played.selectExpr("*", f"song_id DIV {SONGS_PER_ARRAY} AS id_range"),
+        ["show_id", "id_range"],
+        songs="collect_list(struct(song_id, first_date, last_date))",
+    )
+    attended = lookup(visits, materialize(shows), ["show_id"])
+    return per_key(attended, "uid", hot_keys(visits, "uid"), most_heard).select(
         "uid", "pick_no", "song_id", "shows_heard", "first_heard", "last_heard"
     )
 

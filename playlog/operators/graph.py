@@ -115,14 +115,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         "source AS node", "target", f"{damping}D * weight / outgoing AS share"
     )
     # A move of no weight from each node to itself keeps nodes that nothing leads to.
-    moves, sizes = materialize_measured(
-        moves.union(nodes.selectExpr("node", "node", "0D")), nodes="count_if(share = 0)"
+    moves = materialize(moves.union(nodes.selectExpr("node", "node", "0D")))
+    walkers, measured = materialize_measured(
+        aggregate(moves, ["node"], passed_on="sum(share)"), nodes="count(*)", jumping="sum(1 - passed_on)"
     )
-    walkers = aggregate(moves, ["node"], passed_on="sum(share)")
-    walkers, measured = materialize_measured(walkers, jumping="sum(1 - passed_on)")
-    scores = walkers.selectExpr("node", "1D AS score")
-    while sizes["nodes"]:
-        jump = measured["jumping"] / sizes["nodes"]
+    scores, node_count = walkers.selectExpr("node", "1D AS score"), measured["nodes"]
+    if not node_count:
+        return scores
+    while True:
+        jump = measured["jumping"] / node_count
         for _ in range(STEPS_PER_PASS):
             before = scores
             scores = aggregate(
@@ -138,4 +139,3 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         # Dividing by the total can double the error.
         if measured["moved"] <= jump * tolerance / 2:
             return scores.selectExpr("node", f"score / {measured['total']}D AS score")
-    return scores

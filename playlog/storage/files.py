@@ -1,6 +1,8 @@
 """Small files on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,9 +48,22 @@ class Folder:
             stream.close()
         return not self.has(name) and self._fs.rename(draft, self._child(name))
 
-    def make_temporary_folder(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that goes away when the Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
+        name = self._make_subfolder(prefix)
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that goes away when the block ends."""
+        name = self._make_subfolder(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
+    def _make_subfolder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        return name

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 
 from playlog.storage.files import Folder
 
+_block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -23,12 +28,27 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).make_temporary_folder("playlog")
+    return Folder(spark, root).subfolder_until_exit("playlog")
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _application_folder(spark, _shared_root(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts as long as the Spark application."""
-    return f"{_application_folder(spark, _shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths of a block go with it, for applications that never end."""
+    with Folder(spark, _current_folder(spark)).temporary_subfolder("block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def write_measured(rows: DataFrame, path: str, **measures: str) -> dict[str, Any]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from playlog.schemas import TABLE_SCHEMAS
 from playlog.session import small_table
 from playlog.sources.tables import read_table
-from playlog.storage.scratch import scratch_path
+from playlog.storage.scratch import scratch_path, short_lived_scratch
 from playlog.storage.warehouse import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
@@ -45,7 +45,7 @@ def to_warehouse(
     progress = f"stream:{job}"
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        with warehouse.transaction() as transaction:
+        with short_lived_scratch(warehouse.spark), warehouse.transaction() as transaction:
             if batch_no > warehouse.state(progress, -1):
                 apply(transaction, batch)
                 transaction.set_state(progress, batch_no)

@@ -11,7 +11,7 @@ import pytest
 from playlog.plans.publish import publish
 from playlog.session import small_table
 from playlog.storage.export import export_json
-from playlog.storage.scratch import materialize, scratch_path
+from playlog.storage.scratch import materialize, scratch_path, short_lived_scratch
 from playlog.storage.warehouse import MAX_BATCHES, ConflictError, Warehouse
 from tests.support import at, rows_of
 
@@ -82,6 +82,14 @@ def test_scratch_space_is_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_what_its_block_wrote(spark):
+    before = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        inside = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert inside.exists()
+    assert not inside.exists() and before.count() == materialize(before).count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
