@@ -59,6 +59,7 @@ STREAMS = {
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all ``QUERY_MODULES``, by name."""
     return {
         name: function
         for module in QUERY_MODULES
@@ -78,6 +79,9 @@ class Commands:
     def _input(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
+    def _fetch_landed(self, users: DataFrame) -> DataFrame:
+        return from_landed(self._input("attendance_responses"))(users)
+
     def _site(self) -> site.Site:
         return site.Site(site.http_transport(self.options.site, os.environ[API_KEY_VARIABLE]))
 
@@ -104,13 +108,10 @@ class Commands:
     def load_users(self) -> None:
         """Load new users, refresh or sweep all of them, or show where the loads stand."""
         options = self.options
-        if options.site:
-            fetch, wave_chunks = site.from_site(self.warehouse, self._site()), 1
-        else:
-            fetch, wave_chunks = from_landed(self._input("attendance_responses")), None
-        limits = SweepLimits(
-            options.chunk_size, options.max_chunks, options.time_budget, options.wave_chunks or wave_chunks
-        )
+        fetch = site.from_site(self.warehouse, self._site()) if options.site else self._fetch_landed
+        # Calls to the site are too precious to lose more than a chunk of them in a crash.
+        wave_chunks = options.wave_chunks or (1 if options.site else None)
+        limits = SweepLimits(options.chunk_size, options.max_chunks, options.time_budget, wave_chunks)
         listing = self._input("user_listing")
         summary = user_load.load_users(
             self.warehouse, listing, fetch, options.mode, not options.off, options.limit, limits
@@ -126,11 +127,9 @@ class Commands:
             case "attendance":
                 merges.upsert_attendance(warehouse, read("attendance_responses"))
             case "attendance-clearing":
-                fetch = from_landed(read("attendance_responses"))
-                merges.merge_clearing_empty(warehouse, listed_uids(read("user_listing")), fetch)
+                merges.merge_clearing_empty(warehouse, listed_uids(read("user_listing")), self._fetch_landed)
             case "attendance-append":
-                fetch = from_landed(read("attendance_responses"))
-                merges.append_attendance(warehouse, listed_users(read("user_listing")), fetch)
+                merges.append_attendance(warehouse, listed_users(read("user_listing")), self._fetch_landed)
             case "shows":
                 merges.merge_edited_shows(warehouse, read("core_responses"))
             case "performances":
@@ -245,7 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     query, sql = command(Commands.query), command(Commands.sql)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:32}{run.__doc__.splitlines()[0]}" for name, run in named_queries().items())
     sql.add_argument("statement")
     for sub in (query, sql):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to show")

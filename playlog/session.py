@@ -30,6 +30,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derived_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which leaves the caller's own untouched."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few literal rows as a DataFrame whose size Spark knows, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

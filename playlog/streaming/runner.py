@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from playlog import settings
 from playlog.schemas import TABLE_SCHEMAS
-from playlog.session import small_table
+from playlog.session import derived_session, small_table
 from playlog.sources.tables import read_table
 from playlog.storage.scratch import scratch_path, short_lived_scratch
 from playlog.storage.warehouse import Transaction, Warehouse
@@ -31,7 +32,10 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
     dealt = rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {batches}) AS delivery")
     dealt.write.partitionBy("delivery").parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_landing(spark, folder, table, math.ceil(files / batches))
+    # Every shuffle partition becomes a state store that commits in every batch, and none is ever coalesced.
+    stores = min(settings.shuffle_width(spark), max(spark.sparkContext.defaultParallelism, files))
+    session = derived_session(spark, {"spark.sql.shuffle.partitions": str(stores)})
+    return read_landing(session, folder, table, math.ceil(files / batches))
 
 
 def to_warehouse(

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playlog.cli import named_queries
+from playlog.session import derived_session
 from tests.support import SPLIT_EVERYTHING, assert_matches_sql, write_archive
 
 QUERIES = named_queries()
@@ -25,12 +26,9 @@ def plain_sql(name):
 @pytest.fixture(scope="module")
 def comparisons(request, spark, tables_dir, awkward_dir, tmp_path_factory):
     """Starts the selected comparisons side by side, since one small query leaves most cores idle."""
-    splitting = spark.newSession()
-    for key, value in SPLIT_EVERYTHING.items():
-        splitting.conf.set(key, value)
     inputs = {
         "shared": (spark, tables_dir(0.01)),
-        "awkward": (splitting, awkward_dir),
+        "awkward": (derived_session(spark, SPLIT_EVERYTHING), awkward_dir),
         "empty": (spark, write_archive(tmp_path_factory.mktemp("empty"))),
     }
 
