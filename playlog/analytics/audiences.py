@@ -7,6 +7,7 @@ from playlog.operators.baskets import neighbours
 from playlog.operators.grouping import aggregate, top_per_key
 from playlog.operators.joins import lookup
 from playlog.operators.running import nearest, over_earlier_rows
+from playlog.operators.skew import hot_keys, per_key
 from playlog.storage.scratch import materialize
 
 PLACE = ["country", "state", "city"]
@@ -52,15 +53,8 @@ def attendance_geo_rollup(visits: DataFrame, show_venues: DataFrame, venues: Dat
 def show_first_timers(visits: DataFrame, shows: DataFrame) -> DataFrame:
     """Each show's newcomers, how many of them came back later, and how seasoned its crowd was."""
     dated = _dated_visits(visits, shows)
-    by_date = "OVER (PARTITION BY uid ORDER BY show_date)"
-    careers = aggregate(dated, ["uid", "show_date"], shows="count(*)").selectExpr(
-        "uid",
-        "show_date",
-        f"sum(shows) {by_date} - shows AS prior_shows",
-        f"lead(show_date) {by_date} IS NOT NULL AS came_back",
-    )
     return aggregate(
-        lookup(dated, careers, ["uid", "show_date"]),
+        per_key(dated, "uid", hot_keys(visits, "uid"), _with_career, hot_work=_with_career_by_date),
         ["show_id", "show_date"],
         attendees="count(*)",
         first_timers="count_if(prior_shows = 0)",
@@ -69,6 +63,22 @@ def show_first_timers(visits: DataFrame, shows: DataFrame) -> DataFrame:
     )
 
 
+def _with_career(visits: DataFrame, shows: str = "1L") -> DataFrame:
+    """Add the user's ``prior_shows`` on earlier dates, and whether they ``came_back`` on a later one."""
+    earlier = "PARTITION BY uid ORDER BY show_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return visits.selectExpr(
+        "*",
+        f"coalesce(sum({shows}) OVER ({earlier}), 0) AS prior_shows",
+        "show_date < max(show_date) OVER (PARTITION BY uid) AS came_back",
+    )
+
+
+def _with_career_by_date(visits: DataFrame) -> DataFrame:
+    """The same for users with any number of visits: the window runs over their dates, which are bounded."""
+    dates = _with_career(aggregate(visits, ["uid", "show_date"], shows="count(*)"), "shows")
+    return lookup(visits, dates.drop("shows"), ["uid", "show_date"])
+
+
 def show_shared_audience(visits: DataFrame, picks: int = 5) -> DataFrame:
     """For each show, the others that most of its attendees also went to, if at least two did."""
     contents = visits.selectExpr("uid AS basket", "show_id AS item")

@@ -7,8 +7,6 @@ from playlog.operators.calendar import with_gap
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
 
-ALL_TITLES = "CASE WHEN count(song) > 0 THEN array_join(sort_array(collect_set(song)), '|') END"
-
 # The names of each slot's date columns and of its gap column.
 SLOT_COLUMNS = {
     "show_opener": ("opener_date", "gap_opener"),
@@ -19,17 +17,33 @@ SLOT_COLUMNS = {
 TALLY_KEY = ["song_id", "song", "show_date", *[f"is_{slot}" for slot in SLOT_RULES]]
 
 
-def song_totals(setlists: DataFrame) -> DataFrame:
-    """Titles, first and last date and play count of each song that has a dated performance."""
-    totals = aggregate(
-        counted(setlists).where("song_id IS NOT NULL"),
+def _per_song(rows: DataFrame, **figures: tuple[str, str]) -> DataFrame:
+    """One row per song id: its distinct titles joined by '|', and ``figures`` given as (function, value).
+
+    The rows are first reduced per title, so that they only pass through a compiled, fixed-width aggregate.
+    Each function is then applied to its own results.
+    """
+    per_title = aggregate(
+        rows.where("song_id IS NOT NULL"),
+        ["song_id", "song"],
+        **{name: f"{function}({value})" for name, (function, value) in figures.items()},
+    )
+    return aggregate(
+        per_title,
         ["song_id"],
-        song=ALL_TITLES,
-        last_played_date="max(show_date)",
-        times_played="count(*)",
-        debut_date="min(show_date)",
+        song="CASE WHEN count(song) > 0 THEN array_join(sort_array(collect_list(song)), '|') END",
+        **{name: f"{function}({name})" for name, (function, _) in figures.items()},
     )
-    return totals.where("last_played_date IS NOT NULL")
+
+
+def song_totals(setlists: DataFrame) -> DataFrame:
+    """Titles, first and last date and play count of each song that has a dated performance."""
+    return _per_song(
+        counted(setlists),
+        last_played_date=("max", "show_date"),
+        times_played=("sum", "1L"),
+        debut_date=("min", "show_date"),
+    ).where("last_played_date IS NOT NULL")
 
 
 def songs_last_played(setlists: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -48,7 +62,7 @@ def tally_marks(performances: DataFrame) -> DataFrame:
 
 
 def stats_from_tally(tally: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Roll tally marks, summed up or not, into the 26 statistics in a single aggregation.
+    """Roll tally marks, summed up or not, into the 26 statistics in a single pass.
 
     Gaps fall as dates rise, so the gap at a slot's last date is the smallest gap among its performances.
     A slot that is unknown for all of a song's performances gives nulls, one that it never filled zero.
@@ -56,20 +70,18 @@ def stats_from_tally(tally: DataFrame, calendar: DataFrame) -> DataFrame:
     per_slot = {}
     for slot, (date_column, gap_column) in SLOT_COLUMNS.items():
         per_slot |= {
-            f"is_{slot}": f"bool_or(is_{slot})",
-            f"last_{date_column}": f"max(show_date) FILTER (WHERE is_{slot})",
-            f"first_{date_column}": f"min(show_date) FILTER (WHERE is_{slot})",
-            f"{slot}_count": f"sum(plays * int(is_{slot}))",
-            gap_column: f"min(gap) FILTER (WHERE is_{slot})",
+            f"is_{slot}": ("bool_or", f"is_{slot}"),
+            f"last_{date_column}": ("max", f"if(is_{slot}, show_date, NULL)"),
+            f"first_{date_column}": ("min", f"if(is_{slot}, show_date, NULL)"),
+            f"{slot}_count": ("sum", f"plays * int(is_{slot})"),
+            gap_column: ("min", f"if(is_{slot}, gap, NULL)"),
         }
-    return aggregate(
-        with_gap(tally.where("song_id IS NOT NULL"), calendar, "show_date", "gap"),
-        ["song_id"],
-        song=ALL_TITLES,
-        times_played="sum(plays)",
-        last_played_date="max(show_date)",
-        debut_date="min(show_date)",
-        current_gap="min(gap)",
+    return _per_song(
+        with_gap(tally, calendar, "show_date", "gap"),
+        times_played=("sum", "plays"),
+        last_played_date=("max", "show_date"),
+        debut_date=("min", "show_date"),
+        current_gap=("min", "gap"),
         **per_slot,
     )
 

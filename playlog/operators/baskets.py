@@ -9,7 +9,7 @@ from playlog import settings
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import fan_out_join, lookup
 from playlog.operators.merge import union_all
-from playlog.operators.skew import hot_keys, per_key
+from playlog.operators.skew import hot_keys, per_key, without_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
 
@@ -37,7 +37,7 @@ def shared_baskets(contents: DataFrame) -> DataFrame:
 
     large = hot_keys(contents, "basket", math.isqrt(settings.rows_per_task(contents.sparkSession)))
     stripes = (
-        as_arrays(contents if large is None else lookup(contents, large, ["basket"], "left_anti"))
+        as_arrays(without_keys(contents, "basket", large))
         .selectExpr("items", "posexplode(items) AS (place, item)")
         .where("place + 1 < size(items)")
         .selectExpr("item", "slice(items, place + 2, size(items)) AS later")

@@ -18,10 +18,12 @@ from playlog import settings
 from playlog.operators.baskets import as_arrays
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import fan_out_join, lookup
+from playlog.operators.skew import hot_keys, without_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
 MINHASH_MISS_RATE = 0.002
 MINHASH_SEED = 20_250_101
+SMALLER_FIRST = "size_a < size_b OR (size_a = size_b AND a < b)"
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,10 @@ class Likeness:
     min_size: int = 1
     min_shared: int = 1
 
+    @property
+    def smallest_basket(self) -> int:
+        return max(self.min_size, self.min_shared)
+
     def needed_overlap(self, size_a: str, size_b: str) -> str:
         """SQL for the fewest items that similar baskets of these sizes share."""
         share = self.jaccard / (1 + self.jaccard)
@@ -71,10 +77,8 @@ def by_rare_items(baskets: DataFrame, basket_count: int, likeness: Likeness) ->
         early.toDF("item", "b", "size_b", "remaining_b"),
         ["item"],
     )
-    return meetings.where(
-        "(size_a < size_b OR (size_a = size_b AND a < b)) "
-        f"AND least(remaining_a, remaining_b) >= {likeness.needed_overlap('size_a', 'size_b')}"
-    ).select("a", "b")
+    enough_remain = f"least(remaining_a, remaining_b) >= {likeness.needed_overlap('size_a', 'size_b')}"
+    return meetings.where(SMALLER_FIRST).where(enough_remain).select("a", "b")
 
 
 def by_minhash(baskets: DataFrame, basket_count: int, likeness: Likeness) -> DataFrame:
@@ -113,17 +117,11 @@ def by_minhash(baskets: DataFrame, basket_count: int, likeness: Likeness) -> Dat
 
 def similar_baskets(contents: DataFrame, likeness: Likeness, search: CandidateSearch) -> DataFrame:
     """(basket_a, basket_b, shared, size_a, size_b, jaccard) for similar baskets, basket_a below basket_b."""
-    max_size = settings.rows_per_task(contents.sparkSession)
-    sizes, measured = materialize_measured(
-        aggregate(contents, ["basket"], size="count(*)").where(
-            f"size >= {max(likeness.min_size, likeness.min_shared)}"
-        ),
-        oversized=f"count_if(size > {max_size})",
-    )
-    sized = lookup(contents, sizes, ["basket"])
-    pairs = _array_pairs(as_arrays(sized.where(f"size <= {max_size}")), likeness, search)
-    if measured["oversized"]:
-        pairs = pairs.unionByName(_oversized_pairs(sized, max_size, likeness))
+    oversized = hot_keys(contents, "basket")
+    arrays = as_arrays(without_keys(contents, "basket", oversized))
+    pairs = _array_pairs(arrays.where(f"size(items) >= {likeness.smallest_basket}"), likeness, search)
+    if oversized is not None:
+        pairs = pairs.unionByName(_oversized_pairs(contents, oversized, likeness))
     return pairs.selectExpr(
         "least(a, b) AS basket_a",
         "greatest(a, b) AS basket_b",
@@ -168,14 +166,16 @@ def _array_pairs(arrays: DataFrame, likeness: Likeness, search: CandidateSearch)
     )
 
 
-def _oversized_pairs(sized: DataFrame, max_size: int, likeness: Likeness) -> DataFrame:
+def _oversized_pairs(contents: DataFrame, oversized: DataFrame, likeness: Likeness) -> DataFrame:
     """Count, row by row, what the baskets too large for an array share with those of a comparable size."""
-    entries = sized.select("item", "basket", "size")
-    comparable = entries.where(f"size >= {math.ceil(likeness.jaccard * max_size)}").toDF("item", "a", "size_a")
-    oversized = entries.where(f"size > {max_size}").toDF("item", "b", "size_b")
-    meetings = fan_out_join(comparable, oversized, ["item"]).where(
-        "size_a < size_b OR (size_a = size_b AND a < b)"
-    )
+    smallest = max(likeness.smallest_basket, int(likeness.jaccard * settings.rows_per_task(contents.sparkSession)))
+    comparable = aggregate(contents, ["basket"], size="count(*)").where(f"size >= {smallest}")
+    entries = materialize(lookup(contents, materialize(comparable), ["basket"]).select("item", "basket", "size"))
+    meetings = fan_out_join(
+        entries.toDF("item", "a", "size_a"),
+        entries.join(oversized, "basket", "left_semi").selectExpr("item", "basket AS b", "size AS size_b"),
+        ["item"],
+    ).where(SMALLER_FIRST)
     return aggregate(meetings, ["a", "b", "size_a", "size_b"], shared="count(*)").where(
         f"shared >= {likeness.needed_overlap('size_a', 'size_b')}"
     )

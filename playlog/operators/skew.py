@@ -9,6 +9,8 @@ from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
 from playlog.storage.scratch import materialize_measured
 
+Work = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame | None:
     """The keys with more than ``limit`` rows, a task's worth by default, and their ``size``; None if none."""
@@ -18,16 +20,21 @@ def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame |
     return hot if found["keys"] else None
 
 
-def per_key(
-    rows: DataFrame, key: str, hot: DataFrame | None, work: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply ``work``, which multiplies rows and then aggregates or ranks them within each ``key``.
+def without_keys(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """The rows whose key is not among the ``hot_keys``."""
+    return rows if hot is None else lookup(rows, hot.select(key), [key], "left_anti")
+
+
+def per_key(rows: DataFrame, key: str, hot: DataFrame | None, work: Work, hot_work: Work | None = None) -> DataFrame:
+    """Apply ``work``, which may multiply rows and then aggregates or ranks them within each ``key``.
 
     Ordinary keys are gathered before their rows multiply, after which Spark needs no shuffle for any step
-    of ``work``. The rows of ``hot`` keys are dealt out evenly instead, and each step shuffles partial results.
+    of ``work``. The rows of ``hot`` keys are dealt out evenly instead, and each step shuffles partial
+    results. If ``work`` has a step without partial results, such as a window, ``hot_work`` must replace it.
     """
     width = settings.shuffle_width(rows.sparkSession)
+    ordinary = work(without_keys(rows, key, hot).repartition(width, key))
     if hot is None:
-        return work(rows.repartition(width, key))
-    ordinary, crowded = (lookup(rows, hot.select(key), [key], how) for how in ("left_anti", "left_semi"))
-    return work(ordinary.repartition(width, key)).unionByName(work(crowded.repartition(width)))
+        return ordinary
+    crowded = lookup(rows, hot.select(key), [key], "left_semi").repartition(width)
+    return ordinary.unionByName((hot_work or work)(crowded))

@@ -39,22 +39,34 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def setlist_audit(setlists: DataFrame, shows: DataFrame) -> DataFrame:
-    """The shows, of any artist, whose staged setlist would distort opener, encore or gap figures."""
-    listed = shows.selectExpr("show_id", "show_date AS listed_date")
-    per_position = aggregate(
-        lookup(setlists.where("show_id IS NOT NULL"), listed, ["show_id"], "left"),
-        ["show_id", "position"],
-        row_count="count(*)",
-        odd_set_rows=f"count(*) - count_if(_set IN {KNOWN_SETS})",
-        openers=f"count_if({IS_SHOW_OPENER})",
-        date_conflicts="count_if(show_date <> listed_date)",
+    """The shows, of any artist, whose staged setlist would distort opener, encore or gap figures.
+
+    Positions are noted as bits, 64 to a word from position 1 on, so a show is shuffled as a single row.
+    """
+    counts = {
+        "row_count": "count(*)",
+        "placed_rows": "count(position)",
+        "odd_set_rows": f"count(*) - count_if(_set IN {KNOWN_SETS})",
+        "openers": f"count_if({IS_SHOW_OPENER})",
+    }
+    positions = {"taken": "bit_or(taken)", "position": "max(position)"}
+    marked = setlists.where("show_id IS NOT NULL").selectExpr(
+        "*", "shiftright(position - 1L, 6) AS word", "shiftleft(1L, int(pmod(position - 1L, 64))) AS taken"
+    )
+    per_date = aggregate(marked, ["show_id", "word", "show_date"], **counts, **positions)
+    per_word = aggregate(
+        lookup(per_date, shows.selectExpr("show_id", "show_date AS listed_date"), ["show_id"], "left"),
+        ["show_id", "word"],
+        date_conflicts="sum(if(show_date <> listed_date, row_count, 0))",
+        **{name: f"sum({name})" for name in counts},
+        **positions,
     )
     return aggregate(
-        per_position,
+        per_word,
         ["show_id"],
         row_count="sum(row_count)",
-        tied_rows="sum(if(position IS NULL, 0, row_count - 1))",
-        missing_positions="greatest(max(position), 0) - count_if(position >= 1)",
+        tied_rows="sum(placed_rows - coalesce(bit_count(taken), 0))",
+        missing_positions="greatest(max(position), 0) - sum(if(word >= 0, bit_count(taken), 0))",
         odd_set_rows="sum(odd_set_rows)",
         has_opener="sum(openers) > 0",
         date_conflicts="sum(date_conflicts)",
