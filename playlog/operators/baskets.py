@@ -12,6 +12,8 @@ from playlog.operators.merge import union_all
 from playlog.operators.skew import hot_keys, per_key, without_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
+LEVELS_PER_WRITE = 4
+
 
 def as_arrays(contents: DataFrame) -> DataFrame:
     """One row per basket with its sorted ``items``, spread wide for the work that multiplies them.
@@ -81,12 +83,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """
     common = aggregate(contents, ["item"], baskets="count(*)").where(f"baskets >= {min_baskets}")
     arrays = as_arrays(lookup(contents, common.select("item"), ["item"], "left_semi"))
-    baskets = materialize(aggregate(arrays.where("size(items) > 1"), ["items"], copies="count(*)"))
-    growing = _extended(
-        baskets.repartition(settings.shuffle_width(contents.sparkSession), "items").selectExpr(
-            "slice(items, 1, 0) AS itemset", "items AS rest", "copies"
-        )
-    )
+    growing = _extended(_merged(arrays.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", "1L AS copies")))
     levels = []
     for size in count(2):
         growing = _extended(growing)
@@ -99,9 +96,17 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
         if found["sets"] <= size:
             break
         growing = growing.join(frequent, "itemset", "left_semi")
+        if size % LEVELS_PER_WRITE == 0:
+            growing = _merged(growing)
     return union_all(levels)
 
 
+def _merged(growing: DataFrame) -> DataFrame:
+    """Write down what can still grow, equal rows once, so that later passes start from here."""
+    merged = materialize(aggregate(growing.where("size(rest) > 0"), ["itemset", "rest"], copies="sum(copies)"))
+    return merged.repartition(settings.shuffle_width(growing.sparkSession), "itemset", "rest")
+
+
 def _extended(growing: DataFrame) -> DataFrame:
     return growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
         "concat(itemset, array(item)) AS itemset", "slice(rest, place + 2, size(rest)) AS rest", "copies"
