@@ -3,12 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlog import settings
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
 from playlog.storage.scratch import materialize_measured
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 Work = Callable[[DataFrame], DataFrame]
 
 
@@ -17,7 +20,9 @@ def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame |
     limit = limit or settings.rows_per_task(rows.sparkSession)
     sizes = aggregate(rows, [key], size="count(*)")
     hot, found = materialize_measured(sizes.where(f"size > {limit}"), keys="count(*)")
-    return hot if found["keys"] else None
+    if not found["keys"]:
+        return None
+    return F.broadcast(hot) if found["keys"] <= MAX_BROADCAST_KEYS else hot
 
 
 def without_keys(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
