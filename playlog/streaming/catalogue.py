@@ -8,7 +8,7 @@ from playlog.models.facts import visits
 from playlog.models.setlists import IS_ENCORE
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
-from playlog.plans.stats_refresh import STATS, apply_performances, no_stats
+from playlog.plans.stats_refresh import PERFORMANCES, STATS, TALLY, apply_performances, no_stats, store_stats
 from playlog.schemas import RESOURCE_FIELDS
 from playlog.sources.responses import good_responses, one_row_per_record
 from playlog.storage.scratch import materialize
@@ -25,7 +25,10 @@ def song_stats_job(performances: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     A late row can take an opener's flag from a row that was already counted, which no running aggregate can
     undo. So each batch goes through the incremental refresh, which revisits the shows that it touches.
+    On its first start, the job goes on from the performances that the warehouse already holds.
     """
+    if PERFORMANCES in warehouse.tables() and TALLY not in warehouse.tables():
+        store_stats(warehouse)
     start_table(warehouse, STATS, no_stats(warehouse.spark).schema)
     return to_warehouse(performances, warehouse, STATS, apply_performances)
 
