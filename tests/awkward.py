@@ -62,7 +62,7 @@ def _performance(dice, unique_id, show, song, position):
 
 
 def _setlists(dice):
-    played = [(show, dice.sometimes(dice.randrange(90), range(6), 0.4), at) for show in SHOWS for at in range(1, 13)]
+    played = [(show, dice.sometimes(dice.randrange(90), range(6), 0.4), n) for show in SHOWS for n in range(1, 13)]
     played += [(HOT_SHOW, dice.sometimes(dice.randrange(90), [HOT_SONG], 0.2), dice.randint(1, 12)) for _ in range(400)]
     played += [(show, song, song + 1) for show in range(50, 57) for song in range(5)]
     played += [(show, song, song) for show in range(60, 64) for song in range(70, 88)]
