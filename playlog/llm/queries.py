@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import decontamination, host_rules, near_duplicates, packing, secret_scan
-from playlog.llm.corpus import read_corpus_table
+from playlog.llm import (
+    decontamination,
+    host_rules,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    resampling,
+    secret_scan,
+    sharding,
+    toxicity,
+)
+from playlog.llm.corpus import counted, in_fold, read_corpus_table, whole_text
 from playlog.llm.spans import digest
 from playlog.llm.tokenizing import tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +64,44 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A third of the documents is held out of training, to measure accuracy on."""
+    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
     return digest(secret_scan.find_secrets(_documents(spark, data_dir)), list(secret_scan.BASE_KINDS))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, with equal texts together where they fit."""
+    return sharding.shard_documents(_documents(spark, data_dir), content=F.crc32(whole_text())).selectExpr(
+        "doc_id", "size", "content AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return digest(personal_data.find_personal_data(_documents(spark, data_dir)), list(personal_data.BASE_KINDS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A quarter of the labels is held out of training, to measure accuracy on."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    model = toxicity.fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether it is drawn.
+
+    The sample is as large a share of the corpus as good documents are of the labelled ones; all, if there are none.
+    """
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    good = counted(labels.where("quality = 1").select("doc_id").distinct())
+    log_ratios = resampling.fit_log_ratios(docs.join(good.join_side, "doc_id", "left_semi"), docs)
+    return resampling.resample(docs, log_ratios, labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()[0])
