@@ -6,10 +6,13 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playlog import settings
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,20 +34,32 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def derived_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for some settings, which leaves the caller's own untouched."""
+    """A session like ``spark`` but for some settings, which leaves the caller's own untouched.
+
+    Spark lets a builder, but no running session, change an application's settings, so those stay behind. The
+    scratch folder is one of them, and is handed on under a name of its own.
+    """
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **conf}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+    scratch = {settings.SCRATCH_KEY: folder} if (folder := settings.scratch_folder(spark)) else {}
+    for key, value in {**spark.conf.getAll, **scratch, **conf}.items():
+        try:
+            if inherited.get(key) != value:
+                session.conf.set(key, value)
+        except AnalysisException as refusal:
+            if key in conf or not refusal.getCondition().startswith("CANNOT_MODIFY"):
+                raise
     return session
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few literal rows as a DataFrame whose size Spark knows, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def arrow_table(rows: Sequence[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
 def concurrently(spark: SparkSession, work: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 HEADLINER_KEY = "spark.playlog.headliner"
 ROWS_PER_TASK_KEY = "spark.playlog.rowsPerTask"
+SCRATCH_KEY = "spark.playlog.scratchDir"
+YEARS_BETWEEN_FETCHES_KEY = "spark.playlog.yearsBetweenFetches"
 
 DEFAULT_HEADLINER = "Tarnwhistle"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -19,6 +21,17 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_KEY, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def scratch_folder(spark: SparkSession) -> str | None:
+    """The shared folder for intermediate results, if the session names one."""
+    named = spark.conf.get(SCRATCH_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return named or spark.sparkContext.getCheckpointDir()
+
+
+def years_between_fetches(spark: SparkSession) -> float:
+    """How much older the stored attendance is than the landed responses, which the tables cannot tell."""
+    return float(spark.conf.get(YEARS_BETWEEN_FETCHES_KEY, "1"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a stage that multiplies its rows.
 

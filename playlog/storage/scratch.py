@@ -12,14 +12,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlog import settings
 from playlog.storage.files import Folder
 
 _block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    if configured := settings.scratch_folder(spark):
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")

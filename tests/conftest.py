@@ -1,14 +1,13 @@
 """The Spark session and the folders of tables that tests share."""
 
 import itertools
-import os
 
 import pytest
 
 from playlog.session import build_session
 from playlog.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import SPLIT_EVERYTHING, session_settings, write_archive
+from tests.support import SPLIT_EVERYTHING, session_settings, shared_tables, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +32,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables_dir():
     """Gives the folder of the shared test tables at a scale factor."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
+    return lambda scale: str(shared_tables() / f"sf{scale}")
 
 
 @pytest.fixture(scope="session")

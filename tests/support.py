@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with plain SQL."""
 
 import json
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -24,6 +25,12 @@ ARROW_TYPES = {
 }
 
 
+def shared_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def at(minutes=0.0):
     return datetime(2025, 12, 1, tzinfo=timezone.utc) + timedelta(minutes=minutes)
 
@@ -73,8 +80,8 @@ def write_archive(folder, **tables):
 
 def _connect(data_dir):
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
