@@ -11,19 +11,33 @@ _STRICT_JSON = (
     "'columnNameOfCorruptRecord', 'damaged')"
 )
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
+_UP_TO_A_FRACTION = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|{_INTEGER})*+)({_NUMBER})'
+_MAY_HOLD_A_FRACTION = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
+
+
+def _numbers_as_written(body: str) -> str:
+    """The body with quotes around each number that Spark would respell, as it does 1.50 and 1e3."""
+    quoted = f"""regexp_replace({body}, r'{_UP_TO_A_FRACTION}', '$1"$2"')"""
+    return f"if({body} RLIKE r'{_MAY_HOLD_A_FRACTION}', {quoted}, {body})"
 
 
 def _data(body: str, element_type: str, key: str = "data") -> str:
     """The envelope's array, or null if the body is no envelope or an element has another type.
 
-    Spark's reader stops after the first JSON value and keeps what it got from a cut-off one. Inside a
-    wrapper that ends with a marker, the marker is only reached cleanly if the whole body is well-formed.
+    Spark's reader stops after the first JSON value and keeps what it got from a cut-off one. So the body is read
+    as the middle of a list, between two seals. It cannot forge them, as they are its own hash, and both come out
+    in their places only if it is exactly one well-formed value.
     """
-    wrapped = f"""concat('{{"values":[', {body}, '],"closed":true}}')"""
-    schema = f"values ARRAY<STRUCT<{key} ARRAY<{element_type}>>>, closed BOOLEAN, damaged STRING"
-    whole = "doc.closed AND doc.damaged IS NULL AND size(doc.values) = 1"
+    seal = """'{"seal":', xxhash64(json), '}'"""
+    wrapped = f"""concat('{{"values":[', {seal}, ',', json, ',', {seal}, ']}}')"""
+    schema = f"values ARRAY<STRUCT<{key} ARRAY<{element_type}>, seal STRING>>, damaged STRING"
+    sealed = "get(doc.values, 0).seal = get(doc.values, 2).seal AND get(doc.values, 0).seal = string(xxhash64(json))"
+    whole = f"doc.damaged IS NULL AND size(doc.values) = 3 AND {sealed}"
     parsed_once = f"array(from_json({wrapped}, '{schema}', {_STRICT_JSON}))"
-    return f"transform({parsed_once}, doc -> CASE WHEN {whole} THEN doc.values[0].{key} END)[0]"
+    opened = f"transform({parsed_once}, doc -> CASE WHEN {whole} THEN doc.values[1].{key} END)[0]"
+    return f"transform(array({body}), json -> {opened})[0]"
 
 
 def _tagged_elements(body: str) -> str:
@@ -38,10 +52,11 @@ def _tagged_elements(body: str) -> str:
 def records(body: str, fields: list[str]) -> str:
     """The records as an array of structs of text ``fields``; null if the body is no envelope.
 
-    A missing field is null, and a JSON number or boolean reads as its text. A body is parsed once, unless
-    it is damaged or its array holds something other than objects.
+    A missing field is null, and a JSON number or boolean reads as it was written. A body is parsed once,
+    unless it is damaged or its array holds something other than objects.
     """
     record = f"STRUCT<{text_schema(fields)}>"
+    body = _numbers_as_written(body) if fields else body
     one_by_one = (
         f"zip_with({_data(body, 'STRING')}, {_tagged_elements(body)}, "
         f"(element, tagged) -> CASE WHEN startswith(tagged, '{{') THEN from_json(element, '{record}') END)"
@@ -49,19 +64,34 @@ def records(body: str, fields: list[str]) -> str:
     return f"array_compact(coalesce({_data(body, record)}, {one_by_one}))"
 
 
-def field_types(body: str) -> str:
-    """An array of (field_name, json_type), one for each top-level field of each record.
+def tagged_records(body: str) -> str:
+    """The records as tagged JSON text, for ``members`` to open when their fields are not known beforehand."""
+    return f"filter({_tagged_elements(_numbers_as_written(body))}, element -> startswith(element, '{{'))"
 
-    A name that is repeated within a record counts once, with its last value.
-    """
+
+def members(tagged_object: str) -> str:
+    """An object's (name, value) pairs, the values still tagged. Of a repeated name the last counts."""
+    entries = f"map_entries(from_json({tagged_object}, 'MAP<STRING, STRING>'))"
+    return last_of_each_name(f"transform({entries}, e -> struct(substr(e.key, 2) AS name, e.value AS value))")
+
+
+def last_of_each_name(pairs: str) -> str:
+    is_last = "NOT array_contains(slice(pairs.name, i + 2, size(pairs)), one.name)"
+    kept = f"if(size(array_distinct(pairs.name)) = size(pairs), pairs, filter(pairs, (one, i) -> {is_last}))"
+    return f"transform(array({pairs}), pairs -> {kept})[0]"
+
+
+def plain_text(tagged: str) -> str:
+    """The text of a tagged string, number or boolean; null for an array."""
+    return f"CASE left({tagged}, 1) WHEN 's' THEN substr({tagged}, 2) WHEN '[' THEN NULL ELSE {tagged} END"
+
+
+def field_types(body: str) -> str:
+    """An array of (field_name, json_type), one for each of the ``members`` of each record."""
     objects = f"filter({_tagged_elements(body)}, element -> startswith(element, '{{'))"
-    last_first = f"transform({objects}, o -> reverse(map_entries(from_json(o, 'MAP<STRING, STRING>'))))"
-    without_repeats = """
-        CASE WHEN size(array_distinct(entries.key)) = size(entries) THEN entries
-             ELSE filter(entries, (entry, i) -> array_position(entries.key, entry.key) = i + 1) END"""
     json_type = """
         CASE coalesce(left(entry.value, 1), 'n')
             WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    described = f"struct(substr(entry.key, 2) AS field_name, {json_type} AS json_type)"
-    return f"flatten(transform({last_first}, entries -> transform({without_repeats}, entry -> {described})))"
+    described = f"struct(entry.name AS field_name, {json_type} AS json_type)"
+    return f"flatten(transform({objects}, object -> transform({members('object')}, entry -> {described})))"

@@ -79,11 +79,21 @@ def test_records_are_the_objects_of_a_well_formed_envelope(spark):
     assert read_all(spark, lambda body: records(body, ["a"]) + ".a", expected) == expected
 
 
+def test_numbers_read_as_they_were_written(spark):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "-0.0E+2", "7", "9" * 30]
+    expected = {f'{{"v":2.0,"data":[{{"b":[1.0,"\\""],"a": {number}}}]}}': [number] for number in numbers}
+    expected |= {'{"data":[1.5,{"a":"x: 1.50, \\"2.50\\""},{"a":2.50}]}': ['x: 1.50, "2.50"', "2.50"]}
+    expected |= {'{"data":[' + '{"a":1},' * 20_000 + '{"a":0.10}]}': ["1"] * 20_000 + ["0.10"]}
+    assert read_all(spark, lambda body: records(body, ["a"]) + ".a", expected) == expected
+
+
 def test_anything_else_is_no_envelope(spark):
     whole = json.dumps({"data": [{"a": "x]}"}], "error": False})
     bodies = [whole[:end] for end in range(len(whole))] + [whole + extra for extra in ("}", "]", " x", "," + whole)]
     bodies += [None, "<html>", f"[{whole}]", "{'data':[]}", '{"data":[{"a":NaN}]}', '{"data":[{},]}']
     bodies += ['{"data":null}', '{"data":{}}', '{"data":"[]"}', '{"DATA":[]}', '{"data":[{"b":"\t"}]}']
+    bodies += [whole + tail for tail in ('],"x":[1', f'],"values":[{{}},{whole}', ',{"seal":1}]}')]
+    bodies += ['{"data":[{"a":1.5,2.5:1}]}', '{"data":[{"a":01.5}]}', '{"data":[{"a":1.}]}', '{"data":[{"a":1.5.2}]}']
     assert read_all(spark, lambda body: records(body, ["a"]), bodies) == dict.fromkeys(bodies)
 
 
