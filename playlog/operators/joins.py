@@ -1,14 +1,19 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 import math
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog import settings
 from playlog.operators.grouping import aggregate
+from playlog.storage.scratch import materialize_measured
 
-MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
+SCANNED_RANGES = 24
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -26,12 +31,25 @@ def lookup(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner
 def with_keys_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose numeric ``key``, null included, occurs in a small written one.
 
-    The range of the wanted keys reaches the scan as a filter, so files that lie outside it are skipped.
+    The wanted keys reach the scan as a few ranges, parted at their widest gaps, so that one stray key does not
+    make it read everything in between.
     """
-    lowest, highest, nulls = wanted.selectExpr(f"min({key})", f"max({key})", f"count_if({key} IS NULL)").first()
-    in_range = F.col(key).between(lowest, highest)
-    nearby = rows.where(in_range | F.col(key).isNull() if nulls else in_range)
-    return lookup(nearby, wanted.select(key), [key], "left_semi")
+    # There are 200 cells to each doubling of a key, and so a bounded number in all.
+    cells = wanted.groupBy(F.expr(f"floor(asinh({key}) * 200 / ln(2))")).agg(F.min(key), F.max(key)).collect()
+    spans = sorted((lowest, highest) for _, lowest, highest in cells if lowest is not None)
+    widest = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[: SCANNED_RANGES - 1]
+    edges = sorted({0, *widest, len(spans)})
+    tests = [F.col(key).between(spans[first][0], spans[end - 1][1]) for first, end in pairwise(edges)]
+    is_nearby = reduce(or_, tests, F.col(key).isNull() if len(spans) < len(cells) else F.lit(False))
+    return lookup(rows.where(is_nearby), wanted.select(key), [key], "left_semi")
+
+
+def written_keys(keys: DataFrame) -> DataFrame | None:
+    """Write a table of one narrow row per key, and broadcast it if the count allows; None if it has no rows."""
+    written, found = materialize_measured(keys, keys="count(*)")
+    if not found["keys"]:
+        return None
+    return F.broadcast(written) if found["keys"] <= MAX_BROADCAST_KEYS else written
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -45,9 +63,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type {how!r}")
     right = right.dropna(subset=keys)
-    grid = F.broadcast(_hot_key_grid(left, right, keys))
-    cell = [*keys, "_left_slice", "_right_slice"]
     width = settings.shuffle_width(left.sparkSession)
+    grid = written_keys(_hot_key_grid(left, right, keys))
+    if grid is None:
+        return left.repartition(width, *keys).join(right, keys, how)
+    cell = [*keys, "_left_slice", "_right_slice"]
 
     def spread(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         columns = [f"`{column}`" for column in rows.columns]
@@ -67,11 +87,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str =
 
 
 def _hot_key_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The slices per side for the keys that hold or produce more than a task's worth of rows.
-
-    At most ``MAX_SALTED_KEYS`` rows, so it can be broadcast. Any further key is joined whole, and makes up
-    less than that fraction of the work.
-    """
+    """The slices per side for the keys that hold or produce more than a task's worth of rows."""
     limit = settings.rows_per_task(left.sparkSession)
     most = 4 * settings.shuffle_width(left.sparkSession)
 
@@ -83,13 +99,8 @@ def _hot_key_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     sizes = aggregate(
         sides, keys, _left_rows="greatest(1, count_if(_is_left))", _right_rows="greatest(1, count_if(NOT _is_left))"
     )
-    return (
-        sizes.selectExpr("*", "double(_left_rows) * _right_rows AS _work")
-        .where(f"_work > {limit}")
-        .orderBy(F.desc("_work"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr(*keys, slices("left", "right"), slices("right", "left"))
-    )
+    hot = sizes.where(f"double(_left_rows) * _right_rows > {limit}")
+    return hot.selectExpr(*keys, slices("left", "right"), slices("right", "left"))
 
 
 def range_join(points: DataFrame, point: str, ranges: DataFrame, start: str, end: str) -> DataFrame:

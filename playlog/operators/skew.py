@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 
 from playlog import settings
 from playlog.operators.grouping import aggregate
-from playlog.operators.joins import lookup
-from playlog.storage.scratch import materialize_measured
-
-MAX_BROADCAST_KEYS = 1_000_000
+from playlog.operators.joins import lookup, written_keys
 
 Work = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame | None:
-    """The keys with more than ``limit`` rows, a task's worth by default, and their ``size``; None if none."""
+def hot_keys(rows: DataFrame, key: str, limit: int | None = None, size: str = "count(*)") -> DataFrame | None:
+    """The keys whose ``size``, a SQL aggregate, is over ``limit``, a task's worth of rows by default; None if none."""
     limit = limit or settings.rows_per_task(rows.sparkSession)
-    sizes = aggregate(rows, [key], size="count(*)")
-    hot, found = materialize_measured(sizes.where(f"size > {limit}"), keys="count(*)")
-    if not found["keys"]:
-        return None
-    return F.broadcast(hot) if found["keys"] <= MAX_BROADCAST_KEYS else hot
+    return written_keys(aggregate(rows, [key], size=size).where(f"size > {limit}"))
 
 
 def without_keys(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
