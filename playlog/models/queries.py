@@ -10,6 +10,8 @@ from playlog.models.facts import read_staged
 from playlog.quality.key_tests import warn_if_failing
 from playlog.sources.tables import read_tables
 from playlog.storage.export import export_json
+from playlog.storage.publication import Publication
+from playlog.storage.scratch import scratch_path
 from playlog.storage.warehouse import Warehouse
 
 
@@ -89,4 +91,4 @@ def attendee_setlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendee_setlists_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ``attendee_setlists`` as JSON documents in Parquet files of about 100 MB, and read them back."""
     paired = facts.attendee_setlists(*read_tables(spark, data_dir, "raw_setlists", "user_attendance"))
-    return export_json(paired, Warehouse.scratch(spark), "attendee_setlists")
+    return export_json(paired, Publication(spark, scratch_path(spark, "export")), "attendee_setlists")

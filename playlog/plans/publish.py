@@ -1,54 +1,25 @@
-"""Publishing the loaded dataset to a shared warehouse."""
+"""Publishing the loaded dataset to a shared folder."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import TimestampType
 
-from playlog.operators.grouping import aggregate
-from playlog.operators.merge import union_all
+from playlog.quality.profile import profile_columns
 from playlog.schemas import RAW_TABLES
-from playlog.session import concurrently, small_table
-from playlog.storage.warehouse import Warehouse
+from playlog.session import concurrently
+from playlog.storage.publication import Publication
 
 LOADED_TABLES = [*RAW_TABLES.values(), "raw_users", "user_attendance", "sweep_log"]
 
 
-def publish(tables: Mapping[str, DataFrame], target: Warehouse) -> DataFrame:
-    """Make copies of ``tables`` all that ``target`` holds, in one step, and return its ``manifest``."""
-    with target.transaction() as transaction:
-        for table in set(target.tables()) - set(tables):
-            transaction.drop(table)
-        concurrently(target.spark, lambda table: transaction.replace(table, tables[table]), tables)
+def publish(tables: Mapping[str, DataFrame], target: Publication) -> DataFrame:
+    """Make copies of ``tables`` all that ``target`` holds, and return its ``manifest``."""
+    target.replace(tables)
+    for table in set(target.tables()) - set(tables):
+        target.withdraw(table)
     return manifest(target)
 
 
-def manifest(warehouse: Warehouse) -> DataFrame:
-    """The exact numbers of rows, nulls and distinct values in every column of every table."""
-    tables = {table: warehouse.read(table) for table in warehouse.tables()}
-    columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
-
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        # One narrow row per cell is far cheaper than a count(DISTINCT) for each of many columns.
-        values = (
-            f"string(unix_micros(`{f.name}`))" if f.dataType == TimestampType() else f"string(`{f.name}`)"
-            for f in rows.schema
-        )
-        first = columns.index((table, rows.columns[0]))
-        exploded = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)")
-        return exploded.selectExpr(f"{first} + place AS column_no", "value")
-
-    values = aggregate(union_all(map(cells, tables, tables.values())), ["column_no", "value"], cells="count(*)")
-    counts = aggregate(
-        values,
-        ["column_no"],
-        row_count="sum(cells)",
-        null_count="sum(cells) FILTER (WHERE value IS NULL)",
-        distinct_count="count(value)",
-    )
-    names = small_table(
-        warehouse.spark,
-        [(number, *column) for number, column in enumerate(columns)],
-        "column_no INT, table_name STRING, column_name STRING",
-    )
-    return names.join(counts, "column_no", "left").drop("column_no").fillna(0)
+def manifest(target: Publication) -> DataFrame:
+    """The exact numbers of rows, nulls and distinct values in every column of every published table."""
+    return profile_columns(concurrently(target.spark, target.read, target.tables())).drop("text_chars")

@@ -1,9 +1,11 @@
 """Export of a table as JSON documents, in Parquet files of a bounded size."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.storage.warehouse import Batch, Warehouse
+from playlog.storage.publication import Publication
 
 FILE_BYTES = 100_000_000
 SIZE_TOLERANCE = 1.1
@@ -15,25 +17,25 @@ def json_documents(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json_data"))
 
 
-def export_json(rows: DataFrame, target: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def export_json(rows: DataFrame, target: Publication, name: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Replace the export ``name`` with ``rows`` as JSON documents, and return it as read back.
 
     Spark limits files by rows, and how well rows compress is only known afterwards. So the files are
     measured, and the row size is kept for the next export. If a file comes out too large, the written
-    documents are split again at once. ``target.folders(name)`` tells where the files are.
+    documents are split again at once. The files end up in ``target.path(name)``, and nothing else does.
     """
-    row_bytes_state = f"export_row_bytes:{name}"
-    with target.transaction() as transaction:
-        row_bytes = target.state(row_bytes_state, FIRST_GUESS_ROW_BYTES)
-        documents, is_oversized = json_documents(rows), True
-        while is_oversized:
-            batch = Batch(target.new_path(name), documents.schema)
-            documents.write.option("maxRecordsPerFile", max(1, int(file_bytes / row_bytes))).parquet(batch.path)
-            documents = target.scan(batch)
+    row_bytes = target.notes(name).get("row_bytes", FIRST_GUESS_ROW_BYTES)
+    documents = json_documents(rows)
+    with target.drafts() as folder:
+        for attempt in count():
+            draft = f"{folder}/{attempt}"
+            documents.write.option("maxRecordsPerFile", max(1, int(file_bytes / row_bytes))).parquet(draft)
+            documents = target.spark.read.schema(documents.schema).parquet(draft)
             measured, is_oversized = _measure_files(documents, file_bytes)
             row_bytes = measured or row_bytes
-        transaction.replace(name, batch)
-        transaction.set_state(row_bytes_state, row_bytes)
+            if not is_oversized:
+                break
+        target.promote(draft, name, row_bytes=row_bytes)
     return target.read(name)
 
 

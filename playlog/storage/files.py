@@ -14,6 +14,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -40,13 +41,35 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole or not at all. Returns False if the name is taken."""
-        draft = self._child(f"_{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_{name}.{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
+        return not self.has(name) and self._fs.rename(self._child(draft), self._child(name))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file; never over an existing one."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return not self.has(name) and self._fs.rename(draft, self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nobody else uses, and that this object may later ``discard``."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove a subfolder if it has one of this object's own new names. Anything else stays."""
+        if name not in self._own_names:
+            return False
+        self._own_names.remove(name)
+        return self._fs.delete(self._child(name), True)
 
     def subfolder_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that goes away when the Spark application ends."""
@@ -61,9 +84,9 @@ class Folder:
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._fs.delete(self._child(name), True)
+            self.discard(name)
 
     def _make_subfolder(self, prefix: str) -> str:
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = self.new_name(prefix)
         self._fs.mkdirs(self._child(name))
         return name

@@ -11,8 +11,9 @@ import pytest
 from playlog.plans.publish import publish
 from playlog.session import small_table
 from playlog.storage.export import export_json
+from playlog.storage.publication import Publication
 from playlog.storage.scratch import materialize, scratch_path, short_lived_scratch
-from playlog.storage.warehouse import MAX_BATCHES, ConflictError, Warehouse
+from playlog.storage.warehouse import BATCHES_PER_FOLD, Batch, ConflictError, Warehouse
 from tests.support import at, rows_of
 
 
@@ -21,6 +22,11 @@ def pairs(spark):
     return lambda *rows: small_table(spark, rows, "key INT, value STRING")
 
 
+@pytest.fixture
+def target(spark, tmp_path):
+    return Publication(spark, str(tmp_path / "published"))
+
+
 def test_replace_append_and_merge(warehouse, pairs):
     warehouse.replace("t", pairs((9, "replaced")))
     warehouse.replace("t", pairs((1, "a"), (1, "b"), (2, "c")))
@@ -57,12 +63,35 @@ def test_jobs_conflict_only_over_what_both_change(spark, warehouse, pairs):
     assert rows_of(warehouse.read("mine")) == [(1, "won")]
 
 
-def test_many_merges_are_compacted(warehouse, pairs):
-    for number in range(MAX_BATCHES + 2):
+def test_small_merges_never_rewrite_the_base_and_can_be_reclaimed(spark, warehouse, pairs):
+    warehouse.replace("t", spark.range(1_000).selectExpr("int(id) AS key", "'base' AS value"))
+    (base,) = warehouse.folders("t")
+    for number in range(40):
         with warehouse.transaction() as transaction:
             transaction.merge("t", pairs((number % 3, str(number))), ["key"])
-    assert len(warehouse.folders("t")) == 3
-    assert rows_of(warehouse.read("t")) == sorted((n % 3, str(n)) for n in range(MAX_BATCHES - 1, MAX_BATCHES + 2))
+    assert warehouse.folders("t")[0] == base and len(warehouse.folders("t")) <= 2 * BATCHES_PER_FOLD
+    assert spark.read.parquet(f"{warehouse.root}/t/*").count() == 1_000 + 40 + 4 * 3
+
+    assert Warehouse(spark, warehouse.root).reclaim() == warehouse.reclaim(grace_seconds=3_600) == 0
+    assert (warehouse.reclaim(), warehouse.unused_folders()) == (32, [])
+    assert rows_of(warehouse.read("t")) == [(0, "39"), (1, "37"), (2, "38"), *((n, "base") for n in range(3, 1_000))]
+
+
+def test_adopted_inputs_and_other_runs_folders_are_never_reclaimed(spark, warehouse, pairs, tmp_path):
+    pairs((1, "a")).write.parquet(adopted := str(tmp_path / "input"))
+    warehouse.replace("adopted", Batch(adopted, pairs().schema))
+    Warehouse(spark, warehouse.root).replace("theirs", pairs((2, "b")))
+    for table in warehouse.tables():
+        warehouse.replace(table, pairs())
+    assert (warehouse.reclaim(), len(warehouse.unused_folders()), spark.read.parquet(adopted).count()) == (0, 1, 1)
+
+
+def test_a_narrower_batch_drops_no_column(warehouse, pairs):
+    warehouse.replace("t", pairs((1, "a"), (2, "b")))
+    with warehouse.transaction() as transaction:
+        transaction.merge("t", pairs((2, "c")).withColumnRenamed("value", "note"), ["key"])
+    warehouse.compact("t")
+    assert rows_of(warehouse.read("t"), "key", "value", "note") == [(1, "a", None), (2, None, "c")]
 
 
 def test_a_copied_warehouse_stands_on_its_own(spark, warehouse, pairs, tmp_path):
@@ -96,23 +125,24 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
 
-def test_export_gives_the_rows_back_and_replaces_the_last_one(warehouse, pairs):
+def test_export_gives_the_rows_back_and_replaces_the_last_one(spark, target, pairs):
     rows = [(1, None), (2, 'é😀 "quoted" \\ /\n\x01'), (3, "twice"), (3, "twice")]
-    export_json(pairs((0, "earlier export")), warehouse, "out")
-    documents = [row[0] for row in rows_of(export_json(pairs(*rows), warehouse, "out"))]
+    export_json(pairs((0, "earlier export")), target, "out")
+    export_json(pairs(*rows), target, "out")
+    documents = [row[0] for row in rows_of(spark.read.parquet(target.path("out")))]
     assert [tuple(json.loads(document).values()) for document in documents] == rows
     assert documents[:2] == ['{"key":1,"value":null}', r'{"key":2,"value":"é😀 \"quoted\" \\ /\n\u0001"}']
 
 
-def test_export_files_stay_near_the_size_limit_when_rows_are_wide(warehouse, pairs):
+def test_export_files_stay_near_the_size_limit_when_rows_are_wide(target, pairs, tmp_path):
     rows = [(n, hashlib.shake_128(str(n).encode()).hexdigest(20 if n < 1_000 else 300)) for n in range(2_000)]
-    assert export_json(pairs(*rows).coalesce(1), warehouse, "out", file_bytes=100_000).count() == 2_000
-    sizes = [file.stat().st_size for file in Path(warehouse.folders("out")[0]).glob("*.parquet")]
+    assert export_json(pairs(*rows).coalesce(1), target, "out", file_bytes=100_000).count() == 2_000
+    sizes = [file.stat().st_size for file in tmp_path.rglob("part-*.parquet")]
     assert 70_000 < max(sizes) <= 110_000
 
 
-def test_publishing_replaces_everything_and_can_be_repeated(spark, warehouse, pairs):
-    warehouse.replace("obsolete", pairs((1, "a")))
+def test_publishing_replaces_everything_and_can_be_repeated(spark, target, pairs, tmp_path):
+    target.replace({"obsolete": pairs((1, "a"))})
     tables = {
         "full": pairs((1, ""), (1, ""), (1, None), (None, " ")),
         "empty": small_table(spark, [], "flag BOOLEAN"),
@@ -120,5 +150,14 @@ def test_publishing_replaces_everything_and_can_be_repeated(spark, warehouse, pa
     }
     expected = [("empty", "flag", 0, 0, 0), ("full", "key", 4, 1, 1), ("full", "value", 4, 1, 2)]
     expected += [("times", "time", 2, 0, 2)]
-    assert rows_of(publish(tables, warehouse)) == rows_of(publish(tables, warehouse)) == expected
-    assert warehouse.tables() == ["empty", "full", "times"]
+    assert rows_of(publish(tables, target)) == rows_of(publish(tables, target)) == expected
+    assert sorted(path.stem for path in tmp_path.glob("published/[a-z]*")) == ["empty", "full", "times"]
+    assert spark.read.parquet(f"{tmp_path}/published/full.parquet").count() == 4
+
+
+def test_a_publication_leaves_alone_what_it_did_not_publish(target, pairs):
+    pairs((1, "theirs")).write.parquet(target.path("other"))
+    publish({"mine": pairs((2, "b"))}, target)
+    with pytest.raises(FileExistsError):
+        target.replace({"other": pairs()})
+    assert rows_of(target.read("other")) == [(1, "theirs")]
