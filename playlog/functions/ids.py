@@ -1,6 +1,7 @@
 """Ids are stored as text, but must match and sort as numbers: as text, user 9 would come after user 10."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlog.functions.text import as_id
 
@@ -10,6 +11,18 @@ def with_numeric_ids(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.selectExpr(*[f"{as_id(c)} AS {c}" if c in ids else f"`{c}`" for c in rows.columns])
 
 
+def id_between(column: str, lowest: int | None, highest: int | None) -> Column:
+    """Whether a text id reads as a number in a range; with a looser test on the text that Parquet can skip by."""
+    exact, text = F.expr(as_id(column)).between(lowest, highest), F.col(column)
+    if lowest is None or lowest < 1 or len(str(highest)) > len(str(lowest)) + 1:
+        return exact
+    # Signs, spaces and leading zeros sort before '1', and spaces after the digits before '!'.
+    not_below, not_above = text >= str(lowest), text < f"{highest}!"
+    if len(str(lowest)) == len(str(highest)):
+        return ((not_below & not_above) | (text < "1")) & exact
+    return (not_below | not_above) & exact
+
+
 def with_text_ids(rows: DataFrame, *ids: str) -> DataFrame:
     """Write the named numeric columns as plain digits, the way the stored tables hold them."""
     return rows.selectExpr(*[f"string({c}) AS {c}" if c in ids else f"`{c}`" for c in rows.columns])

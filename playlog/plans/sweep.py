@@ -5,10 +5,11 @@ It is far too small to be the unit of work on a cluster, so Spark fetches and wr
 once, and each commit then uncovers one more uid range of those files. Whatever was written but not
 committed is invisible, and the next invocation simply starts again from the watermark.
 
-With more users, waves get longer and neighbouring chunks share a commit, so that neither the number of
-passes over the responses nor the number of commits keeps growing.
+Every chunk has its own commit, its own time in the log and its own look at the clock, and a wave has the same
+length however many users there are.
 """
 
+import io
 import logging
 import math
 import time
@@ -17,7 +18,9 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from playlog.functions.ids import with_numeric_ids
 from playlog.operators.grouping import aggregate
@@ -26,7 +29,9 @@ from playlog.operators.running import over_earlier_rows, total
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_tables import ATTENDANCE, FetchedUsers, stored_table
 from playlog.schemas import TABLE_SCHEMAS
-from playlog.sources.users import Fetch
+from playlog.session import arrow_table
+from playlog.sources.users import Fetch, for_many_ranges
+from playlog.storage.files import Folder
 from playlog.storage.scratch import materialize_measured
 from playlog.storage.warehouse import Batch, ConflictError, Warehouse
 
@@ -35,9 +40,8 @@ logger = logging.getLogger(__name__)
 LOG = "sweep_log"
 LOG_SCHEMA = TABLE_SCHEMAS[LOG] + ", chunk_no BIGINT"
 SAFETY_FACTOR = 1.5
-MIN_WAVE_CHUNKS = 1_000
-WAVES_PER_SWEEP = 12
-MAX_COMMITS_PER_WAVE = 100
+# Under a time budget, no more than this share of it is spent on a wave of several chunks.
+WAVE_SHARE_OF_BUDGET = 0.01
 
 
 class StalledSweepError(RuntimeError):
@@ -54,23 +58,27 @@ class SweepLimits:
     chunk_size: int = 500
     max_chunks: int | None = None
     budget_minutes: float | None = 100
-    wave_chunks: int | None = None
+    wave_chunks: int = 100
 
     def __post_init__(self) -> None:
-        if self.chunk_size < 1 or (self.wave_chunks or 1) < 1:
+        if self.chunk_size < 1 or self.wave_chunks < 1:
             raise ValueError("chunk_size and wave_chunks must be at least 1")
 
-    def chunks_left(self, done: int) -> float:
-        return self.max_chunks - done if self.max_chunks else math.inf
+    def reason_to_stop(self, done: int, elapsed: float, last_chunk: float) -> str | None:
+        """Why no further chunk may be taken, if it could take half as long again as the last (in seconds)."""
+        if self.max_chunks and done >= self.max_chunks:
+            return "chunk_limit"
+        if self.budget_minutes and elapsed + SAFETY_FACTOR * last_chunk > self.budget_minutes * 60:
+            return "time_budget"
+        return None
 
-    def chunks_in_time(self, elapsed: float, last_chunk: float) -> float:
-        """How many more chunks fit the budget, if each takes half as long again as the last (in seconds)."""
-        if not self.budget_minutes:
-            return math.inf
-        spare = self.budget_minutes * 60 - elapsed
-        if last_chunk == 0:
-            return 1 if spare >= 0 else 0
-        return spare // (SAFETY_FACTOR * last_chunk)
+    def next_wave(self, done: int, elapsed: float, last_chunk: float) -> int:
+        """How many chunks to fetch at once. Under a budget that is one, unless chunks are known to be quick."""
+        chunks = min(self.wave_chunks, self.max_chunks - done if self.max_chunks else math.inf)
+        if self.budget_minutes:
+            seconds = min(self.budget_minutes * 60 * WAVE_SHARE_OF_BUDGET, self.budget_minutes * 60 - elapsed)
+            chunks = min(chunks, seconds // (SAFETY_FACTOR * last_chunk) if last_chunk else 1)
+        return max(1, int(chunks))
 
 
 class SweepOutcome(NamedTuple):
@@ -82,17 +90,17 @@ class SweepOutcome(NamedTuple):
 
 class _Chunk(NamedTuple):
     number: int
-    end_uid: int | None
-    is_final: bool
+    start_uid: int | None = None
+    end_uid: int | None = None
+    users: int = 0
 
 
 class _Wave(NamedTuple):
-    """Written chunks, and those of them at which a commit ends."""
+    """Written users and attendance, the folder for their log rows, and the ``chunks`` yet to commit."""
 
     fetched: FetchedUsers
     log: Batch
-    commit_points: list[_Chunk]
-    recorded_at: datetime
+    chunks: list[_Chunk]
 
 
 def run_sweep(
@@ -105,7 +113,7 @@ def run_sweep(
 ) -> SweepOutcome:
     """Resume the open sweep over the listed ``users``, or start a new one.
 
-    ``before_commit`` is told up to which chunk the next commit reaches, and may raise to stop the sweep.
+    ``before_commit`` is told which chunk is about to commit, and may raise to stop the sweep.
     """
     started = clock()
     stored = SweepState.stored(warehouse)
@@ -114,27 +122,28 @@ def run_sweep(
     if final_chunk is None and users.isEmpty():
         return SweepOutcome(0, "no_users")
 
-    done_before, done, last_chunk_seconds = state.chunks_completed, 0, 0.0
-    wave_chunks = limits.wave_chunks or max(MIN_WAVE_CHUNKS, math.ceil((final_chunk or 0) / WAVES_PER_SWEEP))
+    final_chunk = final_chunk or state.chunks_completed + 1
+    if limits.next_wave(0, 0, 0) < min(final_chunk - state.chunks_completed, limits.max_chunks or math.inf):
+        fetch = for_many_ranges(fetch, pending)
+
+    done, last_chunk_seconds, wave = 0, 0.0, None
     while state.is_open:
-        wave_started = clock()
-        left = limits.chunks_left(done)
-        in_time = limits.chunks_in_time(wave_started - started, last_chunk_seconds)
-        if left < 1 or in_time < 1:
-            return SweepOutcome(done, "chunk_limit" if left < 1 else "time_budget")
-
-        first = state.chunks_completed + 1
-        last = min(first + int(min(left, in_time, wave_chunks)) - 1, final_chunk or first)
-        wave = _stage_wave(warehouse, pending, fetch, state, range(first, last + 1), final_chunk)
-        for chunk in wave.commit_points:
-            if before_commit:
-                before_commit(chunk.number)
-            state = state.after_chunk(*chunk, now=wave.recorded_at)
-            _commit_through(warehouse, wave, chunk, before=stored, after=state)
-            stored = state
-        done = last - done_before
-        last_chunk_seconds = (clock() - wave_started) / (last - first + 1)
-        logger.info("Swept chunks %d to %d of %d", first, last, final_chunk or last)
+        chunk_started = clock()
+        progress = done, chunk_started - started, last_chunk_seconds
+        if reason := limits.reason_to_stop(*progress):
+            return SweepOutcome(done, reason)
+        if not (wave and wave.chunks):
+            wave = _stage_wave(warehouse, pending, fetch, state.chunks_completed + 1, limits.next_wave(*progress))
+            fetch_seconds_per_chunk, chunk_started = (clock() - chunk_started) / len(wave.chunks), clock()
+
+        chunk, now = wave.chunks.pop(0), datetime.now(timezone.utc)
+        if before_commit:
+            before_commit(chunk.number)
+        state = state.after_chunk(chunk.number, chunk.end_uid, chunk.number == final_chunk, now)
+        _write_log_row(warehouse, wave.log, chunk, state, now)
+        _commit(warehouse, wave, chunk, before=stored, after=state)
+        stored, done, last_chunk_seconds = state, done + 1, fetch_seconds_per_chunk + clock() - chunk_started
+        logger.info("Swept chunk %d of %d", chunk.number, final_chunk)
     return SweepOutcome(done, "completed")
 
 
@@ -146,43 +155,26 @@ def _number_chunks(users: DataFrame, state: SweepState, chunk_size: int) -> tupl
     return pending, measured["final_chunk"]
 
 
-def _stage_wave(
-    warehouse: Warehouse,
-    pending: DataFrame,
-    fetch: Fetch,
-    state: SweepState,
-    numbers: range,
-    final_chunk: int | None,
-) -> _Wave:
-    users = pending.where(f"chunk_no BETWEEN {numbers[0]} AND {numbers[-1]}")
-    fetched = FetchedUsers.stage(warehouse, users, fetch)
-    now = datetime.now(timezone.utc)
-
-    bounds = {"chunk_start_uid": "min(uid)", "chunk_end_uid": "max(uid)", "user_count": "count(*)"}
-    if final_chunk is None:
-        # The remaining accounts were closed since the last invocation, so an empty chunk ends the sweep.
-        chunks = aggregate(users, [], chunk_no=f"{numbers[0]}L", **bounds)
-    else:
-        chunks = aggregate(users, ["chunk_no"], **bounds)
-    log_rows = chunks.selectExpr(
-        f"TIMESTAMP '{state.started_at}' AS sweep_started_at",
-        *bounds,
-        f"chunk_no = {final_chunk or numbers[0]} AS sweep_completed",
-        f"TIMESTAMP '{now.isoformat()}' AS recorded_at",
-        "chunk_no",
-    )
-    log = warehouse.stage(LOG, log_rows)
+def _stage_wave(warehouse: Warehouse, pending: DataFrame, fetch: Fetch, first: int, length: int) -> _Wave:
+    users = pending.where(f"chunk_no BETWEEN {first} AND {first + length - 1}")
+    bounds = aggregate(users, ["chunk_no"], start_uid="min(uid)", end_uid="max(uid)", users="count(*)").collect()
+    # If the remaining accounts were closed since the last invocation, an empty chunk ends the sweep.
+    chunks = sorted(_Chunk(*row) for row in bounds) or [_Chunk(first)]
+    log = Batch(warehouse.new_path(LOG), StructType.fromDDL(LOG_SCHEMA))
+    return _Wave(FetchedUsers.stage(warehouse, users, fetch), log, chunks)
+
 
-    chunks_per_commit = math.ceil(len(numbers) / MAX_COMMITS_PER_WAVE)
-    ends = warehouse.scan(log).where(f"({numbers[-1]} - chunk_no) % {chunks_per_commit} = 0")
-    commit_points = ends.select("chunk_no", "chunk_end_uid", "sweep_completed").collect()
-    return _Wave(fetched, log, sorted(_Chunk(*row) for row in commit_points), now)
+def _write_log_row(warehouse: Warehouse, log: Batch, chunk: _Chunk, after: SweepState, now: datetime) -> None:
+    """A single row is not worth a Spark job, so its file is written directly."""
+    started_at = datetime.fromisoformat(after.started_at)
+    row = started_at, chunk.start_uid, chunk.end_uid, chunk.users, not after.is_open, now, chunk.number
+    content = io.BytesIO()
+    pq.write_table(arrow_table([row], log.schema), content)
+    Folder(warehouse.spark, log.path).write_bytes(f"chunk-{chunk.number}.parquet", content.getvalue())
 
 
-def _commit_through(
-    warehouse: Warehouse, wave: _Wave, chunk: _Chunk, before: SweepState, after: SweepState
-) -> None:
-    whole_wave = chunk == wave.commit_points[-1]
+def _commit(warehouse: Warehouse, wave: _Wave, chunk: _Chunk, before: SweepState, after: SweepState) -> None:
+    whole_wave = not wave.chunks
     with warehouse.transaction() as transaction:
         if SweepState.stored(warehouse) != before:
             raise ConflictError("Another invocation is working on the sweep")

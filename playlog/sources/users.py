@@ -1,17 +1,21 @@
 """The site's user list, and the attendance histories that were fetched for those users."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.ids import with_numeric_ids
+from playlog import settings
+from playlog.functions.ids import id_between, with_numeric_ids
 from playlog.functions.text import as_id
 from playlog.operators.grouping import first_per_key
 from playlog.schemas import ATTENDANCE_DETAILS, USER_DETAILS
 from playlog.sources.responses import latest_good, one_row_per_record
+from playlog.storage.scratch import materialize
 
 HISTORY_FIELDS = ["showid", *ATTENDANCE_DETAILS]
+RANGE_BITS = 12
 
 # Takes users with a numeric ``uid``, and gives rows of ``attendance_responses`` that include theirs.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -34,17 +38,38 @@ def listed_uids(listing: DataFrame) -> DataFrame:
     return with_numeric_ids(listing.select("uid"), "uid").where("uid >= 0").distinct()
 
 
+@dataclass(frozen=True)
+class _Landed:
+    responses: DataFrame
+
+    def __call__(self, users: DataFrame) -> DataFrame:
+        return self.responses.where(id_between("uid", *_uid_range(users)))
+
+
 def from_landed(responses: DataFrame) -> Fetch:
     """Answer fetches from responses that were landed beforehand.
 
-    Loads ask for unbroken ranges of uids, so a range filter spares nearly all other bodies from parsing.
+    Loads ask for unbroken ranges of uids, which reach the scan as a filter.
+    """
+    return _Landed(responses)
+
+
+def for_many_ranges(fetch: Fetch, users: DataFrame) -> Fetch:
+    """Prepare to fetch ``users`` a range at a time.
+
+    Landed responses lie in order of arrival, so each range would read them all. They are read once here, and
+    written down by numeric uid. Any other fetch is returned as it is.
     """
+    if not isinstance(fetch, _Landed):
+        return fetch
+    numbered = fetch(users).selectExpr("*", f"{as_id('uid')} AS uid_no")
+    by_range = numbered.repartition(settings.shuffle_width(users.sparkSession), F.shiftright("uid_no", RANGE_BITS))
+    staged = materialize(by_range.sortWithinPartitions("uid_no"))
+    return lambda some: staged.where(F.col("uid_no").between(*_uid_range(some))).drop("uid_no")
 
-    def fetch(users: DataFrame) -> DataFrame:
-        lowest, highest = users.selectExpr("min(uid)", "max(uid)").first()
-        return responses.where(F.expr(as_id("uid")).between(lowest, highest))
 
-    return fetch
+def _uid_range(users: DataFrame) -> tuple[int | None, int | None]:
+    return users.selectExpr("min(uid)", "max(uid)").first()
 
 
 def latest_answers(responses: DataFrame, fields: list[str] = HISTORY_FIELDS) -> DataFrame:

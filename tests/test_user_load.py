@@ -5,11 +5,10 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame
 
-from playlog.plans import sweep
 from playlog.plans.sweep import StalledSweepError, SweepLimits, run_sweep
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_load import CURSOR, adopt_user_tables, load_users
-from playlog.plans.user_queries import attendance_sweep_time_budget
+from playlog.plans.user_queries import attendance_sweep_crash_replay, attendance_sweep_time_budget
 from playlog.sources.tables import read_tables
 from playlog.sources.users import Fetch, from_landed, listed_users
 from playlog.storage.warehouse import ConflictError, Warehouse
@@ -144,11 +143,34 @@ def test_a_killed_sweep_shows_whole_chunks_only_and_logs_each_once(job):
     assert ([row[0] for row in job.log()], job.attendance()) == ([1, 2, 3], REFRESHED)
 
 
-def test_a_long_wave_shares_commits_but_logs_every_chunk(job, monkeypatch):
-    monkeypatch.setattr(sweep, "MAX_COMMITS_PER_WAVE", 3)
+def test_every_chunk_has_its_own_commit_and_its_own_time(job):
     commits = []
-    job.sweep(chunk_size=1, before_commit=commits.append)
-    assert (commits, [row[1] for row in job.log()]) == ([1, 4, 7], UIDS)
+    job.sweep(chunk_size=1, wave_chunks=4, before_commit=commits.append)
+    assert (commits, [row[1] for row in job.log()], job.attendance()) == ([*range(1, 8)], UIDS, REFRESHED)
+    times = [time for _, time in rows_of(job.warehouse.read("sweep_log"), "chunk_no", "recorded_at")]
+    assert times == sorted(set(times))
+
+
+@pytest.mark.parametrize("chunks", [102, 103])
+def test_the_drill_crashes_at_the_middle_chunk_of_a_long_sweep(spark, archive, chunks):
+    answers = [answer(chunk, 500 * chunk, [1]) for chunk in range(chunks)]
+    data_dir = archive(user_listing=listing(range(500 * chunks)), attendance_responses=answers)
+    phases = attendance_sweep_crash_replay(spark, data_dir).groupBy("phase").count()
+    assert rows_of(phases) == [("crashed", 51), ("recovered", chunks)]
+
+
+def test_a_sweep_of_several_waves_reads_the_landed_responses_once(spark, job, archive):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    (responses,) = read_tables(spark, archive(**TABLES), "attendance_responses")
+    job.fetch = from_landed(responses.mapInArrow(counting, responses.schema))
+    job.sweep(chunk_size=3, wave_chunks=1)
+    assert (reads.value, job.attendance()) == (len(TABLES["attendance_responses"]), REFRESHED)
 
 
 def test_a_watermark_that_does_not_advance_aborts_the_sweep(job, monkeypatch):
@@ -175,15 +197,37 @@ def test_the_budget_stops_before_a_chunk_that_might_not_fit(job):
     assert (outcome, SweepState.stored(job.warehouse).watermark_uid) == ((2, "time_budget"), 2)
 
 
+def test_the_budget_holds_when_chunks_slow_down(spark, job):
+    seconds = [0]
+
+    def slowing_fetch(users):
+        seconds[0] += users.count() * (30 if seconds[0] else 1) * 60
+        return job.fetch(users)
+
+    outcome = run_sweep(job.warehouse, listed_users(job.listing), slowing_fetch, SweepLimits(1), lambda: seconds[0])
+    assert (outcome, seconds[0] / 60) == ((3, "time_budget"), 61)
+
+
+def test_the_clock_is_read_between_the_commits_of_a_wave(job):
+    seconds = [0]
+
+    def slow_from_the_third(chunk_no):
+        seconds[0] += 1 if chunk_no < 3 else 50 * 60
+
+    users = listed_users(job.listing)
+    outcome = run_sweep(job.warehouse, users, job.fetch, SweepLimits(1), lambda: seconds[0], slow_from_the_third)
+    assert (outcome, len(job.log())) == ((3, "time_budget"), 3)
+
+
 @pytest.mark.parametrize(
-    ("elapsed", "last_chunk", "chunks"), [(0, 0, 1), (6_001, 0, 0), (5_700, 200, 1), (5_701, 200, 0)]
+    ("elapsed", "last_chunk", "runs"), [(0, 0, True), (6_001, 0, False), (5_700, 200, True), (5_701, 200, False)]
 )
-def test_a_chunk_that_fits_the_budget_exactly_still_runs(elapsed, last_chunk, chunks):
-    assert SweepLimits().chunks_in_time(elapsed, last_chunk) == chunks
+def test_a_chunk_that_fits_the_budget_exactly_still_runs(elapsed, last_chunk, runs):
+    assert SweepLimits().reason_to_stop(1, elapsed, last_chunk) == (None if runs else "time_budget")
 
 
 def test_invocations_that_run_out_of_time_add_up_to_a_whole_sweep(spark, archive):
-    # Every look at this clock takes 25 minutes, so after one chunk 75 + 1.5 * 25 is more than 100.
+    # Every look at this clock takes 25 minutes, so one chunk uses up the 100.
     clock = iter(range(0, 10**6, 25 * 60)).__next__
     invocations = attendance_sweep_time_budget(spark, archive(**TABLES), SweepLimits(chunk_size=4), clock)
     assert rows_of(invocations) == [(1, 1, "time_budget", 10, 1, 5, 5), (2, 1, "completed", None, 2, 8, 8)]
