@@ -7,7 +7,7 @@ from playlog.functions.text import as_id, as_time
 from playlog.models.facts import visits
 from playlog.models.setlists import IS_ENCORE
 from playlog.operators.grouping import aggregate
-from playlog.operators.joins import lookup
+from playlog.operators.joins import lookup, with_keys_in
 from playlog.plans.stats_refresh import PERFORMANCES, STATS, TALLY, apply_performances, no_stats, store_stats
 from playlog.schemas import RESOURCE_FIELDS
 from playlog.sources.responses import good_responses, one_row_per_record
@@ -60,14 +60,14 @@ def song_listens_job(attendance: DataFrame, plays: DataFrame, warehouse: Warehou
     """Keep in ``song_listens`` how often each song was heard, as attendance arrives for fixed ``plays``.
 
     A batch is counted per show before it meets the songs, so a crowded show costs no more than an empty one.
+    The songs are kept in order of show, and a batch reads only the ranges of its own shows.
     """
-    show_songs = materialize(
-        aggregate(plays, ["show_id", "song_id"], in_encore=f"count_if({IS_ENCORE}) > 0", last_heard="max(show_date)")
-    )
+    heard = aggregate(plays, ["show_id", "song_id"], in_encore=f"count_if({IS_ENCORE}) > 0", last_heard="max(show_date)")
+    show_songs = materialize(heard.orderBy("show_id"))
 
     def add_listens(transaction: Transaction, batch: DataFrame) -> None:
-        crowds = aggregate(visits(batch), ["show_id"], crowd="count(*)")
-        added = lookup(show_songs, crowds, ["show_id"]).selectExpr(
+        crowds = materialize(aggregate(visits(batch), ["show_id"], crowd="count(*)"))
+        added = lookup(with_keys_in(show_songs, crowds, "show_id"), crowds, ["show_id"]).selectExpr(
             "song_id", "crowd AS listens", "if(in_encore, crowd, 0) AS encore_listens", "last_heard"
         )
         totals = aggregate(

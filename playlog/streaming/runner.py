@@ -15,6 +15,7 @@ from playlog.storage.scratch import scratch_path, short_lived_scratch
 from playlog.storage.warehouse import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
+READER_GRACE_SECONDS = 3600
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
     rows = read_table(spark, data_dir, table)
     dealt = rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {batches}) AS delivery")
     dealt.write.partitionBy("delivery").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = spark.read.schema(rows.schema).parquet(folder).select("_metadata.file_path").distinct().count()
     # Every shuffle partition becomes a state store that commits in every batch, and none is ever coalesced.
     stores = min(settings.shuffle_width(spark), max(spark.sparkContext.defaultParallelism, files))
     session = derived_session(spark, {"spark.sql.shuffle.partitions": str(stores)})
@@ -44,7 +45,8 @@ def to_warehouse(
     """A writer that hands each micro-batch to ``apply``; aggregates hand over the groups that changed.
 
     The batch number is committed together with its changes. If the job stops after that commit and before
-    Spark's own, Spark delivers the batch again, and it is recognised and left out.
+    Spark's own, Spark delivers the batch again, and it is recognised and left out. Versions that this run
+    has superseded are removed once their readers have had time to finish.
     """
     progress = f"stream:{job}"
 
@@ -56,6 +58,7 @@ def to_warehouse(
             else:
                 # Spark's state stores only advance when the batch is computed.
                 batch.write.format("noop").mode("append").save()
+        warehouse.reclaim(READER_GRACE_SECONDS)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{job}")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playlog.functions.ids import with_numeric_ids
 from playlog.functions.text import as_id
 from playlog.operators.grouping import aggregate, first_per_key
+from playlog.operators.joins import with_keys_in
 from playlog.plans.user_tables import ATTENDANCE, as_stored_attendance
 from playlog.schemas import TABLE_SCHEMAS
 from playlog.sources.responses import LATEST_FIRST, good_responses, with_records
@@ -29,18 +30,17 @@ def attendance_merge_job(responses: DataFrame, warehouse: Warehouse) -> DataStre
     """Replace a user's stored attendance whenever a newer response with at least one show lands.
 
     ``applied_responses`` remembers which response each user's rows came from, so that an older one which
-    arrives later is ignored.
+    arrives later is ignored. It is stored in order of uid, and a batch reads only the ranges that it touches.
     """
 
     def merge_newer(transaction: Transaction, batch: DataFrame) -> None:
         latest = materialize(first_per_key(batch, ["uid"], LATEST_FIRST))
-        applied = warehouse.read(APPLIED_RESPONSES, APPLIED_SCHEMA).selectExpr(
+        applied = with_keys_in(warehouse.read(APPLIED_RESPONSES, APPLIED_SCHEMA), latest, "uid").selectExpr(
             "uid", "struct(fetched_at, response_id) AS applied"
         )
-        # Joined this way around, a small batch is broadcast and the stored side is not shuffled.
         outdated = applied.join(latest, "uid").where("applied >= struct(fetched_at, response_id)")
         newer = latest.join(outdated.select("uid"), "uid", "left_anti")
-        transaction.merge(APPLIED_RESPONSES, newer.drop("records"), ["uid"])
+        transaction.merge(APPLIED_RESPONSES, newer.drop("records").sortWithinPartitions("uid"), ["uid"])
         transaction.merge(ATTENDANCE, as_stored_attendance(history_rows(newer, "response_id"), "response_id"), ["uid"])
 
     usable = good_responses(with_numeric_ids(responses, "uid"), HISTORY_FIELDS).where(
