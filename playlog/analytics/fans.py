@@ -151,7 +151,7 @@ def show_companions(visits: DataFrame, likeness: Likeness = COMPANIONS) -> DataF
 
 def fan_separation(visits: DataFrame) -> DataFrame:
     """How many shared shows lie between each user and the one with the most visits; null if none link them."""
-    memberships = visits.selectExpr("uid AS member", "show_id AS group_id")
+    memberships = materialize(visits.selectExpr("uid AS member", "show_id AS group_id"))
     users = materialize(aggregate(memberships, ["member"], visits="count(*)"))
     start = users.orderBy(F.desc("visits"), "member").limit(1)
     return users.join(hops_through_groups(memberships, start), "member", "left").selectExpr(

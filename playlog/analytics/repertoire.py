@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 
 from playlog.operators.baskets import frequent_itemsets, shared_baskets
@@ -14,9 +14,10 @@ from playlog.operators.similarity import Likeness, by_minhash, similar_baskets
 from playlog.storage.scratch import materialize, materialize_measured
 
 SIMILAR_SETLISTS = Likeness(jaccard=Fraction(3, 5), min_size=8)
-CLUSTER_DIMENSIONS = 2**14
-CLUSTER_ITERATIONS = 12
+# The search ends when no centre turns by more than this cosine distance in a pass.
+CLUSTER_TOLERANCE = 1e-4
 CLUSTER_SEED = 7
+UNLIMITED = 2**31 - 1
 
 
 def _show_songs(plays: DataFrame) -> DataFrame:
@@ -68,25 +69,25 @@ def similar_setlists(setlists: DataFrame, likeness: Likeness = SIMILAR_SETLISTS)
 def setlist_clusters(plays: DataFrame, clusters: int = 8) -> DataFrame:
     """Group shows by repertoire with k-means, and give each its squared distance from its cluster's mean.
 
-    Songs are hashed into a fixed number of dimensions for the clustering, which bounds the size of the
-    centres and of a show. It goes by angle, because any two setlists are so far apart that a starting centre
-    would otherwise attract no show but its own. The distance is then worked out exactly, in whole numbers.
+    Each song of the catalogue is one dimension. The clustering goes by angle, because any two setlists are so far
+    apart that a starting centre would otherwise attract no show but its own. The distance is then worked out
+    exactly, in whole numbers.
     """
     show_songs = _show_songs(plays)
-    hashed = aggregate(
-        show_songs, ["basket"], songs=f"collect_set(pmod(hash(item), {16 * CLUSTER_DIMENSIONS}))"
-    )
-    hashing = HashingTF(inputCol="songs", outputCol="features", numFeatures=CLUSTER_DIMENSIONS, binary=True)
-    vectors, measured = materialize_measured(
-        hashing.transform(hashed).drop("songs"), differ="min(xxhash64(features)) < max(xxhash64(features))"
+    setlists, measured = materialize_measured(
+        aggregate(show_songs, ["basket"], songs="sort_array(collect_list(string(item)))"),
+        differ="min(xxhash64(songs)) < max(xxhash64(songs))",
     )
     if measured["differ"]:
-        k_means = KMeans(k=clusters, maxIter=CLUSTER_ITERATIONS, seed=CLUSTER_SEED, distanceMeasure="cosine")
-        assigned = k_means.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster_no")
+        indexing = CountVectorizer(inputCol="songs", outputCol="features", vocabSize=UNLIMITED, binary=True)
+        vectors = indexing.fit(setlists).transform(setlists)
+        k_means = KMeans(k=clusters, maxIter=UNLIMITED, tol=CLUSTER_TOLERANCE, seed=CLUSTER_SEED)
+        model = k_means.setDistanceMeasure("cosine").setPredictionCol("cluster_no").fit(vectors)
+        assigned = materialize(model.transform(vectors).select("basket", "cluster_no"))
     else:
-        assigned = vectors.selectExpr("*", "0 AS cluster_no")
+        assigned = setlists.selectExpr("basket", "0 AS cluster_no")
 
-    members = materialize(lookup(show_songs, assigned.select("basket", "cluster_no"), ["basket"]))
+    members = materialize(lookup(show_songs, assigned, ["basket"]))
     song_counts = aggregate(members, ["cluster_no", "item"], holders="cast(count(*) AS DECIMAL(15))")
     norms = aggregate(song_counts, ["cluster_no"], norm="sum(holders * holders)").join(
         aggregate(assigned, ["cluster_no"], n="cast(count(*) AS DECIMAL(15))"), "cluster_no"

@@ -49,18 +49,20 @@ def counted(setlists: DataFrame) -> DataFrame:
     return setlists.where(counts_for_stats(setlists.sparkSession))
 
 
-def with_slots(performances: DataFrame, prefix: str) -> DataFrame:
+def with_slots(performances: DataFrame, prefix: str, is_wide: bool = False) -> DataFrame:
     """Add a flag for each of ``SLOT_RULES``. Tied positions are all flagged; what is unknown gives null.
 
     A set's first position is aggregated and joined back, because a window would put all the rows of a
-    show, or all those without a show id, into one task. Only sets whose flags depend on it take part.
+    show, or all those without a show id, into one task. Only sets whose flags depend on it take part. If the
+    table ``is_wide``, the other sets are read on their own, which costs less than carrying them through the join.
     """
-    first_positions = aggregate(
-        performances.where("_set IN ('2', 'e') OR _set IS NULL"),
-        ["show_id", "_set"],
-        _first_position="min(position)",
-    )
-    return lookup(performances, first_positions, ["show_id", "_set"], "left").selectExpr(
+    has_an_opener = F.expr("_set IN ('2', 'e') OR _set IS NULL")
+    opened, key = performances.where(has_an_opener), ["show_id", "_set"]
+    first_positions = aggregate(opened, key, _first_position="min(position)")
+    every_row = lookup(opened if is_wide else performances, first_positions, key, "left")
+    if is_wide:
+        every_row = every_row.unionByName(performances.where(~has_an_opener), allowMissingColumns=True)
+    return every_row.selectExpr(
         *performances.columns, *[f"{rule} AS {prefix}{slot}" for slot, rule in SLOT_RULES.items()]
     )
 
@@ -72,7 +74,7 @@ def show_date_gap(setlists: DataFrame) -> DataFrame:
 
 def setlists_report(setlists: DataFrame, calendar: DataFrame, eras: DataFrame) -> DataFrame:
     """The dated performances that count, with their recency, era and slots."""
-    flagged = with_slots(counted(setlists), "is_cur_")
+    flagged = with_slots(counted(setlists), "is_cur_", is_wide=True)
     return with_era(with_gap(flagged, calendar, "show_date", "shows_ago"), eras).selectExpr(
         *setlists.columns,
         "shows_ago",

@@ -4,6 +4,7 @@ import math
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlog import settings
 from playlog.operators.grouping import aggregate
@@ -12,8 +13,6 @@ from playlog.operators.merge import union_all
 from playlog.operators.skew import hot_keys, per_key, without_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
-LEVELS_PER_WRITE = 4
-
 
 def as_arrays(contents: DataFrame) -> DataFrame:
     """One row per basket with its sorted ``items``, spread wide for the work that multiplies them.
@@ -38,13 +37,11 @@ def shared_baskets(contents: DataFrame) -> DataFrame:
         return aggregate(partners, ["item_a", "item_b"], shared="count(*)")
 
     large = hot_keys(contents, "basket", math.isqrt(settings.rows_per_task(contents.sparkSession)))
-    stripes = (
-        as_arrays(without_keys(contents, "basket", large))
-        .selectExpr("items", "posexplode(items) AS (place, item)")
-        .where("place + 1 < size(items)")
-        .selectExpr("item", "slice(items, place + 2, size(items)) AS later")
+    entries = as_arrays(without_keys(contents, "basket", large)).selectExpr(
+        "items", "size(items) AS size", "posexplode(items) AS (place, item)"
     )
-    counts = per_key(stripes, "item", hot_keys(contents, "item"), added_up)
+    stripes = entries.where("place + 1 < size").selectExpr("item", "slice(items, place + 2, size) AS later")
+    counts = per_key(stripes, "item", hot_keys(entries, "item", size="sum(size - place - 1)"), added_up)
     if large is not None:
         counts = _with_large_baskets(counts, materialize(lookup(contents, large, ["basket"])))
     return counts.where("shared >= 2")
@@ -78,32 +75,32 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """(itemset, baskets) for every sorted set of two or more items that lies in ``min_baskets`` baskets.
 
     Sets grow by one item per pass. Each basket carries the frequent sets that it holds, with the items
-    that could still follow; those that turn out to be rare are not grown any further. Work is spread by
+    that could still follow: those that make a frequent set in place of its last one. Work is spread by
     basket, so unlike with FP-growth no task needs all the baskets of one item.
     """
     common = aggregate(contents, ["item"], baskets="count(*)").where(f"baskets >= {min_baskets}")
     arrays = as_arrays(lookup(contents, common.select("item"), ["item"], "left_semi"))
-    growing = _extended(_merged(arrays.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", "1L AS copies")))
+    growing = arrays.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", "1L AS copies")
     levels = []
     for size in count(2):
-        growing = _extended(growing)
+        growing = _extended(_merged(growing))
+        followers = growing.selectExpr("itemset", "explode(rest) AS item", "copies")
         frequent, found = materialize_measured(
-            aggregate(growing, ["itemset"], baskets="sum(copies)").where(f"baskets >= {min_baskets}"),
+            aggregate(followers, ["itemset", "item"], baskets="sum(copies)").where(f"baskets >= {min_baskets}"),
             sets="count(*)",
         )
-        levels.append(frequent)
+        levels.append(frequent.selectExpr("concat(itemset, array(item)) AS itemset", "baskets"))
         # A frequent set of the next size would have size + 1 frequent subsets of this one.
         if found["sets"] <= size:
             break
-        growing = growing.join(frequent, "itemset", "left_semi")
-        if size % LEVELS_PER_WRITE == 0:
-            growing = _merged(growing)
+        allowed = aggregate(frequent, ["itemset"], allowed="collect_list(item)")
+        growing = lookup(growing, allowed, ["itemset"]).withColumn("rest", F.array_intersect("rest", "allowed"))
     return union_all(levels)
 
 
 def _merged(growing: DataFrame) -> DataFrame:
     """Write down what can still grow, equal rows once, so that later passes start from here."""
-    merged = materialize(aggregate(growing.where("size(rest) > 0"), ["itemset", "rest"], copies="sum(copies)"))
+    merged = materialize(aggregate(growing.where("size(rest) > 1"), ["itemset", "rest"], copies="sum(copies)"))
     return merged.repartition(settings.shuffle_width(growing.sparkSession), "itemset", "rest")
 
 

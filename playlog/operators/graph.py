@@ -81,19 +81,14 @@ def hops_through_groups(memberships: DataFrame, start: DataFrame) -> DataFrame:
 
     Returns (member, hops, via) for everyone reachable from the ``start`` members; ``via`` is the smallest
     group shared with someone a hop nearer. The search steps from members to groups and back, so a crowded
-    group costs its size and not its size squared. Members drop out of the search once they are reached.
+    group costs its size and not its size squared. Each hop writes only the members that it reaches.
     """
     frontier = materialize(start.selectExpr("member", "0 AS hops", "cast(NULL AS BIGINT) AS via"))
     levels = [frontier]
     for hops in count(1):
-        reached = frontier.select("member")
-        groups = lookup(memberships, reached, ["member"], "left_semi").select("group_id").distinct()
-        memberships, left = materialize_measured(
-            lookup(memberships, reached, ["member"], "left_anti"), size="count(*)"
-        )
-        if not left["size"]:
-            break
-        neighbours = lookup(memberships, groups, ["group_id"], "left_semi")
+        groups = lookup(memberships, frontier.select("member"), ["member"], "left_semi").select("group_id").distinct()
+        met = lookup(memberships, groups, ["group_id"], "left_semi")
+        neighbours = lookup(met, union_all(levels[-2:]).select("member"), ["member"], "left_anti")
         frontier, found = materialize_measured(
             aggregate(neighbours, ["member"], hops=str(hops), via="min(group_id)"), size="count(*)"
         )

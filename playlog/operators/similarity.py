@@ -21,6 +21,7 @@ from playlog.operators.joins import fan_out_join, lookup
 from playlog.operators.skew import hot_keys, without_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
+MINHASH_BAND_LENGTH = 5
 MINHASH_MISS_RATE = 0.002
 MINHASH_SEED = 20_250_101
 SMALLER_FIRST = "size_a < size_b OR (size_a = size_b AND a < b)"
@@ -48,10 +49,10 @@ def _ceiling(share: Fraction, of: str) -> str:
     return f"(({of}) * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator}"
 
 
-CandidateSearch = Callable[[DataFrame, int, Likeness], DataFrame]
+CandidateSearch = Callable[[DataFrame, Likeness], DataFrame]
 
 
-def by_rare_items(baskets: DataFrame, basket_count: int, likeness: Likeness) -> DataFrame:
+def by_rare_items(baskets: DataFrame, likeness: Likeness) -> DataFrame:
     """A candidate search that misses nothing, for data in which most items are rare.
 
     With items ordered from rare to common, two similar baskets must meet early in both, since enough items
@@ -81,13 +82,12 @@ def by_rare_items(baskets: DataFrame, basket_count: int, likeness: Likeness) ->
     return meetings.where(SMALLER_FIRST).where(enough_remain).select("a", "b")
 
 
-def by_minhash(baskets: DataFrame, basket_count: int, likeness: Likeness) -> DataFrame:
+def by_minhash(baskets: DataFrame, likeness: Likeness, band_length: int = MINHASH_BAND_LENGTH) -> DataFrame:
     """A candidate search for data without rare items: baskets meet if a band of their MinHashes agrees.
 
     A pair right at the threshold is missed with probability ``MINHASH_MISS_RATE``, a closer one far less
-    often. Bands get longer as baskets get more, which keeps chance meetings from growing quadratically.
+    often, whatever other baskets there are. Longer bands make fewer chance meetings, and need more bands.
     """
-    band_length = max(3, math.ceil(math.log(max(basket_count, 2), 7)))
     agreement = min(float(likeness.jaccard) ** band_length, 1 - MINHASH_MISS_RATE)
     bands = math.ceil(math.log(MINHASH_MISS_RATE) / math.log(1 - agreement))
     seeds = np.random.default_rng(MINHASH_SEED).integers(2**64, size=(bands, band_length), dtype=np.uint64)
@@ -110,9 +110,13 @@ def by_minhash(baskets: DataFrame, basket_count: int, likeness: Likeness) -> Dat
         return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
 
     spread = baskets.repartition(settings.shuffle_width(baskets.sparkSession), "basket")
-    buckets = materialize(spread.select(F.explode(band_keys("items")).alias("bucket"), "basket"))
-    meetings = fan_out_join(buckets.toDF("bucket", "a"), buckets.toDF("bucket", "b"), ["bucket"])
-    return meetings.where("a < b").select("a", "b")
+    keyed = materialize(spread.select("basket", F.size("items").alias("size"), band_keys("items").alias("buckets")))
+    entries = keyed.selectExpr("explode(buckets) AS bucket", "basket", "size")
+    shared = aggregate(entries, ["bucket"], holders="count(*)").where("holders > 1")
+    buckets = materialize(lookup(entries, shared, ["bucket"], "left_semi"))
+    meetings = fan_out_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
+    large_enough = f"size_a >= {likeness.needed_overlap('size_a', 'size_b')}"
+    return meetings.where(SMALLER_FIRST).where(large_enough).select("a", "b")
 
 
 def similar_baskets(contents: DataFrame, likeness: Likeness, search: CandidateSearch) -> DataFrame:
@@ -135,12 +139,10 @@ def similar_baskets(contents: DataFrame, likeness: Likeness, search: CandidateSe
 def _array_pairs(arrays: DataFrame, likeness: Likeness, search: CandidateSearch) -> DataFrame:
     """Search among one original of each distinct content, then hand the findings on to its copies."""
     originals, measured = materialize_measured(
-        aggregate(arrays, ["items"], original="min(basket)", copies="count(*)"),
-        baskets="count(*)",
-        copied="count_if(copies > 1)",
+        aggregate(arrays, ["items"], original="min(basket)", copies="count(*)"), copied="count_if(copies > 1)"
     )
     distinct = originals.selectExpr("original AS basket", "items")
-    candidates = search(distinct, measured["baskets"], likeness).distinct()
+    candidates = search(distinct, likeness).distinct()
     candidates = lookup(candidates, distinct.toDF("a", "items_a"), ["a"])
     verified = (
         lookup(candidates, distinct.toDF("b", "items_b"), ["b"])

@@ -15,8 +15,6 @@ from playlog.predictions.results import IS_HOLDOUT_USER, Prediction
 from playlog.sources.users import latest_answers
 from playlog.storage.scratch import materialize
 
-# A show weighs no more than this many marks in the growth of its age, so a festival cannot speak for all.
-MAX_SHOW_WEIGHT = 100
 # How much evidence it takes before an age, or a show, is trusted as much as the average above it.
 AGE_PRIOR_MARKS = 1_000
 SHOW_PRIOR_GAIN = 20
@@ -85,8 +83,7 @@ def _with_age(shows: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _with_growth(counts: DataFrame, horizon_years: int) -> DataFrame:
     """Add the ``growth`` at each show's age, the ``log_growth_ahead`` of it, and its own ``pace``."""
-    weight = f"least(1, {MAX_SHOW_WEIGHT} / greatest(marks, 1))"
-    evidence = counts.selectExpr("age_years", f"marks * {weight} AS marks", f"gain * {weight} AS gain")
+    evidence = counts.select("age_years", "marks", "gain")
     every_age = counts.sparkSession.range(horizon_years, numPartitions=1).selectExpr("int(id)", "0", "0")
     ages = aggregate(evidence.union(every_age), ["age_years"], marks="sum(marks)", gain="sum(gain)")
 

@@ -5,6 +5,7 @@ Each stores its rows and its quality figures in ``warehouse``, a scratch one unl
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlog import settings
 from playlog.models.facts import read_plays, read_staged, read_visits
 from playlog.models.setlists import IS_ENCORE, IS_SHOW_OPENER
 from playlog.predictions import crowds, polling, recommendations, setlist, songs
@@ -56,5 +57,7 @@ def forecast_eventual_attendance(
 ) -> DataFrame:
     """How many attendees each show of the last ten years will end up with."""
     tables = read_tables(spark, data_dir, "user_attendance", "attendance_responses")
-    prediction = crowds.forecast_eventual_attendance(*tables, read_staged(spark, data_dir, "shows"))
+    prediction = crowds.forecast_eventual_attendance(
+        *tables, read_staged(spark, data_dir, "shows"), years_between_fetches=settings.years_between_fetches(spark)
+    )
     return prediction.store(warehouse or Warehouse.scratch(spark), "attendance_forecast")

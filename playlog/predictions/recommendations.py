@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from playlog.operators.baskets import neighbours
 from playlog.operators.grouping import aggregate, top_per_key
 from playlog.operators.joins import lookup
-from playlog.operators.running import popularity_ranks
+from playlog.operators.running import over_earlier_rows, popularity_ranks, total
 from playlog.operators.skew import hot_keys, per_key
 from playlog.predictions.results import Prediction
 from playlog.storage.scratch import materialize
 
-NEAREST_SHOWS = 20
+VOTES_PER_PAGE = 32
 MIN_VISITS = 5
 SCORE_UNITS = 10**6
 
@@ -18,8 +18,8 @@ SCORE_UNITS = 10**6
 def recommend_shows(visits: DataFrame, users: DataFrame, picks: int = 10) -> DataFrame:
     """(uid, pick_no, show_id, score): for each of ``users``, shows that others visited and they have not.
 
-    This is an item-based nearest-neighbour model: each visited show votes for the shows whose crowds are
-    most like its own, by cosine. A user with too few such shows gets the most visited of all the rest.
+    A show scores its likeness to the closest show that the user visited, by the cosine of their crowds. The picks
+    are the exact best of all shows. A user with too few like shows gets the most visited of all the rest.
     """
     return _recommend(visits, users, popularity_ranks(visits, "show_id"), picks)
 
@@ -53,29 +53,43 @@ def backtest_recommendations(visits: DataFrame, picks: int = 10) -> Prediction:
 
 
 def _votes(visits: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Each show that has neighbours, with the array ``votes`` of its nearest as (show_id, score)."""
+    """All neighbours of each show, nearest first, as ``votes`` of (show_id, score) in pages numbered from 0."""
     crowds = ranks.select("show_id", "row_count")
     pairs = neighbours(visits.selectExpr("uid AS basket", "show_id AS item"))
     pairs = pairs.join(crowds.toDF("item", "crowd"), "item").join(crowds.toDF("other", "other_crowd"), "other")
-    scored = pairs.selectExpr("item AS show_id", "other", "shared / sqrt(double(crowd) * other_crowd) AS cosine")
-    nearest = top_per_key(scored, ["show_id"], "cosine DESC, other", NEAREST_SHOWS)
-    # Whole numbers add up to the same score in any order, which keeps the picks repeatable.
-    vote = f"struct(other AS show_id, ceil(cosine * {SCORE_UNITS}) AS score)"
-    return materialize(aggregate(nearest, ["show_id"], votes=f"collect_list({vote})"))
+    score = f"ceil(shared / sqrt(double(crowd) * other_crowd) * {SCORE_UNITS})"
+    scored = materialize(pairs.selectExpr("item AS show_id", "other", f"-{score} AS distance"))
+    ranked = over_earlier_rows(scored, ["show_id"], ["distance", "other"], place=total("1L"))
+    paged = ranked.selectExpr("*", f"place DIV {VOTES_PER_PAGE} AS page")
+    votes = "collect_list(struct(other AS show_id, -distance AS score))"
+    return materialize(aggregate(paged, ["show_id", "page"], votes=votes))
+
+
+def _with_votes(own: DataFrame, votes: DataFrame, picks: int) -> DataFrame:
+    """Each visit with the pages of its show that can matter.
+
+    Among a show's nearest ``picks`` plus the user's number of visits, at least ``picks`` are new to the user.
+    No later neighbour can win through this show, so a festival's attendees never meet all its neighbours.
+    """
+    visits = lookup(own, aggregate(own, ["uid"], n_visits="count(*)"), ["uid"])
+    shows = lookup(visits, aggregate(votes, ["show_id"], last_page="max(page)"), ["show_id"], "left")
+    last_needed = f"least(coalesce(last_page, 0), (n_visits + {picks}) DIV {VOTES_PER_PAGE})"
+    pages = shows.selectExpr("uid", "show_id", f"explode(sequence(0L, {last_needed})) AS page")
+    return lookup(pages, votes, ["show_id", "page"], "left")
 
 
 def _recommend(visits: DataFrame, users: DataFrame, ranks: DataFrame, picks: int) -> DataFrame:
-    def best(offers: DataFrame, score: str) -> DataFrame:
+    def best(offers: DataFrame) -> DataFrame:
         """The top offers per user. An offer without a score stands for a visit, and rules its show out."""
-        scored = aggregate(offers, ["uid", "show_id"], is_own="bool_or(score IS NULL)", score=score)
+        scored = aggregate(offers, ["uid", "show_id"], is_own="bool_or(score IS NULL)", score="max(score)")
         return top_per_key(scored.where("NOT is_own").drop("is_own"), ["uid"], "score DESC, show_id", picks)
 
     def most_voted(voting: DataFrame) -> DataFrame:
         offers = "inline(array_append(coalesce(votes, array()), struct(show_id, bigint(NULL) AS score)))"
-        return best(voting.selectExpr("uid", offers), "sum(score)")
+        return best(voting.selectExpr("uid", offers))
 
     own = lookup(visits, users, ["uid"], "left_semi")
-    voting = lookup(own, _votes(visits, ranks), ["show_id"], "left")
+    voting = _with_votes(own, _votes(visits, ranks), picks)
     voted = materialize(per_key(voting, "uid", hot_keys(visits, "uid"), most_voted))
 
     # The most visited shows that a user lacks stand at the very top, or just below one of their own.
@@ -91,6 +105,6 @@ def _recommend(visits: DataFrame, users: DataFrame, ranks: DataFrame, picks: int
     )
     return (
         voted.join(short, "uid", "left_anti")
-        .unionByName(best(offers, "max(score)"))
+        .unionByName(best(offers))
         .selectExpr("uid", "pick_no", "show_id", f"score / {SCORE_UNITS} AS score")
     )

@@ -20,15 +20,17 @@ def predict_next_setlist(plays: DataFrame, tested_days: int = 365) -> Prediction
     Recent shows weigh most. The proposal has the sets that are usual, at their usual length. Each song
     competes in the one set that it is most at home in, so none comes twice; the winners stand in the order
     of their usual positions, and a set's usual number of segues goes to the songs that run on most often.
-    ``probability`` is the chance that such a set holds the song.
+    ``probability`` is the chance that such a set holds the song. Set names count in either case, and plays in an
+    unknown set are shared out over the sets in which their song is known.
 
     For the quality figures, a proposal is made without the last ``tested_days`` and scored by the share of
     its songs that each show of those days held. The baseline proposes as many of the most played songs.
     """
     newest = plays.selectExpr("unix_date(max(show_date))").first()[0] or 0
+    known_set = F.expr(f"CASE WHEN lower(trim(_set)) IN {SETS} THEN lower(trim(_set)) END")
     appearances = materialize(
         aggregate(
-            plays.where(f"_set IN {SETS}").selectExpr("*", f"{newest} - unix_date(show_date) AS days_ago"),
+            plays.withColumn("_set", known_set).selectExpr("*", f"{newest} - unix_date(show_date) AS days_ago"),
             ["show_id", "days_ago", "_set", "song_id"],
             weight=recency_weight("-days_ago"),
             position="min(position)",
@@ -59,7 +61,8 @@ def predict_next_setlist(plays: DataFrame, tested_days: int = 365) -> Prediction
 def _propose(appearances: DataFrame) -> DataFrame:
     """Choose the sets and their songs."""
     # There are at most five kinds of set, and the songs of a kind are bounded by the catalogue.
-    played_sets = aggregate(appearances, ["show_id", "_set"], weight="max(weight)", songs="count(*)")
+    placed = appearances.where("_set IS NOT NULL")
+    played_sets = aggregate(placed, ["show_id", "_set"], weight="max(weight)", songs="count(*)")
     usual_sets = (
         aggregate(played_sets, ["_set"], set_weight="sum(weight)", length="rint(sum(songs * weight) / sum(weight))")
         .selectExpr("*", "set_weight / max(set_weight) OVER () AS share")
@@ -72,8 +75,12 @@ def _propose(appearances: DataFrame) -> DataFrame:
         usual_position="sum(position * weight) / sum(weight) FILTER (WHERE position IS NOT NULL)",
         segue_share="sum(runs_on * weight) / sum(weight)",
     )
-    candidates = habits.join(F.broadcast(usual_sets), "_set").selectExpr(
-        "*", "least(1, song_weight / set_weight) AS probability", f"array_position(array{SETS}, _set) AS set_no"
+    of_song = "OVER (PARTITION BY song_id)"
+    placed_share = f"sum(if(_set IS NULL, 0, song_weight)) {of_song} / sum(song_weight) {of_song} AS placed_share"
+    candidates = habits.selectExpr("*", placed_share).join(F.broadcast(usual_sets), "_set").selectExpr(
+        "*",
+        "least(1, song_weight / placed_share / set_weight) AS probability",
+        f"array_position(array{SETS}, _set) AS set_no",
     )
     at_home = first_per_key(candidates, ["song_id"], "probability / length DESC, set_no")
     return at_home.selectExpr(

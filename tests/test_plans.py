@@ -6,12 +6,17 @@ import pytest
 
 from playlog.analytics import queries as analytics
 from playlog.models import setlists, songs
-from playlog.models.facts import read_staged
+from playlog.models.facts import attendee_setlists, read_staged
 from playlog.monitoring import queries as monitoring
+from playlog.operators.joins import with_keys_in
+from playlog.session import small_table
 from playlog.settings import DEFAULT_HEADLINER
-from playlog.sources.tables import read_table
-from playlog.sources.users import history_rows, latest_answers
-from tests.support import final_plan, session_settings
+from playlog.sources.tables import read_table, read_tables
+from playlog.sources.users import from_landed, history_rows, latest_answers
+from playlog.storage.scratch import materialize
+from tests.support import answer, final_plan, rows_of, session_settings
+
+RESPONSES = "attendance_responses"
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +40,33 @@ def test_responses_are_parsed_in_one_place_and_shuffled_once(spark, awkward_dir)
     assert plan.count("Exchange hashpartitioning") == 1 and "EqualTo(http_status,200)" in plan
 
 
+@pytest.mark.parametrize(("lowest", "highest"), [(11, 20), (8, 20)])
+def test_a_range_of_uids_reaches_the_scan_of_landed_responses(spark, archive, lowest, highest):
+    uids = [*map(str, range(250)), "012", " 13", "+14", "20 "]
+    (responses,) = read_tables(spark, archive(attendance_responses=[answer(1, u, []) for u in uids]), RESPONSES)
+    fetched = from_landed(responses)(spark.range(lowest, highest + 1).toDF("uid"))
+    assert sorted(uid for uid in uids if lowest <= int(uid) <= highest) == [uid for (uid,) in rows_of(fetched, "uid")]
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(uid,{lowest}\)", final_plan(fetched))
+
+
+def test_a_stray_key_does_not_widen_a_lookup_to_the_whole_table(spark):
+    wanted = small_table(spark, [[3], [9_000], [9_001]], "id BIGINT")
+    found = with_keys_in(materialize(spark.range(10_000)), wanted, "id")
+    assert rows_of(found) == [(3,), (9_000,), (9_001,)]
+    assert re.findall(r"OrEqual\(id,(\d+)\)", final_plan(found)) == ["3", "3", "9000", "9001"]
+
+
+def test_only_sets_with_an_opener_take_their_wide_rows_through_a_shuffle(spark, awkward_dir):
+    plan = final_plan(setlists.with_slots(read_staged(spark, awkward_dir, "setlists"), "is_", is_wide=True))
+    other_sets = plan[plan.index("\n      +- ") :]
+    assert "Not(In(set, [2,e]))" in other_sets and "Exchange" not in other_sets
+
+
+def test_without_hot_keys_attendees_are_joined_unsalted(spark, awkward_dir):
+    paired = attendee_setlists(*read_tables(spark, awkward_dir, "raw_setlists", "user_attendance"))
+    assert "_slice" not in final_plan(paired)
+
+
 def test_nothing_is_shuffled_after_visits_multiply_into_songs(spark, awkward_dir):
     plan = final_plan(analytics.user_top_songs(spark, awkward_dir))
     assert "Exchange" not in plan[: plan.index("Generate inline")]
