@@ -13,20 +13,21 @@ from playlog.analytics import queries as analytics_queries
 from playlog.models import queries as model_queries
 from playlog.models.facts import attendee_setlists, read_plays
 from playlog.monitoring import queries as monitoring_queries
-from playlog.plans import build, core_load, merges, stats_refresh, user_load, user_queries
+from playlog.plans import build, core_load, evolving_load, feed, merges, stats_refresh, user_load, user_queries
 from playlog.plans import queries as job_queries
 from playlog.plans.publish import LOADED_TABLES, publish
 from playlog.plans.sweep import SweepLimits
 from playlog.predictions import queries as prediction_queries
 from playlog.quality import queries as quality_queries
 from playlog.quality.quarantine import quarantine
-from playlog.schemas import RAW_TABLES
-from playlog.session import build_session
+from playlog.schemas import RAW_TABLES, RESOURCE_FIELDS
+from playlog.session import build_session, derived_session
 from playlog.sources import queries as source_queries
 from playlog.sources import site
 from playlog.sources.tables import adopt_tables, read_raw_tables, read_table
 from playlog.sources.users import from_landed, listed_uids, listed_users
 from playlog.storage.export import FILE_BYTES, export_json
+from playlog.storage.publication import Publication
 from playlog.storage.warehouse import Warehouse
 from playlog.streaming import catalogue as catalogue_streams
 from playlog.streaming import queries as stream_queries
@@ -34,6 +35,12 @@ from playlog.streaming import users as user_streams
 from playlog.streaming.runner import catch_up, read_landing
 
 API_KEY_VARIABLE = "PLAYLOG_API_KEY"
+SITE_SETTINGS = {
+    "in_flight": "calls at a time",
+    "attempts": "attempts per call",
+    "first_wait": "seconds before the second attempt",
+    "backoff": "the factor by which each wait is longer than the last",
+}
 MERGES = ("users", "attendance", "attendance-clearing", "attendance-append", "shows", "performances")
 QUERY_MODULES = [
     source_queries,
@@ -83,7 +90,11 @@ class Commands:
         return from_landed(self._input("attendance_responses"))(users)
 
     def _site(self) -> site.Site:
-        return site.Site(site.http_transport(self.options.site, os.environ[API_KEY_VARIABLE]))
+        transport = site.http_transport(self.options.site, os.environ[API_KEY_VARIABLE])
+        return site.Site(transport, **{name: getattr(self.options, name) for name in SITE_SETTINGS})
+
+    def _target(self) -> Publication:
+        return Publication(self.spark, self.options.target or f"{self.warehouse.root}/published")
 
     def _build_options(self) -> dict:
         return {name: getattr(self.options, name) for name in ("era_file", "eras_from_file", "strict")}
@@ -95,27 +106,38 @@ class Commands:
 
     def fetch(self) -> None:
         """Land a new catalogue snapshot and today's user list from the site."""
-        print("Landed run", site.fetch_snapshot(self.warehouse, self._site()))
+        run_no = site.fetch_snapshot(self.warehouse, self._site(), self.options.resources, self.options.limit)
+        print("Landed run", run_no)
         site.fetch_user_listing(self.warehouse, self._site())
 
     def load_core(self) -> bool:
         """Replace the five raw catalogue tables with the newest complete snapshot."""
         run_no = core_load.load_core(self.warehouse, self._input("core_responses"), self.options.limit)
         self.warehouse.read(core_load.FAILED_PAGES).show(truncate=False)
-        print("No run is complete" if run_no is None else f"The tables hold run {run_no}")
+        print("No new run is complete" if run_no is None else f"The tables hold run {run_no}")
         return run_no is not None
 
+    def load_all_fields(self) -> bool:
+        """Load the catalogue and refresh all attendance, keeping undeclared and nested fields."""
+        session = derived_session(self.spark, evolving_load.EXACT_NAMES)
+        exact = Commands(session, self.options)
+        succeeded = evolving_load.load_catalogue(exact.warehouse, exact._input("core_responses"))
+        users = listed_users(exact._input("user_listing"))
+        evolving_load.refresh_attendance(exact.warehouse, users, exact._fetch_landed)
+        return succeeded
+
     def load_users(self) -> None:
         """Load new users, refresh or sweep all of them, or show where the loads stand."""
         options = self.options
         fetch = site.from_site(self.warehouse, self._site()) if options.site else self._fetch_landed
         # Calls to the site are too precious to lose more than a chunk of them in a crash.
-        wave_chunks = options.wave_chunks or (1 if options.site else None)
+        wave_chunks = options.wave_chunks or (1 if options.site else SweepLimits.wave_chunks)
         limits = SweepLimits(options.chunk_size, options.max_chunks, options.time_budget, wave_chunks)
         listing = self._input("user_listing")
         summary = user_load.load_users(
             self.warehouse, listing, fetch, options.mode, not options.off, options.limit, limits
         )
+        self.warehouse.reclaim()
         print(json.dumps(summary, default=str))
 
     def merge(self) -> None:
@@ -141,10 +163,12 @@ class Commands:
         return _report_build(build.build_models(self.warehouse, raw, **self._build_options()))
 
     def nightly(self) -> bool:
-        """Run the core load, and the build if it succeeded."""
+        """Load, build and publish the models for dashboards; fails if the load or a test does."""
         responses, limit = self._input("core_responses"), self.options.limit
-        results = build.load_then_build(self.warehouse, responses, limit, **self._build_options())
-        return results is not None and _report_build(results)
+        night = feed.run_night(self.warehouse, responses, self._target(), limit, **self._build_options())
+        _report_build(night.results)
+        print("The night ended", night.outcome)
+        return night.outcome == "ok"
 
     def quarantine(self) -> None:
         """Split the raw tables into clean rows and rows with unreadable values."""
@@ -152,14 +176,14 @@ class Commands:
         cells.groupBy("table_name", "column_name").count().show()
 
     def publish(self) -> None:
-        """Make the warehouse hold exactly the loaded tables of --data."""
-        publish({table: self._input(table) for table in LOADED_TABLES}, self.warehouse).show(200)
+        """Make the target hold exactly the loaded tables, as plain Parquet folders."""
+        publish({table: self._input(table) for table in LOADED_TABLES}, self._target()).show(200)
 
     def export(self) -> None:
         """Export who heard what as JSON documents, and print the folder."""
         paired = attendee_setlists(self._input("raw_setlists"), self._input("user_attendance"))
-        export_json(paired, self.warehouse, "attendee_setlists", self.options.file_bytes)
-        print(*self.warehouse.folders("attendee_setlists"))
+        export_json(paired, self._target(), "attendee_setlists", self.options.file_bytes)
+        print(self._target().path("attendee_setlists"))
 
     def stream(self) -> None:
         """Run a streaming job on the Parquet files that land in LANDING/<table>."""
@@ -210,17 +234,23 @@ def _parser() -> argparse.ArgumentParser:
         is_query = method is Commands.query
         sub.add_argument("--warehouse", required=not is_query, help="the warehouse to write to")
         sub.add_argument("--data", required=is_query, help="where the input tables are; default: the warehouse")
+        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark or playlog setting")
         return sub
 
-    for method in (Commands.adopt, Commands.quarantine, Commands.publish):
+    for method in (Commands.adopt, Commands.quarantine, Commands.load_all_fields):
         command(method)
     site_help = f"the API's address; its key is read from ${API_KEY_VARIABLE}"
-    command(Commands.fetch).add_argument("--site", required=True, help=site_help)
+    fetch, export = command(Commands.fetch), command(Commands.export)
+    fetch.add_argument("--site", required=True, help=site_help)
+    fetch.add_argument("--resources", nargs="+", choices=RESOURCE_FIELDS, default=list(RESOURCE_FIELDS))
+    fetch.add_argument("--limit", type=int, help="ask the site for only this many records per resource")
     command(Commands.merge).add_argument("what", choices=MERGES)
-    command(Commands.export).add_argument("--file-bytes", type=int, default=FILE_BYTES)
+    export.add_argument("--file-bytes", type=int, default=FILE_BYTES)
     command(Commands.tables).add_argument("--unused", action="store_true")
 
     core, models, nightly = map(command, (Commands.load_core, Commands.build, Commands.nightly))
+    for sub in (nightly, export, command(Commands.publish)):
+        sub.add_argument("--target", help="the folder for outside readers; default: published, in the warehouse")
     for sub in (core, nightly):
         sub.add_argument("--limit", type=int, help="load only this many records per resource")
     for sub in (models, nightly):
@@ -237,6 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     users.add_argument("--max-chunks", type=int, help="stop the sweep after this many chunks")
     users.add_argument("--time-budget", type=float, default=SweepLimits.budget_minutes, metavar="MINUTES")
     users.add_argument("--wave-chunks", type=int, help="how many chunks to fetch at once")
+    for sub in (fetch, users):
+        for name, meaning in SITE_SETTINGS.items():
+            default = getattr(site.Site, name)
+            sub.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
 
     stream = command(Commands.stream)
     stream.add_argument("job", choices=STREAMS)
@@ -257,4 +291,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playlog").setLevel(logging.INFO)
-    return 1 if options.run(Commands(build_session(), options)) is False else 0
+    spark = build_session(conf=dict(setting.split("=", 1) for setting in options.conf))
+    return 1 if options.run(Commands(spark, options)) is False else 0

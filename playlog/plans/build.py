@@ -40,6 +40,9 @@ class Model(NamedTuple):
     is_table: bool = False
 
 
+WHO_HEARD_WHAT = Model("attendee_setlists", ["raw_setlists", "user_attendance"], attendee_setlists)
+
+
 class NodeResult(NamedTuple):
     """A model that was 'built', a test that did 'pass' or 'fail', or either if 'skipped'."""
 
@@ -153,22 +156,26 @@ def build_models(
     return build.results
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Let Spark SQL in this session use the warehouse's tables, and the views that can be made from them."""
-    relations = {table: warehouse.read(table) for table in warehouse.tables()}
+def relations(warehouse: Warehouse, *more: Model) -> dict[str, DataFrame]:
+    """The warehouse's tables, and those views of the build and of ``more`` that can be made from them."""
+    named = {table: warehouse.read(table) for table in warehouse.tables()}
     eras = _eras(warehouse, warehouse.state(STATE, {}).get("eras_from_file", False))
-    who_heard_what = Model("attendee_setlists", ["raw_setlists", "user_attendance"], attendee_setlists)
-    for model in [*chain(*_layers(eras)), who_heard_what]:
-        if not model.is_table and relations.keys() >= set(model.inputs):
-            relations[model.name] = model.make(*[relations[name] for name in model.inputs])
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
+    for model in chain(*_layers(eras), more):
+        if not model.is_table and named.keys() >= set(model.inputs):
+            named[model.name] = model.make(*[named[name] for name in model.inputs])
+    return named
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Let Spark SQL in this session use the warehouse's tables and views, who heard what included."""
+    for name, rows in relations(warehouse, WHO_HEARD_WHAT).items():
+        rows.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
 
 
 def load_then_build(
     warehouse: Warehouse, responses: DataFrame, limit: int | None = None, **build_options
 ) -> list[NodeResult] | None:
-    """The nightly chain: the core load and then the build. Gives None if no run is complete yet.
+    """The nightly chain: the core load and then the build. Gives None, and builds nothing, if the load failed.
 
     Both steps commit whole and can be repeated, so after a stop the chain is simply run again.
     """

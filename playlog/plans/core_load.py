@@ -34,6 +34,8 @@ def load_core(warehouse: Warehouse, responses: DataFrame, limit: int | None = No
     Every run is a full snapshot that replaces all five tables at once, so only the newest complete run is
     written. A run that lacks a page changes nothing; such pages are listed in the table ``failed_pages``.
     A ``limit`` keeps the first records of each resource, for a development copy.
+
+    The load has failed, and None is returned, if there are new runs but none is complete, or no run at all.
     """
     with warehouse.transaction() as transaction:
         stored = warehouse.state(STATE)
@@ -42,15 +44,15 @@ def load_core(warehouse: Warehouse, responses: DataFrame, limit: int | None = No
             responses = responses.where(f"run_no >= {first_unloaded}")
         pages = materialize(page_status(responses))
 
-        failed = warehouse.stage(FAILED_PAGES, pages.where("NOT is_good").drop("is_good"), pages="count(*)")
+        failed = warehouse.stage(FAILED_PAGES, pages.where("NOT is_good").drop("is_good", "counted_id"), n="count(*)")
         transaction.replace(FAILED_PAGES, failed)
-        if failed.measured["pages"]:
-            logger.warning("%d pages have no good response; see %s", failed.measured["pages"], FAILED_PAGES)
+        if failed.measured["n"]:
+            logger.warning("%d pages have no good response; see %s", failed.measured["n"], FAILED_PAGES)
 
         newest = complete_runs(pages)[-1:]
 
         def replace_table(resource: str) -> None:
-            records = resource_records(responses, resource, newest)
+            records = resource_records(responses, pages, resource, newest)
             if limit:
                 records = records.orderBy("page_no", "record_no").limit(limit)
             transaction.replace(RAW_TABLES[resource], records.drop("run_no", "page_no", "record_no"))
@@ -58,7 +60,7 @@ def load_core(warehouse: Warehouse, responses: DataFrame, limit: int | None = No
         if newest:
             concurrently(warehouse.spark, replace_table, RESOURCE_FIELDS)
             transaction.set_state(STATE, {"run_no": newest[0], "limit": limit})
-    return loaded_run(warehouse)
+    return None if failed.measured["n"] and not newest else loaded_run(warehouse)
 
 
 def table_profiles(warehouse: Warehouse) -> DataFrame:

@@ -128,8 +128,9 @@ def merge_edited_shows(warehouse: Warehouse, responses: DataFrame) -> None:
     else:
         cursor = warehouse.read(SHOWS, SHOWS_SCHEMA).selectExpr(f"max({edit_time})").first()[0]
 
-    for run_no in complete_runs(page_status(responses)):
-        records = with_numeric_ids(resource_records(responses, "shows", [run_no]), "showid")
+    pages = materialize(page_status(responses))
+    for run_no in complete_runs(pages):
+        records = with_numeric_ids(resource_records(responses, pages, "shows", [run_no]), "showid")
         is_new = f"{edit_time} IS NOT NULL" if cursor is None else f"{edit_time} > {cursor}"
         edited = records.where(f"showid IS NOT NULL AND {is_new}")
         latest = first_per_key(edited, ["showid"], f"{edit_time} DESC, {LAST_RECORD_FIRST}")

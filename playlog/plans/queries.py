@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.text import as_id, as_time
 from playlog.operators.merge import union_all
-from playlog.plans import build, core_load, merges, stats_refresh
+from playlog.plans import build, core_load, evolving_load, feed, merges, stats_refresh
+from playlog.plans.user_tables import ATTENDANCE, USERS
 from playlog.schemas import RESOURCE_FIELDS
-from playlog.session import small_table
+from playlog.session import derived_session, small_table
 from playlog.sources.era_file import write_era_file
-from playlog.sources.tables import read_raw_tables, read_table, working_copy
+from playlog.sources.tables import read_raw_tables, read_table, read_tables, working_copy
+from playlog.sources.users import from_landed, listed_users
+from playlog.storage.publication import Publication
 from playlog.storage.scratch import scratch_path
 from playlog.storage.warehouse import Warehouse
 
 SAMPLE_SIZE = 5
 SAMPLE_SCHEMA = "resource STRING, record_no INT, record_key STRING, label STRING"
 LABELS = {"artists": "artist", "shows": "showdate", "songs": "song", "venues": "venuename", "setlists": "song"}
+# The models that dashboards read most, with the column that tells how recent they are.
+WATCHED_MODELS = {"stage_setlists": "show_date", "setlists_report": "show_date", "song_stats": "last_played_date"}
 
 
 def core_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +87,28 @@ def load_then_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_refresh.no_stats(spark)
 
 
+def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each snapshot run as one night of the feed, and report what a dashboard finds after it."""
+    warehouse, target = Warehouse.scratch(spark), scratch_path(spark, "published")
+    responses, nights = read_table(spark, data_dir, "core_responses"), []
+    for (run_no,) in sorted(responses.select("run_no").distinct().collect()):
+        night = feed.run_night(warehouse, responses.where(f"run_no = {run_no}"), Publication(spark, target))
+        seen = feed.as_dashboards_see(Publication(spark, target), WATCHED_MODELS)
+        nights += [(run_no, model, night.outcome, *figures) for model, figures in seen.items()]
+    figures = "source_run INT, row_count BIGINT, songs BIGINT, latest_date DATE"
+    return small_table(spark, nights, f"run_no INT, model STRING, outcome STRING, {figures}")
+
+
+def schema_evolving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load catalogue and attendance with all their undeclared fields, and describe every stored column."""
+    session = derived_session(spark, evolving_load.EXACT_NAMES)
+    warehouse = working_copy(session, data_dir, USERS, ATTENDANCE)
+    pages, listing, answers = read_tables(session, data_dir, "core_responses", "user_listing", "attendance_responses")
+    evolving_load.load_catalogue(warehouse, pages)
+    evolving_load.refresh_attendance(warehouse, listed_users(listing), from_landed(answers))
+    return evolving_load.stored_columns(warehouse)
+
+
 def shows_cursor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the shows edited after the cursor, and list all shows with the run that supplied them."""
     warehouse = working_copy(spark, data_dir, merges.SHOWS)

@@ -52,7 +52,8 @@ def refresh_from_snapshot(warehouse: Warehouse, responses: DataFrame) -> None:
     If another job has changed the stored performances since they were tallied, they are tallied anew first.
     """
     store_stats(warehouse)
-    records = resource_records(responses, "setlists", complete_runs(page_status(responses))[-1:])
+    pages = materialize(page_status(responses))
+    records = resource_records(responses, pages, "setlists", complete_runs(pages)[-1:])
     readable = with_numeric_ids(records, "uniqueid").where("uniqueid IS NOT NULL")
     latest = first_per_key(readable, ["uniqueid"], LAST_RECORD_FIRST).drop("run_no", "page_no", "record_no")
     with warehouse.transaction() as transaction:

@@ -10,6 +10,7 @@ from playlog.schemas import RESOURCE_FIELDS
 from playlog.session import small_table
 from playlog.sources.responses import latest_good
 from playlog.sources.snapshots import LAST_RECORD_FIRST, PAGE, complete_runs, page_status, resource_records
+from playlog.storage.scratch import materialize
 
 
 def payload_schema_drift(responses: DataFrame) -> DataFrame:
@@ -33,14 +34,15 @@ def setlist_snapshot_diff(responses: DataFrame) -> DataFrame:
     A performance has one version per run, so its versions are lined up once, and all runs are compared in
     that one pass.
     """
-    runs = complete_runs(page_status(responses))
+    pages = materialize(page_status(responses))
+    runs = complete_runs(pages)
     neighbours = small_table(
         responses.sparkSession,
         list(zip(runs, [None, *runs], [*runs[1:], None])),
         "run_no INT, previous_run INT, next_run INT",
     )
     key, *compared = RESOURCE_FIELDS["setlists"]
-    records = resource_records(responses, "setlists", runs).selectExpr(
+    records = resource_records(responses, pages, "setlists", runs).selectExpr(
         "run_no",
         "page_no",
         "record_no",

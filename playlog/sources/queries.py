@@ -19,4 +19,4 @@ def setlist_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot page that was asked for, whether it arrived, and how its latest attempt went."""
-    return page_status(read_table(spark, data_dir, "core_responses"))
+    return page_status(read_table(spark, data_dir, "core_responses")).drop("counted_id")

@@ -1,16 +1,22 @@
 """Fetching from the site's API on the executors, and landing every attempt in the warehouse."""
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from playlog import settings
 from playlog.schemas import RESOURCE_FIELDS, USER_DETAILS
 from playlog.session import small_table
 from playlog.sources.responses import latest_good, one_row_per_record
@@ -18,15 +24,16 @@ from playlog.sources.users import Fetch
 from playlog.storage.warehouse import Warehouse
 
 # Takes a path below the API's address, and gives (status, body); both None if there was no answer.
-Transport = Callable[[str], tuple[int | None, str | None]]
+Transport = Callable[..., tuple[int | None, str | None]]
 
 MAX_ATTEMPTS = 10
+HELD_BODY_CHARS = 4_000_000
 ATTEMPT_SCHEMA = "request STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
 
 # The API's paths for all users from a uid on, for one user's attendance, and for a catalogue resource.
 USER_LIST_PATH = "users/uid/{}.json"
 ATTENDANCE_PATH = "attendance/uid/{}.json"
-RESOURCE_PATH = "{}.json"
+RESOURCE_PATH = "%s.json"
 
 
 def http_transport(base_url: str, api_key: str, timeout: float = 60.0) -> Transport:
@@ -34,8 +41,9 @@ def http_transport(base_url: str, api_key: str, timeout: float = 60.0) -> Transp
     query = urllib.parse.urlencode({"apikey": api_key})
 
     def get(path: str) -> tuple[int | None, str | None]:
+        address = f"{base_url.rstrip('/')}/{path}{'&' if '?' in path else '?'}{query}"
         try:
-            with urllib.request.urlopen(f"{base_url.rstrip('/')}/{path}?{query}", timeout=timeout) as answer:
+            with urllib.request.urlopen(address, timeout=timeout) as answer:
                 return answer.status, answer.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
             return refusal.code, refusal.read().decode(errors="replace")
@@ -49,39 +57,55 @@ def http_transport(base_url: str, api_key: str, timeout: float = 60.0) -> Transp
 class Site:
     """How to call the site without being throttled for good.
 
-    A call that gets no answer, a 429 or a 5xx is tried again, up to ``attempts`` in all, after a wait that
-    starts at ``first_wait`` seconds and doubles.
+    A call that gets no answer, a 429, a 5xx or a 200 that is not JSON is tried again, up to ``attempts`` in all,
+    after a wait that starts at ``first_wait`` seconds and grows by the factor ``backoff``.
     """
 
     transport: Transport
     in_flight: int = 5
     attempts: int = MAX_ATTEMPTS
     first_wait: float = 1.0
+    backoff: float = 2.0
     sleep: Callable[[float], None] = time.sleep
 
     def call(self, requests: DataFrame, path: str) -> DataFrame:
         """One row per attempt at ``path``, filled in with each value of the text column ``request``.
 
         There are ``in_flight`` tasks that each make one call at a time, which bounds the load on the site
-        whatever the size of the cluster. Every evaluation calls again, so write the result once.
+        whatever the size of the cluster. Every evaluation calls again, so write the result once. Further
+        columns of ``requests`` are handed to the transport by name.
         """
-        transport, attempts, first_wait, sleep = self.transport, self.attempts, self.first_wait, self.sleep
-
-        def attempts_at(request: str) -> Iterator[tuple]:
-            for attempt in range(attempts):
-                if attempt:
-                    sleep(first_wait * 2 ** (attempt - 1))
-                status, body = transport(path.format(request))
-                yield request, pd.Timestamp.now("UTC"), status, body
-                if status is not None and status != 429 and status < 500:
+        transport, sleep = self.transport, self.sleep
+        waits = [None, *(self.first_wait * self.backoff**retry for retry in range(self.attempts - 1))]
+        schema = to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA))
+
+        def is_final(status: int | None, body: str | None) -> bool:
+            try:
+                return json.loads(body) is not None if status == 200 else status != 429 and status < 500
+            except (TypeError, ValueError):
+                return False
+
+        def attempts_at(request: str, **details) -> Iterator[dict]:
+            for wait in waits:
+                if wait:
+                    sleep(wait)
+                status, body = transport(path.format(request), **details)
+                yield dict(zip(schema.names, (request, datetime.now(timezone.utc), status, body), strict=True))
+                if is_final(status, body):
                     return
 
-        def call_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame([row for request in batch["request"] for row in attempts_at(request)])
+        def call_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for request in (request for batch in batches for request in batch.to_pylist()):
+                for attempt in attempts_at(**request):
+                    held.append(attempt)
+                    size += len(attempt["request"]) + len(attempt["body"] or "")
+                if size >= HELD_BODY_CHARS:
+                    yield pa.RecordBatch.from_pylist(held, schema)
+                    held, size = [], 0
+            yield pa.RecordBatch.from_pylist(held, schema)
 
-        spread = requests.select("request").repartition(self.in_flight)
-        return spread.mapInPandas(call_each, ATTEMPT_SCHEMA)
+        return requests.repartition(self.in_flight).mapInArrow(call_each, ATTEMPT_SCHEMA)
 
 
 def _land(warehouse: Warehouse, table: str, attempts: DataFrame, *request_columns: str) -> DataFrame:
@@ -115,13 +139,34 @@ def from_site(warehouse: Warehouse, site: Site) -> Fetch:
     return fetch
 
 
-def fetch_snapshot(warehouse: Warehouse, site: Site) -> int:
-    """Add a new run of all catalogue resources to ``core_responses``, and return its number."""
+def fetch_snapshot(
+    warehouse: Warehouse,
+    site: Site,
+    resources: Iterable[str] = RESOURCE_FIELDS,
+    limit: int | None = None,
+    pages: DataFrame | None = None,
+) -> int:
+    """Add a new run of catalogue ``resources`` to ``core_responses``, and return its number.
+
+    A ``limit`` asks the site itself for fewer records. Each resource comes as one response, unless ``pages``
+    lists the (resource, page_no) to ask a paging site for. Loading the run empties the tables of other resources.
+    """
     runs = warehouse.read("core_responses", "run_no INT")
     run_no = runs.selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
-    resources = small_table(warehouse.spark, [[resource] for resource in RESOURCE_FIELDS], "request STRING")
-    attempts = site.call(resources, RESOURCE_PATH)
-    _land(warehouse, "core_responses", attempts, f"{run_no} AS run_no", "request AS resource", "1L AS page_no")
+    names = sorted(set(resources))
+    if pages is None:
+        pages = small_table(warehouse.spark, [[name, None] for name in names], "resource STRING, page_no BIGINT")
+    options = F.concat_ws("&", F.concat(F.lit("page="), "page_no"), F.lit(f"limit={limit}" if limit else None))
+    path = F.concat_ws("?", F.format_string(RESOURCE_PATH, "resource"), F.nullif(options, F.lit("")))
+    requests = pages.where(F.col("resource").isin(names)).withColumn("request", path).drop("resource", "page_no")
+    _land(
+        warehouse,
+        "core_responses",
+        site.call(requests, "{}"),
+        f"{run_no} AS run_no",
+        "substring_index(request, '.', 1) AS resource",
+        "coalesce(try_cast(regexp_extract(request, 'page=(-?[0-9]+)') AS BIGINT), 1) AS page_no",
+    )
     return run_no
 
 
@@ -132,4 +177,4 @@ def fetch_user_listing(warehouse: Warehouse, site: Site) -> DataFrame:
     if answer.isEmpty():
         raise ConnectionError("The site gave no usable user list; see the table user_responses")
     entries = one_row_per_record(answer).selectExpr("bigint(record_no) AS entry_no", "record.*")
-    return warehouse.replace("user_listing", entries)
+    return warehouse.replace("user_listing", entries.repartition(settings.shuffle_width(warehouse.spark), "entry_no"))

@@ -5,23 +5,26 @@ run is *complete* if every page that it asked for has one.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlog.operators.grouping import aggregate
+from playlog import settings
+from playlog.operators.grouping import aggregate, first_per_key
 from playlog.schemas import RESOURCE_FIELDS
-from playlog.sources.responses import latest_good, one_row_per_record, with_records
+from playlog.sources.responses import one_row_per_record, with_records
 
 PAGE = ["run_no", "resource", "page_no"]
 LAST_RECORD_FIRST = "page_no DESC, record_no DESC"
 
 
 def page_status(responses: DataFrame) -> DataFrame:
-    """One row per page asked for: whether it ``is_good``, and how its latest attempt went."""
+    """One row per page asked for: whether it ``is_good``, how its latest attempt went, and its ``counted_id``."""
     return aggregate(
         with_records(responses, []),
         PAGE,
         is_good="bool_or(records IS NOT NULL)",
         last_attempt_at="max(fetched_at)",
         last_http_status="max_by(http_status, struct(fetched_at, response_id))",
+        counted_id="max_by(response_id, struct(fetched_at, response_id)) FILTER (WHERE records IS NOT NULL)",
     )
 
 
@@ -31,10 +34,19 @@ def complete_runs(pages: DataFrame) -> list[int]:
     return sorted(row.run_no for row in runs.collect())
 
 
-def resource_records(responses: DataFrame, resource: str, runs: list[int]) -> DataFrame:
-    """A resource's records in the given runs: run_no, page_no, record_no and its declared text fields."""
-    pages = responses.where(f"resource = '{resource}'").where(responses.run_no.isin(runs))
-    counted = latest_good(pages, ["run_no", "page_no"], RESOURCE_FIELDS[resource])
-    return one_row_per_record(counted, "run_no", "page_no").select(
-        "run_no", "page_no", "record_no", "record.*"
-    )
+def counted_pages(responses: DataFrame, pages: DataFrame, resource: str, runs: list[int]) -> DataFrame:
+    """A resource's counted responses in the given runs, with their ``records``.
+
+    ``pages`` is a written ``page_status``. It says which bodies count, so no other is parsed again.
+    """
+    wanted = (F.col("resource") == resource) & F.col("run_no").isin(runs)
+    ids = pages.where(wanted).selectExpr("counted_id AS response_id")
+    counted = responses.where(wanted).join(ids, "response_id", "left_semi")
+    spread = counted.repartition(settings.shuffle_width(responses.sparkSession), "response_id")
+    return with_records(first_per_key(spread, ["response_id"], "fetched_at"), RESOURCE_FIELDS[resource])
+
+
+def resource_records(responses: DataFrame, pages: DataFrame, resource: str, runs: list[int]) -> DataFrame:
+    """The records of ``counted_pages``: run_no, page_no, record_no and the resource's declared text fields."""
+    records = one_row_per_record(counted_pages(responses, pages, resource, runs), "run_no", "page_no")
+    return records.select("run_no", "page_no", "record_no", "record.*")

@@ -19,7 +19,7 @@ def test_calls_are_retried_with_doubling_waits(spark, warehouse, tmp_path):
     waits = tmp_path / "waits"
 
     def transport(path):
-        return statuses[path.removesuffix(".json")[-1]].pop(0), None
+        return statuses[path.removesuffix(".json")[-1]].pop(0), "{}"
 
     def sleep(seconds):
         with waits.open("a") as file:
@@ -31,6 +31,12 @@ def test_calls_are_retried_with_doubling_waits(spark, warehouse, tmp_path):
     assert sorted(map(float, waits.read_text().split())) == sorted([1, 2, 4] + [2**n for n in range(9)])
 
 
+def test_a_body_that_was_cut_off_is_asked_for_again(spark, warehouse):
+    bodies = ['{"data":[', None, '{"data":[]}', "never asked for"]
+    landed = from_site(warehouse, Site(lambda path: (200, bodies.pop(0)), first_wait=0))(spark.range(1).toDF("uid"))
+    assert [body for _, body in rows_of(landed, "response_id", "body")] == bodies[:3]
+
+
 def test_each_user_is_called_once_with_at_most_five_in_flight(spark, warehouse, tmp_path):
     calls = tmp_path / "calls"
 
