@@ -1,11 +1,12 @@
 """The corpus tables, and ways to match results back to their rows."""
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.operators.grouping import aggregate, top_per_key
+from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
 from playlog.storage.scratch import materialize_measured
 
@@ -72,7 +73,8 @@ def sample_per_label(rows: DataFrame, per_label: int, kept: Column | None = None
 
     ``kept`` is the part of each text to return. More than ``MAX_LABELS`` labels are refused.
     """
-    rates = counted(aggregate(rows, ["label"], rate=f"{3 * per_label}D / count(*)"))
+    # Half as many again are drawn, since a third of a label's rows may be copies.
+    rates = counted(aggregate(rows, ["label"], rate=f"{1.5 * per_label}D / count(*)"))
     if rates.size > MAX_LABELS:
         raise ValueError(f"Found {rates.size} labels, but a classifier takes at most {MAX_LABELS}")
     drawn = (
@@ -82,4 +84,7 @@ def sample_per_label(rows: DataFrame, per_label: int, kept: Column | None = None
         .select("label", "draw", "text" if kept is None else kept.alias("text"))
         .distinct()
     )
-    return sorted(top_per_key(drawn, ["label"], "draw", per_label).collect(), key=lambda row: (row.draw, row.label))
+    by_label = defaultdict(list)
+    for row in sorted(drawn.take((2 * per_label + 50) * rates.size)):
+        by_label[row.label].append(row)
+    return sorted((row for own in by_label.values() for row in own[:per_label]), key=lambda row: row.draw)

@@ -54,8 +54,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     idf = docs.sparkSession.sparkContext.broadcast(fit_idf(docs, similarity))
     signed = materialize(_sign(texts, idf, similarity))
     members = _shared_buckets(signed)
-    suspects = counted(members.select("text_key").distinct()).join_side
-    suspect_texts = materialize(texts.drop("doc_id").join(suspects, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    suspects = texts.join(counted(members.select("text_key").distinct()).join_side, "text_key", "left_semi")
+    suspect_texts = materialize(suspects.drop("doc_id").dropDuplicates(["text_key"]))
 
     pivots = aggregate(members, ["bucket"], b="min(struct(mean_weight, text_key)).text_key")
     stars = lookup(members, pivots, ["bucket"]).selectExpr("text_key AS a", "b").where("a <> b").distinct()
@@ -166,7 +166,8 @@ def _prefix_pairs(texts: DataFrame, idf: Broadcast, similarity: Similarity) -> D
     heavier = prefixes.selectExpr("shingle", "explode(array_distinct(array(false, NOT main))) AS main", "text AS b")
     return (
         fan_out_join(lighter, heavier, ["shingle", "main"])
-        .where(f"a.class <> b.class AND a.total <= b.total AND least(a.rest, b.rest) >= {overlap}D * (a.total + b.total)")
+        .where("a.class <> b.class AND a.total <= b.total")
+        .where(f"least(a.rest, b.rest) >= {overlap}D * (a.total + b.total)")
         .selectExpr("a.text_key AS a", "b.text_key AS b")
         .distinct()
     )

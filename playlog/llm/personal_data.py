@@ -97,10 +97,12 @@ def tag(model: SpanModel, texts: list[str]) -> list[list[Span]]:
     for starts, ends in tokens.candidates():
         scores = model.weights.score(tokens.features(starts, ends))
         span, kind = np.nonzero(span_crf.viable(scores, model.weights.transitions))
-        scored += zip(*[part.tolist() for part in (starts[span], ends[span], kind + 1, scores[span, kind])], strict=True)
+        columns = starts[span], ends[span], kind + 1, scores[span, kind]
+        scored += zip(*[column.tolist() for column in columns], strict=True)
     found: list[list[Span]] = [[] for _ in texts]
     for start, end, label in span_crf.decode(scored, model.weights.transitions):
-        found[tokens.owners[start]].append((model.kinds[label - 1], int(tokens.starts[start]), int(tokens.ends[end - 1])))
+        characters = int(tokens.starts[start]), int(tokens.ends[end - 1])
+        found[tokens.owners[start]].append((model.kinds[label - 1], *characters))
     return found
 
 

@@ -21,7 +21,10 @@ FORMS = {
         "|<local>.<local>@<local>.<word>.<tld>|<local>+<word>@<word>-<word>.<tld>|<word>-<local>@<word>.co.uk"
         "|<local> [at] <word> [dot] <tld>|<word>.<word> (at) <word> (dot) <tld>|<local>[at]<word>.<tld>",
     ),
-    "ip": ("||from |host=|IP: ", "<byte>.<byte>.<byte>.<byte>|10.<byte>.<byte>.<byte>|2001:db8:HHHH:HHH:HHHH:HH:HHHH:HHHH"),
+    "ip": (
+        "||from |host=|IP: ",
+        "<byte>.<byte>.<byte>.<byte>|10.<byte>.<byte>.<byte>|2001:db8:HHHH:HHH:HHHH:HH:HHHH:HHHH",
+    ),
     "card": ("||card |Visa: ", "<card>"),
     "phone": (
         "|||call |Tel. |phone: ",
@@ -76,7 +79,8 @@ def _filler(draw: random.Random) -> str:
 
 
 def _written(forms: str, draw: random.Random) -> str:
-    return re.sub(r"<\w+>|#|(?<![A-GI-Z])[NH](?![a-z])", lambda part: _part(part[0], draw), draw.choice(forms.split("|")))
+    form = draw.choice(forms.split("|"))
+    return re.sub(r"<\w+>|#|(?<![A-GI-Z])[NH](?![a-z])", lambda part: _part(part[0], draw), form)
 
 
 def _part(name: str, draw: random.Random) -> str:

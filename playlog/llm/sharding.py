@@ -135,7 +135,9 @@ def _load_limits(linked_mean: float, final_mean: float, slack: float) -> tuple[f
 def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """The nodes with more neighbours in another shard than at home, with the best such ``target`` and the ``gain``."""
     neighbours = lookup(edges, placed.selectExpr("node AS other", "shard AS target"), ["other"])
-    votes = aggregate(neighbours, ["node", "target"], votes="count(*)", to_leader="any(leads)", to_follower="any(!leads)")
+    votes = aggregate(
+        neighbours, ["node", "target"], votes="count(*)", to_leader="any(leads)", to_follower="any(NOT leads)"
+    )
     choices = aggregate(
         votes.join(placed, "node"),
         placed.columns,

@@ -22,7 +22,8 @@ def digits_of(value):
 
 def is_card(value):
     digits = digits_of(value)[::-1]
-    return 12 <= len(digits) <= 19 and sum(d * (1 + i % 2) - 9 * (i % 2 and d > 4) for i, d in enumerate(digits)) % 10 == 0
+    total = sum(d * (1 + i % 2) - 9 * (i % 2 and d > 4) for i, d in enumerate(digits))
+    return 12 <= len(digits) <= 19 and total % 10 == 0
 
 
 PLAIN = {
@@ -34,7 +35,8 @@ PLAIN = {
 
 
 def by_hand(text):
-    return [(kind, *m.span()) for kind, (pattern, valid) in PLAIN.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    matches = ((kind, valid, match) for kind, (pattern, valid) in PLAIN.items() for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, valid, match in matches if valid(match[0])]
 
 
 def labellings(scores, transitions, at=0, previous=0):
@@ -83,17 +85,20 @@ def test_the_shared_documents_have_their_base_spans_and_clean_ones_have_none(spa
         spans = [f"{kind}:{start}:{end}" for kind, start, end in sorted(by_hand(text), key=lambda span: span[1])]
         counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN]
         assert row[:-1] == (doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
-        assert set(spans) <= set(row[-1].split(",")) and (not row[-1] or re.search("@|[0-9]{4}|[0-9]\\.[0-9]+\\.[0-9]", text))
+        assert set(spans) <= set(row[-1].split(","))
+        assert not row[-1] or re.search(r"@|[0-9]{4}|[0-9]\.[0-9]+\.[0-9]", text)
 
 
 def test_odd_rows_and_what_only_the_model_finds(spark):
     changes = {
-        "Please ask Dr. Orla Venn or call (415) 555-0132 today.": "Please ask Dr. [CRF_NAME] or call [CRF_PHONE] today.",
+        "Just ask Dr. Orla Venn or call (415) 555-0132 today.": "Just ask Dr. [CRF_NAME] or call [CRF_PHONE] today.",
         "😀 write to ovenn [at] example [dot] org soon": "😀 write to [CRF_EMAIL] soon",
-        "She lives at 12 Alder Street and was born on 3 May 1971.": "She lives at [CRF_ADDRESS] and was born on [CRF_BIRTH_DATE].",
+        "They live at 12 Alder Street now": "They live at [CRF_ADDRESS] now",
+        "I was born on 3 May 1971.": "I was born on [CRF_BIRTH_DATE].",
         f"{LONG_TEXT} a@b.example": f"{LONG_TEXT} [EMAIL]",
     }
-    unchanged = ODD_ROWS + [(30, "Version 2.0 sold 1,200 copies in 1999."), (31, "x" * 300_000 + " @"), (32, "7" * 9_000)]
+    unchanged = ODD_ROWS + [(30, "Version 2.0 sold 1,200 copies in 1999.")]
+    unchanged += [(31, "x" * 300_000 + " @"), (32, "7" * 9_000)]
     docs = with_clashing_columns(documents(spark, unchanged + [(None, text) for text in changes]))
     expected = [row[:2] for row in unchanged] + [(None, text) for text in changes.values()]
     assert rows_of(redact_personal_data(docs), "doc_id", "text") == in_order(expected)

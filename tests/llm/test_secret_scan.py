@@ -27,7 +27,8 @@ def by_hand(doc_id, text, *_):
         if len(match[group]) >= least
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return doc_id, *[sum(span[2] == kind for span in spans) for kind in PLAIN], hashlib.sha256(listed.encode()).hexdigest()
+    counts = [sum(span[2] == kind for span in spans) for kind in PLAIN]
+    return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
 
 def test_the_shared_documents(spark, tables_dir):

@@ -30,7 +30,8 @@ def test_held_out_labels_are_predicted(spark, tables_dir):
 
 def test_odd_rows_odd_labels_and_an_insult_at_the_end_of_a_long_text(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, f"{LONG_TEXT} {INSULT.upper()}!"), *TRAINING]))
-    marks = [(doc_id, int(INSULT in text)) for doc_id, text in TRAINING] + [(100, 0), (None, 1), (5, None), (1, 0), (77, 1)]
+    marks = [(doc_id, int(INSULT in text)) for doc_id, text in TRAINING]
+    marks += [(100, 0), (None, 1), (5, None), (1, 0), (77, 1)]
     model = toxicity.fit_toxicity_model(docs, labels_of(spark, marks))
     scores = rows_of(toxicity.score_toxicity(docs.where("doc_id IS NULL OR doc_id < 100"), model), "doc_id", "score")
     assert len(scores) == len(ODD_ROWS) + 1 and [doc_id for doc_id, score in scores if score >= 0.3] == [9]
@@ -40,7 +41,8 @@ def test_odd_rows_odd_labels_and_an_insult_at_the_end_of_a_long_text(spark):
 @pytest.mark.parametrize("window_words", [1, 3])
 def test_only_a_toxic_window_is_shorter_under_the_toxic_dictionary(window_words):
     texts = [f"a fine day {INSULT * (n % 4 == 0)} {prose(n, 30)}" for n in range(80)]
-    model = toxicity.train(texts, [int(INSULT in text) for text in texts], 1 / 3, toxicity.Training(window_words=window_words))
+    labels = [int(INSULT in text) for text in texts]
+    model = toxicity.train(texts, labels, 1 / 3, toxicity.Training(window_words=window_words))
     comparison = toxicity.Comparison(model.dictionaries)
     rude, kind = map(comparison.cells, toxicity.windows_of(pa.array([INSULT, "a fine day"]), window_words))
     assert max(rude % toxicity.LENGTH_STEPS) >= 4 and not any(kind % toxicity.LENGTH_STEPS)
