@@ -96,7 +96,8 @@ def _with_fields(responses: DataFrame, declared: list[str], *kept: str) -> DataF
 def _flattened(rows: DataFrame) -> DataFrame:
     """Replace the objects among the ``fields`` by their members, one level per pass."""
     prefixed = "member -> struct(concat(field.name, '__', member.name) AS name, member.value AS value)"
-    opened = f"if(startswith(field.value, '{{'), transform({envelope.members('field.value')}, {prefixed}), array(field))"
+    inner = f"transform({envelope.members('field.value')}, {prefixed})"
+    opened = f"if(startswith(field.value, '{{'), {inner}, array(field))"
     while True:
         rows, left = materialize_measured(
             rows.withColumn("fields", F.expr(f"flatten(transform(fields, field -> {opened}))")),

@@ -62,7 +62,9 @@ def song_listens_job(attendance: DataFrame, plays: DataFrame, warehouse: Warehou
     A batch is counted per show before it meets the songs, so a crowded show costs no more than an empty one.
     The songs are kept in order of show, and a batch reads only the ranges of its own shows.
     """
-    heard = aggregate(plays, ["show_id", "song_id"], in_encore=f"count_if({IS_ENCORE}) > 0", last_heard="max(show_date)")
+    heard = aggregate(
+        plays, ["show_id", "song_id"], in_encore=f"count_if({IS_ENCORE}) > 0", last_heard="max(show_date)"
+    )
     show_songs = materialize(heard.orderBy("show_id"))
 
     def add_listens(transaction: Transaction, batch: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Loads that keep undeclared fields, and the nightly feed for dashboards."""
 
+import json
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -11,7 +13,7 @@ from playlog.session import derived_session
 from playlog.sources.tables import read_table, read_tables
 from playlog.sources.users import from_landed, listed_users
 from playlog.storage.warehouse import Warehouse
-from tests.support import answer, envelope, listing, page, performance, rows_of
+from tests.support import answer, envelope, listing, page, performance, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -55,6 +57,45 @@ def test_a_narrower_history_takes_its_child_rows_along_and_drops_no_column(exact
     assert rows_of(exact.read("user_attendance__with"), "#parent", "value") == [("2:5", "friend of 2")]
 
 
+def unfold(table, record, declared, tables):
+    """Add a record and its children to lists of rows by table, in plain Python."""
+
+    def flat(members, prefix):
+        for name, value in members.items():
+            yield from flat(value, f"{prefix}{name}__") if isinstance(value, dict) else [(prefix + name, value)]
+
+    row = dict.fromkeys(declared)
+    for name, value in dict(flat(record if isinstance(record, dict) else {"value": record}, "")).items():
+        if isinstance(value, list):
+            for element in value:
+                unfold(f"{table}__{name}", element, [], tables)
+        elif value is not None:
+            row[name] = json.dumps(value) if isinstance(value, bool) else value
+    tables[table].append(row)
+
+
+def test_the_shared_catalogue_has_the_columns_and_figures_of_a_plain_load(spark, tables_dir):
+    data_dir, runs = tables_dir(0.01), defaultdict(dict)
+    attempts = """SELECT run_no, resource, page_no, if(http_status = 200 AND json_valid(body), body, '{}')
+        FROM core_responses ORDER BY fetched_at, response_id"""
+    for run_no, *request, body in sql_rows(data_dir, attempts):
+        data = json.loads(body, parse_int=str, parse_float=str).get("data")
+        runs[run_no][tuple(request)] = runs[run_no].get(tuple(request)) if data is None else data
+    columns = set()
+    for pages in (runs[run_no] for run_no in sorted(runs) if None not in runs[run_no].values()):
+        tables = defaultdict(list)
+        for (resource, _), data in pages.items():
+            for record in data:
+                unfold(f"raw_{resource}", record, RESOURCE_FIELDS[resource], tables)
+        columns |= {(table, name) for table, rows in tables.items() for row in rows for name in row}
+    cells = {(table, name): [row.get(name) for row in tables[table]] for table, name in sorted(columns)}
+    assert rows_of(schema_evolving_load(spark, data_dir).where("table_name LIKE 'raw%'")) == [
+        (*column, len(own), own.count(None), len(set(own) - {None}), sum(len(cell or "") for cell in own))
+        for column, own in cells.items()
+    ]
+    assert len(columns) > sum(map(len, RESOURCE_FIELDS.values()))
+
+
 def test_declared_columns_exist_without_any_response(spark, archive):
     figures = rows_of(schema_evolving_load(spark, archive()))
     assert len(figures) == sum(map(len, [*RESOURCE_FIELDS.values(), ATTENDANCE_FIELDS]))
@@ -64,7 +105,8 @@ def test_declared_columns_exist_without_any_response(spark, archive):
 def test_dashboards_keep_their_tables_through_failed_loads_and_tests(spark, archive):
     good = [performance(1, 1, "2020-01-01", 11), performance(2, 1, "2020-01-01", 12)]
     repeated_key = [performance(1, 2, "2021-01-01", 11)] * 3
-    nights = [page(1, 1, "setlists", good, status=503), page(2, 2, "setlists", good), page(3, 3, "setlists", repeated_key)]
+    nights = [page(1, 1, "setlists", good, status=503), page(2, 2, "setlists", good)]
+    nights += [page(3, 3, "setlists", repeated_key)]
     second = 2, 2, 2, date(2020, 1, 1)
     assert rows_of(dashboard_feed(spark, archive(core_responses=nights))) == [
         *[(1, model, "load_failed", None, 0, 0, None) for model in ("setlists_report", "song_stats", "stage_setlists")],

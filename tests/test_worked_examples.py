@@ -204,7 +204,7 @@ def test_rows_worked_out_by_hand(results, name):
 
 def test_song_sets_in_exactly_two_percent_of_the_shows_are_frequent(spark, archive):
     shows = [[9, 10, 11, 9]] * 5 + [[9, 10, 11], [9, 10]] + [[12, 13]] * 5 + [[14]] * 288
-    rows = [performance(9 * show + n, show, D1, song) for show, songs in enumerate(shows) for n, song in enumerate(songs)]
+    rows = [performance(9 * show + n, show, D1, song) for show, own in enumerate(shows) for n, song in enumerate(own)]
     expected = [("10,11", 2, 6, 0.02), ("9,10", 2, 7, 7 / 300), ("9,10,11", 3, 6, 0.02), ("9,11", 2, 6, 0.02)]
     assert result_of(spark, "frequent_song_sets", archive(raw_setlists=rows)) == expected
 
