@@ -137,7 +137,8 @@ class Commands:
         summary = user_load.load_users(
             self.warehouse, listing, fetch, options.mode, not options.off, options.limit, limits
         )
-        self.warehouse.reclaim()
+        if options.reclaim:
+            self.warehouse.reclaim()
         print(json.dumps(summary, default=str))
 
     def merge(self) -> None:
@@ -249,7 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.tables).add_argument("--unused", action="store_true")
 
     core, models, nightly = map(command, (Commands.load_core, Commands.build, Commands.nightly))
-    for sub in (nightly, export, command(Commands.publish)):
+    command(Commands.publish).add_argument("--target", required=True, help="the shared folder to fill")
+    for sub in (nightly, export):
         sub.add_argument("--target", help="the folder for outside readers; default: published, in the warehouse")
     for sub in (core, nightly):
         sub.add_argument("--limit", type=int, help="load only this many records per resource")
@@ -267,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     users.add_argument("--max-chunks", type=int, help="stop the sweep after this many chunks")
     users.add_argument("--time-budget", type=float, default=SweepLimits.budget_minutes, metavar="MINUTES")
     users.add_argument("--wave-chunks", type=int, help="how many chunks to fetch at once")
+    users.add_argument("--reclaim", action="store_true", help="at the end, remove what this run wrote and superseded")
     for sub in (fetch, users):
         for name, meaning in SITE_SETTINGS.items():
             default = getattr(site.Site, name)

@@ -57,7 +57,7 @@ def http_transport(base_url: str, api_key: str, timeout: float = 60.0) -> Transp
 class Site:
     """How to call the site without being throttled for good.
 
-    A call that gets no answer, a 429, a 5xx or a 200 that is not JSON is tried again, up to ``attempts`` in all,
+    A call that gets no answer, a 429, a 5xx or a 200 without its data is tried again, up to ``attempts`` in all,
     after a wait that starts at ``first_wait`` seconds and grows by the factor ``backoff``.
     """
 
@@ -81,8 +81,8 @@ class Site:
 
         def is_final(status: int | None, body: str | None) -> bool:
             try:
-                return json.loads(body) is not None if status == 200 else status != 429 and status < 500
-            except (TypeError, ValueError):
+                return isinstance(json.loads(body)["data"], list) if status == 200 else status != 429 and status < 500
+            except (KeyError, TypeError, ValueError):
                 return False
 
         def attempts_at(request: str, **details) -> Iterator[dict]:

@@ -19,7 +19,7 @@ def test_calls_are_retried_with_doubling_waits(spark, warehouse, tmp_path):
     waits = tmp_path / "waits"
 
     def transport(path):
-        return statuses[path.removesuffix(".json")[-1]].pop(0), "{}"
+        return statuses[path.removesuffix(".json")[-1]].pop(0), '{"data":[]}'
 
     def sleep(seconds):
         with waits.open("a") as file:
