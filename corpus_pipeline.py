@@ -13,7 +13,7 @@ from playlog.llm.host_rules import drop_rejected
 from playlog.llm.near_duplicates import drop_near_duplicates
 from playlog.llm.queries import packing_plan
 from playlog.llm.secret_scan import redact_secrets
-from playlog.storage.scratch import materialize
+from playlog.storage.scratch import scratch_path, short_lived_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again.
+
+    The tables that a stage made for itself on the way are removed once its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
