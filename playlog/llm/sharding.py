@@ -1,6 +1,6 @@
 """Shards of equal bytes that keep linked documents together, by balanced label propagation.
 
-Linked documents start out evenly spread. In each round they ask to move to the shard that holds most of their
+Linked documents start out evenly spread. In each pass they ask to move to the shard that holds most of their
 neighbours, and the requests with the largest gains are granted, up to a quota of bytes for each pair of shards
 (after Ugander and Backstrom, 2013). Documents without links come last and level the shards. Only sums per shard and
 per pair of shards leave the cluster.
@@ -12,16 +12,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.corpus import text_key, whole_text
+from playlog.llm.corpus import Counted, counted, text_key, whole_text
 from playlog.llm.ranks import total_before
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
-from playlog.operators.merge import union_all
 from playlog.session import small_table
 from playlog.storage.scratch import materialize, materialize_measured
 
 ROW_OVERHEAD_BYTES = 8
 QUOTA_PASSES = 200
+NODE = ["node", "draw", "size"]
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Sharding:
 
     shards: int = 24
     slack: float = 0.01
-    max_rounds: int = 12
+    max_passes: int = 12
 
 
 def shard_documents(
@@ -43,31 +43,37 @@ def shard_documents(
     so a group or repeated row too large for one shard spreads over several. A link to a repeated id holds for one of
     its rows, and links to null or unknown ids are ignored. Ties go by a hash of id and text.
     """
-    rows = materialize(
+    rows, measured = materialize_measured(
         docs.select(
             "doc_id",
             (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
             (F.struct("*") if content is None else content).alias("content"),
             text_key(),
-        ).selectExpr("*", "xxhash64(doc_id, text_key) AS draw", "monotonically_increasing_id() AS node")
+        ).selectExpr("*", "xxhash64(doc_id, text_key) AS draw", "monotonically_increasing_id() AS node"),
+        mean_size="coalesce(avg(size), 0)",
     )
     pairs = _equal_text_pairs(rows) if links is None else _given_pairs(rows, links)
-    edges = materialize(pairs.selectExpr("stack(2, node, leader, true, leader, node, false) AS (node, other, leads)"))
-    linked = edges.selectExpr("node", "true AS linked").distinct()
-    nodes, measured = materialize_measured(
-        rows.select("node", "draw", "size").join(linked, "node", "left"),
-        total="coalesce(sum(size), 0)",
-        unlinked_mean="coalesce(avg(if(linked, NULL, size)), 0)",
-    )
+    both_ways = "stack(2, node, leader, true, leader, node, false) AS (node, other, leads)"
+    edges = counted(pairs.selectExpr(both_ways, "group_size"))
 
-    placed = _fill(nodes.where("linked"), np.zeros(sharding.shards))
-    parts = [_propagate(placed, edges, measured["total"] / sharding.shards, sharding)]
     # The small documents go last, so that shards end up no further apart than one of those.
-    large = F.col("size") > measured["unlinked_mean"]
-    for wave in (large, ~large):
-        parts.append(_fill(nodes.where("linked IS NULL").where(wave), _loads(union_all(parts), sharding.shards)))
-    sharded = rows.join(union_all(parts).select("node", "shard"), "node").withColumn("draw", F.xxhash64("draw"))
-    return total_before(sharded, ["shard"], "1L", "slot").select("doc_id", "size", "content", "shard", "slot")
+    linked, unlinked = (rows.select(NODE).join(edges.join_side, "node", how) for how in ("left_semi", "left_anti"))
+    by_size = f"if(size > {measured['mean_size']}, 'large', 'small')"
+    waves = linked.selectExpr("*", "'linked' AS wave").union(unlinked.selectExpr("*", by_size))
+    queued, sizes = materialize_measured(
+        total_before(waves, ["wave"], "size", "before"),
+        **{wave: f"coalesce(sum(if(wave = '{wave}', size, 0)), 0)" for wave in ("linked", "large", "small")},
+    )
+
+    def pour(wave: str, loads: np.ndarray) -> DataFrame:
+        return queued.where(F.col("wave") == wave).select(*NODE, _levelling_shard(sizes[wave], loads))
+
+    start = counted(pour("linked", np.zeros(sharding.shards)))
+    placed = _propagate(start, edges.rows, sum(sizes.values()) / sharding.shards, sharding)
+    for wave in ("large", "small"):
+        placed = placed.union(pour(wave, _loads(placed, sharding.shards)))
+    slots = total_before(placed.selectExpr("node", "shard", "xxhash64(draw) AS draw"), ["shard"], "1L", "slot")
+    return rows.join(slots, "node").select("doc_id", "size", "content", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, links: DataFrame | None = None, sharding: Sharding = Sharding()) -> None:
@@ -77,52 +83,59 @@ def write_shards(docs: DataFrame, path: str, links: DataFrame | None = None, sha
 
 
 def _equal_text_pairs(rows: DataFrame) -> DataFrame:
-    """(node, leader) from each copy of a text to one of them, so that a group has fewer links than members."""
-    leaders = aggregate(rows, ["text_key"], leader="min(struct(draw, node)).node", copies="count(*)")
-    return lookup(rows, leaders.where("copies > 1"), ["text_key"]).where("node <> leader").select("node", "leader")
+    """(node, leader, group_size) from each copy of a text to one of them: fewer links than members."""
+    leaders = aggregate(rows, ["text_key"], leader="min(struct(draw, node)).node", group_size="count(*)")
+    copies = lookup(rows, counted(leaders.where("group_size > 1")).join_side, ["text_key"])
+    return copies.where("node <> leader").select("node", "leader", "group_size")
 
 
 def _given_pairs(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, leader) for each distinct link, led by its smaller id."""
+    """(node, leader, group_size) for each distinct link, a group of two that is led by its smaller id."""
     nodes = aggregate(rows, ["doc_id"], node="min(struct(draw, node)).node")
     ends = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS later", "least(a, b) AS earlier")
     followers = lookup(ends.distinct(), nodes.toDF("later", "node"), ["later"])
-    return lookup(followers, nodes.toDF("earlier", "leader"), ["earlier"]).select("node", "leader")
+    return lookup(followers, nodes.toDF("earlier", "leader"), ["earlier"]).withColumn("group_size", F.lit(2))
 
 
 def _loads(placed: DataFrame, shards: int) -> np.ndarray:
-    held = dict(placed.groupBy("shard").sum("size").collect())
+    held = dict(placed.groupBy("shard").sum("size").coalesce(1).collect())
     return np.array([held.get(shard, 0) for shard in range(shards)], float)
 
 
-def _fill(nodes: DataFrame, loads: np.ndarray) -> DataFrame:
-    """Pour nodes into the shards that have least, so that these rise to one level."""
-    poured = nodes.selectExpr("coalesce(sum(size), 0)").first()[0]
+def _levelling_shard(poured: int, loads: np.ndarray) -> Column:
+    """Where a node goes, by the bytes ``before`` it, if ``poured`` bytes raise the emptiest shards to one level."""
     level = np.min((poured + np.cumsum(np.sort(loads))) / np.arange(1, len(loads) + 1))
     brims = F.lit(np.cumsum(np.maximum(level - loads, 0))[:-1].tolist()).cast("array<double>")
-    shard = F.size(F.filter(brims, lambda brim: brim <= F.col("before") + F.col("size") / 2))
-    return materialize(total_before(nodes, [], "size", "before").select("node", "draw", "size", shard.alias("shard")))
-
-
-def _propagate(placed: DataFrame, edges: DataFrame, final_mean: float, sharding: Sharding) -> DataFrame:
-    """Move nodes until none can gain. Rounds take turns between the two ends of a link, lest they swap for ever."""
-    requests, idle = None, 0
-    for round_no in range(sharding.max_rounds):
-        if requests is None:
-            requests, loads = materialize(_requests(placed, edges)), _loads(placed, sharding.shards)
-        due = requests.where("to_follower" if round_no % 2 else "to_leader")
-        asked, smallest = np.zeros((2, sharding.shards, sharding.shards))
-        for pair in aggregate(due, ["shard", "target"], asked="sum(size)", smallest="min(size)").collect():
-            asked[pair.shard, pair.target], smallest[pair.shard, pair.target] = pair.asked, pair.smallest
-        quotas = move_quotas(asked, loads, *_load_limits(loads.mean(), final_mean, sharding.slack))
-        if np.any((asked > 0) & (quotas >= smallest)):
-            granted = due if np.all(quotas >= asked) else _within_quotas(due, quotas)
-            moved = placed.join(granted.select("node", "target"), "node", "left")
-            placed = materialize(moved.selectExpr("node", "draw", "size", "coalesce(target, shard) AS shard"))
-            requests, idle = None, 0
-        elif (idle := idle + 1) == 2:
+    return F.size(F.filter(brims, lambda brim: brim <= F.col("before") + F.col("size") / 2)).alias("shard")
+
+
+def _propagate(placed: Counted, edges: DataFrame, final_mean: float, sharding: Sharding) -> DataFrame:
+    """Move nodes until none can gain. Passes take turns between the two ends of a link, lest they swap for ever."""
+    due, other = "to_leader", "to_follower"
+    for _ in range(sharding.max_passes):
+        requests, loads = materialize(_requests(placed.join_side, edges)), _loads(placed.rows, sharding.shards)
+        limits = _load_limits(loads.mean(), final_mean, sharding.slack)
+        if granted := _grant(requests.where(due), loads, limits):
+            due, other = other, due
+        elif not (granted := _grant(requests.where(other), loads, limits)):
             break
-    return placed
+        moved = placed.rows.join(granted.join_side, "node", "left")
+        placed = counted(moved.selectExpr(*NODE, "coalesce(target, shard) AS shard"))
+    return placed.rows
+
+
+def _grant(requests: DataFrame, loads: np.ndarray, limits: tuple[float, float]) -> Counted | None:
+    """The (node, target) moves that the quotas allow, if there are any."""
+    pairs = aggregate(requests, ["shard", "target"], asked="sum(size)", smallest="min(size)").coalesce(1).collect()
+    asked = np.zeros((len(loads), len(loads)))
+    for pair in pairs:
+        asked[pair.shard, pair.target] = pair.asked
+    quotas = move_quotas(asked, loads, *limits)
+    if not any(pair.smallest <= quotas[pair.shard, pair.target] for pair in pairs):
+        return None
+    allowed = requests if np.all(quotas >= asked) else _within_quotas(requests, quotas)
+    granted = counted(allowed.select("node", "target"))
+    return granted if granted.size else None
 
 
 def _load_limits(linked_mean: float, final_mean: float, slack: float) -> tuple[float, float]:
@@ -136,13 +149,18 @@ def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """The nodes with more neighbours in another shard than at home, with the best such ``target`` and the ``gain``."""
     neighbours = lookup(edges, placed.selectExpr("node AS other", "shard AS target"), ["other"])
     votes = aggregate(
-        neighbours, ["node", "target"], votes="count(*)", to_leader="any(leads)", to_follower="any(NOT leads)"
+        neighbours,
+        ["node", "target"],
+        votes="count(*)",
+        to_leader="any(leads)",
+        to_follower="any(NOT leads)",
+        group_size="min(group_size)",
     )
     choices = aggregate(
         votes.join(placed, "node"),
         placed.columns,
         at_home="max(if(target = shard, votes, 0))",
-        best="max(struct(votes, xxhash64(draw, target), target, to_leader, to_follower))",
+        best="max(struct(votes, xxhash64(draw, target), target, to_leader, to_follower, group_size))",
     )
     return choices.selectExpr(*placed.columns, "best.*", "best.votes - at_home AS gain").where("gain > 0")
 
@@ -161,9 +179,10 @@ def move_quotas(asked: np.ndarray, loads: np.ndarray, least: float, most: float)
 
 
 def _within_quotas(requests: DataFrame, quotas: np.ndarray) -> DataFrame:
-    """For each pair of shards, the requests with the largest gains that fit its quota."""
+    """For each pair of shards, the requests that fit its quota: large gains first, then groups that can be whole."""
     pairs = [(int(source), int(target), float(quotas[source, target])) for source, target in np.argwhere(quotas)]
     limits = F.broadcast(small_table(requests.sparkSession, pairs, "shard int, target int, quota double"))
     shuffled = requests.withColumn("draw", F.xxhash64("draw", "target"))
-    queued = total_before(shuffled, ["shard", "target"], "size", "before", tiers="-int(log2(gain))")
+    tiers = "int(log2(group_size)) - 64 * int(log2(gain))"
+    queued = total_before(shuffled, ["shard", "target"], "size", "before", tiers)
     return queued.join(limits, ["shard", "target"]).where("before + size <= quota")

@@ -41,7 +41,7 @@ def test_a_group_larger_than_a_shard_fills_one_and_spreads(spark, no_broadcasts)
 def test_a_graph_without_unlinked_documents_stays_even_while_its_cut_shrinks(spark):
     links = [pair for first in range(0, 1_200, 5) for pair in combinations(range(first, first + 5), 2)]
     table = small_table(spark, [*links, (1, 0), (3, 3), (None, 1), (1, -5)], "one BIGINT, other BIGINT")
-    rows = sorted(shard_documents(documents(spark, ["x"] * 1_200), table, Sharding(4, max_rounds=4)).collect())
+    rows = sorted(shard_documents(documents(spark, ["x"] * 1_200), table, Sharding(4, max_passes=4)).collect())
     assert loads_of(rows) == pytest.approx([300 * 9] * 4, rel=0.03)
     assert np.mean([rows[a].shard != rows[b].shard for a, b in links]) < 0.2
 
