@@ -10,7 +10,7 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 OPTIMALITY_GAP = 0.0005
-PIVOTS_PER_CLASS = 40
+PRICINGS_PER_CLASS = 20
 
 
 def length_classes(histogram: dict[int, int], most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,45 +50,56 @@ def choose_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Cou
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows of counts by size, and their fractional uses that need fewest sequences.
 
-    A revised simplex starts from patterns of one size each. Its dual values price the sizes, and the pattern of
-    highest price enters. That price also gives a lower bound, and the search ends within ``OPTIMALITY_GAP`` of it.
+    A revised simplex starts from patterns of one size each. Its dual values price the sizes, and the patterns of
+    highest price enter. That price also gives a lower bound, and the search ends within ``OPTIMALITY_GAP`` of it.
     """
     columns = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     uses = inverse @ demand
     lower_bound = sizes @ demand / capacity
-    for _ in range(PIVOTS_PER_CLASS * len(sizes)):
+    for _ in range(PRICINGS_PER_CLASS * len(sizes)):
         prices = inverse.sum(axis=0)
-        entering = best_pattern(sizes, prices, capacity)
-        lower_bound = max(lower_bound, uses.sum() / (prices @ entering))
+        offers = best_patterns(sizes, prices, capacity).astype(float)
+        highest = np.max(offers @ prices)
+        lower_bound = max(lower_bound, uses.sum() / highest)
         if uses.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break
-        held = np.flatnonzero(entering)
-        direction = inverse[:, held] @ entering[held]
-        limiting = np.flatnonzero(direction > 1e-7)
-        leaving = limiting[np.argmin(uses[limiting] / direction[limiting])]
-        step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        uses = np.maximum(uses - step * direction, 0)
-        inverse -= np.outer(direction, row)
-        columns[leaving], uses[leaving], inverse[leaving] = entering, step, row
+        for _ in range(len(offers)):
+            gains = offers @ inverse.sum(axis=0) - 1
+            if gains.max() < (highest - 1) / 4:
+                break
+            _pivot(columns, inverse, uses, offers[gains.argmax()])
     return columns, uses
 
 
-def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The counts by size with the highest total price that fit: an unbounded knapsack by dynamic programming."""
+def _pivot(columns: np.ndarray, inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> None:
+    """Use a new pattern as often as possible, in place of the first one that this drives out."""
+    direction = inverse @ entering
+    limiting = np.flatnonzero(direction > 1e-7)
+    leaving = limiting[np.argmin(uses[limiting] / direction[limiting])]
+    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+    np.maximum(uses - step * direction, 0, out=uses)
+    inverse -= np.outer(direction, row)
+    columns[leaving], uses[leaving], inverse[leaving] = entering, step, row
+
+
+def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each size, the dearest counts by size that hold it and fit: an unbounded knapsack by dynamic programming."""
     best = np.zeros(capacity + 1)
-    for size, price in zip(sizes.tolist(), prices.tolist(), strict=True):
+    last_size, last_count = np.zeros((2, capacity + 1), np.int64)
+    for index, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist(), strict=True)):
         # Offering a size once, twice, four times and so on offers it any number of times.
+        count = 1
         while size <= capacity and price > best[size]:
-            np.maximum(best[size:], best[:-size] + price, out=best[size:])
-            size, price = 2 * size, 2 * price
-    pattern, room = np.zeros(len(sizes), np.int64), capacity
-    while best[room] > 0:
-        fitting = np.searchsorted(sizes, room, side="right")
-        chosen = np.argmax(prices[:fitting] + best[room - sizes[:fitting]])
-        pattern[chosen] += 1
-        room -= sizes[chosen]
-    return pattern
+            offered = best[:-size] + price
+            better = size + np.flatnonzero(offered > best[size:])
+            best[better], last_size[better], last_count[better] = offered[better - size], index, count
+            size, price, count = 2 * size, 2 * price, 2 * count
+    patterns, rooms = np.eye(len(sizes), dtype=np.int64), capacity - sizes
+    while last_count[rooms].any():
+        patterns[np.arange(len(sizes)), last_size[rooms]] += last_count[rooms]
+        rooms = rooms - sizes[last_size[rooms]] * last_count[rooms]
+    return patterns
 
 
 def _largest_first(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:

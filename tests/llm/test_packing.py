@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from playlog.llm.cutting_stock import best_pattern, choose_patterns, length_classes
+from playlog.llm.cutting_stock import best_patterns, choose_patterns, length_classes
 from playlog.llm.packing import Packing, assemble_sequences, pack_documents
 from playlog.llm.queries import TOKENIZER, packed_pieces
 from playlog.llm.tokenizing import tokenize, tokenizer_file
@@ -53,9 +53,9 @@ def test_ids_are_the_tokenizers_own_whether_or_not_words_are_cached(spark, name)
 def test_odd_rows_come_back_out_of_their_sequences(odd_docs):
     packed = pack_documents(odd_docs, tokenizer_file(TOKENIZER))
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
-    found = Counter((p.doc_id, p.start, bytes(sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length])) for p in pieces)
+    found = [(p.doc_id, p.start, bytes(sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length])) for p in pieces]
     cuts = [(i, at // 4, ids[at : at + 8192]) for i, ids in plain_ids(ODD_ROWS) for at in range(0, len(ids), 8192)]
-    assert found == Counter(cuts) and padding_of(pieces) < 0.01
+    assert Counter(found) == Counter(cuts) and padding_of(pieces) < 0.01
     assert all(len(row.ids) == 8192 and not any(row.ids[4 * row.n_tokens :]) for row in sequences.values())
 
 
@@ -77,8 +77,9 @@ def test_the_knapsack_finds_the_best_of_all_patterns():
     sizes = np.array([3, 5, 7, 11])
     patterns = np.array([counts for counts in product(range(11), repeat=4) if sizes @ counts <= 31])
     for prices in np.random.default_rng(0).uniform(-0.3, 1, (50, 4)) * sizes:
-        found = best_pattern(sizes, prices, 31)
-        assert sizes @ found <= 31 and prices @ found == pytest.approx((patterns @ prices).max())
+        for size, found in enumerate(best_patterns(sizes, prices, 31)):
+            holding = patterns[patterns[:, size] > 0]
+            assert sizes @ found <= 31 and prices @ found == pytest.approx(max(holding @ prices))
 
 
 def test_the_plan_is_optimal_where_largest_first_is_not():
