@@ -1,13 +1,12 @@
 """Token ids of whole documents, as little-endian unsigned 32-bit numbers in one binary column."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,9 +14,10 @@ from playlog.llm.batches import map_texts
 from playlog.llm.corpus import text_hash, whole_text
 
 ID_BYTES = 4
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 48_000_000
 WORDS_PER_CALL = 200
 SEPARATOR = "~"
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,43 +30,83 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """(doc_id, text_hash, ids), where the ids close with ``end_id``. Only the submitting machine needs the file."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return map_texts(docs.select("doc_id", text_hash(), whole_text()), _Encoder(definition, end_id), "ids binary")
+    state = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
+    def encode(texts: pa.Array) -> list:
+        # A worker keeps a broadcast value from task to task, and with it the words that it has learnt.
+        if "encoder" not in state.value:
+            state.value["encoder"] = Encoder(state.value["definition"])
+        ids = state.value["encoder"].encode(texts)
+        return [pc.binary_join_element_wise(ids, end_id.to_bytes(ID_BYTES, "little"), b"")]
 
-class _Encoder:
-    """One task's tokenizer. If it drops white space, each distinct word is encoded once and then looked up."""
+    return map_texts(docs.select("doc_id", text_hash(), whole_text()), encode, "ids binary")
 
-    def __init__(self, definition: Broadcast, end_id: int):
-        self._definition = definition
-        self._ending = end_id.to_bytes(ID_BYTES, "little")
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> list:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        together, *apart = self._encode([" one\ttwo, \n3 ", "one", "two,", "3"])
-        ids = self._by_word(texts) if together == b"".join(apart) else pa.array(self._encode(texts.to_pylist()))
-        return [pc.binary_join_element_wise(ids, self._ending, b"")]
+def _by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, put together from those that ``encode`` gives for the distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encode(coded.dictionary).take(coded.indices)), b"")
+
+
+def _plainly_written(words: pa.Array) -> pa.Array:
+    """Plain words in lower case, with a space before their full stop or comma. Other words stay as they are."""
+    parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), parted, words)
+
+
+class _WordCache:
+    """The ids of words seen before, in flat arrays that take a fifth of the memory of a dict."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterator[bytes]]):
+        self._encode = encode
+        self._clear()
+
+    def _clear(self) -> None:
+        # Rows are found by sorted hashes, and then compared. The empty word stands in for any that is unknown.
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._rows = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        if sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._rows)) > CACHE_BYTES:
+            self._clear()
+        words = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        order = np.argsort(hashes)
+        places, rows = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
+        rows[order] = self._rows[places]
+        unknown = pc.not_equal(self._words.take(rows), distinct).to_numpy(zero_copy_only=False)[order]
+        new = order[unknown]
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[unknown], hashes[new])
+        self._rows = np.insert(self._rows, places[unknown], rows[new])
+        self._words = pa.concat_arrays([self._words, pa.array(words[new], pa.string())])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(words[new].tolist()), pa.binary())])
+        return self._ids.take(rows)
+
+
+class Encoder:
+    """A tokenizer. If it ignores case and white space, each distinct word is encoded once and then looked up."""
+
+    def __init__(self, definition: str):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._cache = _WordCache(self._encode_words)
+        together, *apart = self._encode([" One.\tTWé, \n3 ", "one", ".", "twé", ",", "3"])
+        self._goes_by_word = together == b"".join(apart)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if not self._goes_by_word:
+            return pa.array([ids for text in texts.to_pylist() for ids in self._encode([text])], pa.binary())
+        return _by_word(texts, lambda words: _by_word(_plainly_written(words), self._cache.ids_of))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
-    def _by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new), strict=True))
-        ids = pa.array([self._known[word] for word in words], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Encode many words in a call and part them at a separator, unless one of them yields its id too."""
         (mark,) = self._encode([SEPARATOR])
