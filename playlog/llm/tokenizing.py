@@ -82,6 +82,7 @@ class _WordCache:
         self._rows = np.insert(self._rows, places[unknown], rows[new])
         self._words = pa.concat_arrays([self._words, pa.array(words[new], pa.string())])
         self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(words[new].tolist()), pa.binary())])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows)
 
 
