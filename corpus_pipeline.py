@@ -3,16 +3,25 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns they were given, whatever else those are called. A table without rows passes through every stage,
 and texts of any length are read whole.
+
+``run`` gives the packing plan alone. ``build_sequences``, which is also this file's command, stores the token
+sequences themselves and can be resumed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.llm.corpus import read_corpus_table
+from playlog.llm.corpus import files_fingerprint, read_corpus_table
 from playlog.llm.decontamination import drop_contaminated
 from playlog.llm.host_rules import drop_rejected
 from playlog.llm.near_duplicates import drop_near_duplicates
-from playlog.llm.queries import packing_plan
+from playlog.llm.packing import assemble_sequences, pack_documents
+from playlog.llm.queries import TOKENIZER, packing_plan
 from playlog.llm.secret_scan import redact_secrets
+from playlog.llm.tokenizing import tokenizer_file
+from playlog.session import build_session
+from playlog.storage.publication import Publication
 from playlog.storage.scratch import scratch_path, short_lived_scratch
 
 
@@ -62,3 +71,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def build_sequences(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
+    """Store each stage's result as ``<name>.parquet`` in ``output_dir``, and return their numbers of rows.
+
+    Packing leaves two tables here: ``pieces``, with each piece's document and token ids, and ``sequences`` to train
+    on. A table appears whole or not at all. Those already made from the same input files are not made again, so a
+    stopped build goes on with the stage it was in.
+    """
+    tokenizer = tokenizer_file(TOKENIZER)
+    steps = [
+        *STAGES[:-1],
+        ("pieces", lambda spark, docs, data_dir: pack_documents(docs, tokenizer)),
+        ("sequences", lambda spark, pieces, data_dir: assemble_sequences(pieces)),
+    ]
+    rows = read_corpus_table(spark, data_dir, "documents")
+    inputs = [files_fingerprint(rows), files_fingerprint(read_corpus_table(spark, data_dir, "benchmark"))]
+    output, sizes = Publication(spark, output_dir), {}
+    for name, step in steps:
+        if output.notes(name).get("inputs") != inputs:
+            with short_lived_scratch(spark):
+                output.replace({name: step(spark, rows, data_dir)}, inputs=inputs)
+        rows = output.read(name)
+        sizes[name] = rows.count()
+    return sizes
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="where each stage's table goes; name it again to resume")
+    options = parser.parse_args(arguments)
+    for name, size in build_sequences(build_session(), options.data, options.output).items():
+        print(f"{name}: {size} rows")
+
+
+if __name__ == "__main__":
+    main()

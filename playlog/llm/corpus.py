@@ -20,6 +20,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def files_fingerprint(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of the files that hold a stored table's rows; None if it has no rows."""
+    file = table.metadataColumn("_metadata")
+    files = table.select(file["file_path"], file["file_size"], file["file_modification_time"]).distinct()
+    return files.select(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 

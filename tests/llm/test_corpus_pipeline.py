@@ -1,8 +1,12 @@
 """The pipeline, stage by stage. The credential in it is made up for the test."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from playlog.llm.queries import TOKENIZER
+from playlog.llm.tokenizing import tokenizer_file
 from playlog.session import small_table
 from playlog.storage.scratch import materialize
 from tests.llm.texts import CLASHING, ODD_ROWS, documents, edited, in_order, prose, with_clashing_columns
@@ -47,3 +51,40 @@ def test_a_table_without_rows_passes_through(spark, no_docs, data_dir):
     no_docs.write.parquet(f"{data_dir}/documents.parquet")
     pieces = corpus_pipeline.run(spark, data_dir)
     assert (pieces.collect(), pieces.columns[:4]) == ([], ["doc_id", "start", "length", "ids_crc32"])
+
+
+def test_the_command_stores_the_token_ids_of_the_documents_that_stay(spark, data_dir, capsys):
+    texts = [prose(1), prose(1), "too short", f"{prose(2)} {QUESTION}", prose(3)]
+    documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+    corpus_pipeline.main(["--data", data_dir, "--output", f"{data_dir}/out"])
+    assert [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()] == [4, 3, 2, 2, 2, 1]
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in (prose(1), prose(3))]
+    sequence = spark.read.parquet(f"{data_dir}/out/sequences.parquet").first()
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens], sequence.offsets[1:])
+    assert sorted(piece.tolist() for piece in pieces) == sorted(expected)
+
+
+def test_a_stopped_build_resumes_and_new_input_starts_it_again(spark, data_dir, monkeypatch):
+    started = []
+
+    def noted(name):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.where("raise_error('stopped') IS NULL") if started == ["first", "second"] else docs
+
+        return name, stage
+
+    def build():
+        return corpus_pipeline.build_sequences(spark, data_dir, f"{data_dir}/out")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted("first"), noted("second"), corpus_pipeline.STAGES[-1]])
+    documents(spark, [prose(1)]).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        build()
+    assert build() == build() == {"first": 1, "second": 1, "pieces": 1, "sequences": 1}
+    assert started == ["first", "second", "second"]
+
+    documents(spark, [(7, prose(2))]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert build() == {"first": 2, "second": 2, "pieces": 2, "sequences": 1}
