@@ -61,10 +61,11 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = 2) -> DataFra
         *PLACE[:-1], "position - offset AS start", "next_term AS term", "next_offset AS offset"
     )
     second_postings = index.join(rarest.selectExpr("next_term AS term"), "term", "left_semi")
-    places = counted(_intersect(starts, second_postings, slop, "left_semi").select(PLACE).distinct())
+    places = materialize(_intersect(starts, second_postings, slop, "left_semi").select(PLACE).distinct())
 
-    nearby = lookup(index, places.join_side.select(ROW_KEY), ROW_KEY, "left_semi")
-    expected = places.rows.join(probes.select("window_key", "term", "offset"), "window_key")
+    # A quoted passage has a place at each of its words, so there are far fewer documents than places.
+    nearby = lookup(index, counted(places.select(ROW_KEY).distinct()).join_side, ROW_KEY, "left_semi")
+    expected = places.join(probes.select("window_key", "term", "offset"), "window_key")
     found = aggregate(
         _intersect(expected, nearby, slop, "inner"), [*PLACE, "offset"], shift="min(abs(position - start - offset))"
     )
