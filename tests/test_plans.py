@@ -8,12 +8,14 @@ from playlog.analytics import queries as analytics
 from playlog.models import setlists, songs
 from playlog.models.facts import attendee_setlists, read_staged
 from playlog.monitoring import queries as monitoring
+from playlog.operators import baskets, graph
 from playlog.operators.joins import with_keys_in
 from playlog.session import small_table
 from playlog.settings import DEFAULT_HEADLINER
+from playlog.sources.snapshots import counted_pages, page_status
 from playlog.sources.tables import read_table, read_tables
 from playlog.sources.users import from_landed, history_rows, latest_answers
-from playlog.storage.scratch import materialize
+from playlog.storage.scratch import materialize, materialize_measured
 from tests.support import answer, final_plan, rows_of, session_settings
 
 RESPONSES = "attendance_responses"
@@ -49,6 +51,36 @@ def test_a_range_of_uids_reaches_the_scan_of_landed_responses(spark, archive, lo
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(uid,{lowest}\)", final_plan(fetched))
 
 
+def test_only_the_counted_pages_are_parsed_again_and_their_records_are_not_shuffled(spark, awkward_dir):
+    responses = read_table(spark, awkward_dir, "core_responses")
+    plan = final_plan(counted_pages(responses, materialize(page_status(responses)), "setlists", [1, 2]))
+    above_parsing, below_parsing = plan[: plan.index("from_json")], plan[plan.rindex("from_json") :]
+    assert "Exchange" not in above_parsing and "LeftSemi" in below_parsing
+
+
+def test_a_set_grows_only_by_items_that_are_frequent_with_its_start(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(baskets, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    # Item 9 is common, but in no frequent pair.
+    held = [(basket, item) for basket, items in enumerate([[1, 2, 3, 9], [1, 2, 3], [9]]) for item in items]
+    baskets.frequent_itemsets(small_table(spark, held, "basket BIGINT, item BIGINT"), 2)
+    assert rows_of(written[-1], "itemset", "rest", "copies") == [([1], [2, 3], 2)]
+
+
+def test_a_search_writes_each_member_once_however_many_hops_it_takes(spark, monkeypatch):
+    sizes = []
+
+    def noting_sizes(rows, **measures):
+        written, measured = materialize_measured(rows, **measures)
+        sizes.append(written.count())
+        return written, measured
+
+    monkeypatch.setattr(graph, "materialize_measured", noting_sizes)
+    monkeypatch.setattr(graph, "materialize", lambda rows: noting_sizes(rows)[0])
+    chain = spark.range(4).selectExpr("id AS member", "explode(array(id, id + 1)) AS group_id")
+    assert graph.hops_through_groups(chain, spark.range(1).toDF("member")).count() == sum(sizes) == 4
+
+
 def test_a_stray_key_does_not_widen_a_lookup_to_the_whole_table(spark):
     wanted = small_table(spark, [[3], [9_000], [9_001]], "id BIGINT")
     found = with_keys_in(materialize(spark.range(10_000)), wanted, "id")
