@@ -16,7 +16,10 @@ from playlog.operators.grouping import aggregate
 from playlog.operators.joins import lookup
 from playlog.storage.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII characters other than letters and digits part words. Java looks listed characters up in a table, which is
+# several times faster than testing ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 # The term that closes every document. Its position is the document's number of words.
 END = ""
 CELL_BITS = 6

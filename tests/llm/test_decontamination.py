@@ -48,6 +48,11 @@ def test_the_shared_documents(spark, tables_dir):
     assert any(row[-1] for row in expected)
 
 
+def test_only_ascii_punctuation_spaces_and_controls_part_words(spark):
+    text = "".join(f"x{chr(code)}" for code in [*range(0x180), 0x2028, 0x3000, 0xFFFF, 0x1F600])
+    assert rows_of(postings_of(documents(spark, [text])), "position", "term") == list(enumerate([*words_of(text), ""]))
+
+
 def test_odd_rows_and_odd_items(spark, no_broadcasts):
     items = [(10, LONG_TEXT[-200:]), (9, LONG_TEXT[-150:]), (9, prose(5)), (None, prose(7)), (3, None), (4, "?!")]
     items += [(5, "Short, ONE"), (6, "la " * 12), (7, "É"), (8, "never said")]
