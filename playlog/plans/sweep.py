@@ -5,8 +5,8 @@ It is far too small to be the unit of work on a cluster, so Spark fetches and wr
 once, and each commit then uncovers one more uid range of those files. Whatever was written but not
 committed is invisible, and the next invocation simply starts again from the watermark.
 
-Every chunk has its own commit, its own time in the log and its own look at the clock, and a wave has the same
-length however many users there are.
+Every chunk has its own commit, its own time in the log and its own look at the clock. Each wave costs several
+Spark jobs however short it is, so waves lengthen with what the invocation has already committed.
 """
 
 import io
@@ -33,13 +33,16 @@ from playlog.session import arrow_table
 from playlog.sources.users import Fetch, for_many_ranges
 from playlog.storage.files import Folder
 from playlog.storage.scratch import materialize_measured
-from playlog.storage.warehouse import Batch, ConflictError, Warehouse
+from playlog.storage.warehouse import Batch, ConflictError, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 LOG = "sweep_log"
 LOG_SCHEMA = TABLE_SCHEMAS[LOG] + ", chunk_no BIGINT"
+LOG_ROWS_PER_FILE = 1_000
 SAFETY_FACTOR = 1.5
+FIRST_WAVE_CHUNKS = 100
+WAVE_GROWTH = 4
 # Under a time budget, no more than this share of it is spent on a wave of several chunks.
 WAVE_SHARE_OF_BUDGET = 0.01
 
@@ -52,16 +55,17 @@ class StalledSweepError(RuntimeError):
 class SweepLimits:
     """How a sweep is cut up, and when one invocation stops. No ``max_chunks`` or no budget means no limit.
 
-    A crash throws away one wave at most. If fetching is expensive, keep waves short with ``wave_chunks``.
+    A crash throws away one wave at most: 100 chunks, or four times those that the invocation has committed if
+    that is more. If fetching is expensive, hold waves to a fixed length with ``wave_chunks``.
     """
 
     chunk_size: int = 500
     max_chunks: int | None = None
     budget_minutes: float | None = 100
-    wave_chunks: int = 100
+    wave_chunks: int | None = None
 
     def __post_init__(self) -> None:
-        if self.chunk_size < 1 or self.wave_chunks < 1:
+        if self.chunk_size < 1 or (self.wave_chunks is not None and self.wave_chunks < 1):
             raise ValueError("chunk_size and wave_chunks must be at least 1")
 
     def reason_to_stop(self, done: int, elapsed: float, last_chunk: float) -> str | None:
@@ -74,7 +78,8 @@ class SweepLimits:
 
     def next_wave(self, done: int, elapsed: float, last_chunk: float) -> int:
         """How many chunks to fetch at once. Under a budget that is one, unless chunks are known to be quick."""
-        chunks = min(self.wave_chunks, self.max_chunks - done if self.max_chunks else math.inf)
+        longest = self.wave_chunks or max(FIRST_WAVE_CHUNKS, WAVE_GROWTH * done)
+        chunks = min(longest, self.max_chunks - done if self.max_chunks else math.inf)
         if self.budget_minutes:
             seconds = min(self.budget_minutes * 60 * WAVE_SHARE_OF_BUDGET, self.budget_minutes * 60 - elapsed)
             chunks = min(chunks, seconds // (SAFETY_FACTOR * last_chunk) if last_chunk else 1)
@@ -96,13 +101,45 @@ class _Chunk(NamedTuple):
 
 
 class _Wave(NamedTuple):
-    """Written users and attendance, the folder for their log rows, and the ``chunks`` yet to commit."""
+    """Written users and attendance, and the ``chunks`` yet to commit."""
 
     fetched: FetchedUsers
-    log: Batch
     chunks: list[_Chunk]
 
 
+class _Log:
+    """Writes an invocation's log rows directly, as they are not worth a Spark job.
+
+    A row first gets a file of its own. When enough have gathered, or the sweep ends, one file takes their place,
+    so that readers need not open one for every chunk.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._schema = StructType.fromDDL(LOG_SCHEMA)
+        self._rows, self._folder = [], self._new_folder()
+
+    def append(self, transaction: Transaction, chunk: _Chunk, after: SweepState, now: datetime) -> None:
+        started_at = datetime.fromisoformat(after.started_at)
+        row = started_at, chunk.start_uid, chunk.end_uid, chunk.users, not after.is_open, now, chunk.number
+        self._rows.append(row)
+        if after.is_open and len(self._rows) < LOG_ROWS_PER_FILE:
+            transaction.append(LOG, self._write(self._folder, chunk, [row]).where(f"chunk_no <= {chunk.number}"))
+        else:
+            gathered = self._write(self._new_folder(), chunk, self._rows)
+            transaction.append(LOG, gathered, instead_of=Batch(self._folder.path, self._schema))
+            self._rows, self._folder = [], self._new_folder()
+
+    def _new_folder(self) -> Folder:
+        return Folder(self._warehouse.spark, self._warehouse.new_path(LOG))
+
+    def _write(self, folder: Folder, last: _Chunk, rows: list[tuple]) -> Batch:
+        content = io.BytesIO()
+        pq.write_table(arrow_table(rows, self._schema), content)
+        folder.write_bytes(f"chunk-{last.number}.parquet", content.getvalue())
+        return Batch(folder.path, self._schema)
+
+
 def run_sweep(
     warehouse: Warehouse,
     users: DataFrame,
@@ -126,7 +163,7 @@ def run_sweep(
     if limits.next_wave(0, 0, 0) < min(final_chunk - state.chunks_completed, limits.max_chunks or math.inf):
         fetch = for_many_ranges(fetch, pending)
 
-    done, last_chunk_seconds, wave = 0, 0.0, None
+    done, last_chunk_seconds, wave, log = 0, 0.0, None, _Log(warehouse)
     while state.is_open:
         chunk_started = clock()
         progress = done, chunk_started - started, last_chunk_seconds
@@ -140,8 +177,7 @@ def run_sweep(
         if before_commit:
             before_commit(chunk.number)
         state = state.after_chunk(chunk.number, chunk.end_uid, chunk.number == final_chunk, now)
-        _write_log_row(warehouse, wave.log, chunk, state, now)
-        _commit(warehouse, wave, chunk, before=stored, after=state)
+        _commit(warehouse, wave, log, chunk, now, before=stored, after=state)
         stored, done, last_chunk_seconds = state, done + 1, fetch_seconds_per_chunk + clock() - chunk_started
         logger.info("Swept chunk %d of %d", chunk.number, final_chunk)
     return SweepOutcome(done, "completed")
@@ -160,26 +196,18 @@ def _stage_wave(warehouse: Warehouse, pending: DataFrame, fetch: Fetch, first: i
     bounds = aggregate(users, ["chunk_no"], start_uid="min(uid)", end_uid="max(uid)", users="count(*)").collect()
     # If the remaining accounts were closed since the last invocation, an empty chunk ends the sweep.
     chunks = sorted(_Chunk(*row) for row in bounds) or [_Chunk(first)]
-    log = Batch(warehouse.new_path(LOG), StructType.fromDDL(LOG_SCHEMA))
-    return _Wave(FetchedUsers.stage(warehouse, users, fetch), log, chunks)
-
-
-def _write_log_row(warehouse: Warehouse, log: Batch, chunk: _Chunk, after: SweepState, now: datetime) -> None:
-    """A single row is not worth a Spark job, so its file is written directly."""
-    started_at = datetime.fromisoformat(after.started_at)
-    row = started_at, chunk.start_uid, chunk.end_uid, chunk.users, not after.is_open, now, chunk.number
-    content = io.BytesIO()
-    pq.write_table(arrow_table([row], log.schema), content)
-    Folder(warehouse.spark, log.path).write_bytes(f"chunk-{chunk.number}.parquet", content.getvalue())
+    return _Wave(FetchedUsers.stage(warehouse, users, fetch), chunks)
 
 
-def _commit(warehouse: Warehouse, wave: _Wave, chunk: _Chunk, before: SweepState, after: SweepState) -> None:
+def _commit(
+    warehouse: Warehouse, wave: _Wave, log: _Log, chunk: _Chunk, now: datetime, before: SweepState, after: SweepState
+) -> None:
     whole_wave = not wave.chunks
     with warehouse.transaction() as transaction:
         if SweepState.stored(warehouse) != before:
             raise ConflictError("Another invocation is working on the sweep")
         wave.fetched.merge(transaction, through_uid=None if whole_wave else chunk.end_uid)
-        transaction.append(LOG, wave.log.where(None if whole_wave else f"chunk_no <= {chunk.number}"))
+        log.append(transaction, chunk, after, now)
         after.save(transaction)
     committed = SweepState.stored(warehouse)
     if committed != after:

@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +21,21 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @cached_property
+    def _mounted(self) -> Path | None:
+        """The folder as a path of this machine, if it is one.
+
+        Small files there are handled directly, as Hadoop's client may start processes for each that it makes.
+        """
+        address = self._fs.makeQualified(self._hadoop_path(self.path)).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
     def full_address(self) -> str:
         """The path with its scheme, so that it means the same from any working directory."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
     def has(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
+        return (self._mounted / name).exists() if self._mounted else self._fs.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it."""
@@ -33,6 +44,8 @@ class Folder:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def read_text(self, name: str) -> str:
+        if self._mounted:
+            return (self._mounted / name).read_bytes().decode()
         stream = self._fs.open(self._child(name))
         try:
             return stream.readAllBytes().decode()
@@ -43,10 +56,21 @@ class Folder:
         """Make a new file appear whole or not at all. Returns False if the name is taken."""
         draft = f"_{name}.{uuid.uuid4().hex}"
         self.write_bytes(draft, text.encode())
-        return not self.has(name) and self._fs.rename(self._child(draft), self._child(name))
+        if self.has(name):
+            return False
+        if self._mounted:
+            (self._mounted / draft).rename(self._mounted / name)
+            return True
+        return self._fs.rename(self._child(draft), self._child(name))
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; never over an existing one."""
+        if self._mounted:
+            path = self._mounted / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            with path.open("xb") as file:
+                file.write(content)
+            return
         stream = self._fs.create(self._child(name), False)
         try:
             stream.write(content)

@@ -11,6 +11,7 @@ import pytest
 from playlog.plans.publish import publish
 from playlog.session import small_table
 from playlog.storage.export import export_json
+from playlog.storage.files import Folder
 from playlog.storage.publication import Publication
 from playlog.storage.scratch import materialize, scratch_path, short_lived_scratch
 from playlog.storage.warehouse import BATCHES_PER_FOLD, Batch, ConflictError, Warehouse
@@ -106,6 +107,15 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(warehouse):
         warehouse.read("t")
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_small_files_behave_alike_with_and_without_the_hadoop_client(spark, tmp_path, scheme):
+    direct, through_client = (Folder(spark, f"{scheme}{tmp_path}/50% of é") for _ in range(2))
+    through_client._mounted = None
+    for name, writer, reader in [("one", direct, through_client), ("other", through_client, direct)]:
+        assert not reader.has(name) and writer.create_text(name, "é\r\n")
+        assert not reader.create_text(name, "later") and reader.read_text(name) == "é\r\n"
+
+
 def test_scratch_space_is_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame
 
+from playlog.plans import sweep
 from playlog.plans.sweep import StalledSweepError, SweepLimits, run_sweep
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_load import CURSOR, adopt_user_tables, load_users
@@ -151,6 +152,29 @@ def test_every_chunk_has_its_own_commit_and_its_own_time(job):
     assert times == sorted(set(times))
 
 
+@pytest.fixture
+def waves(monkeypatch):
+    """The number of chunks in each wave that gets written."""
+    lengths, stage_wave = [], sweep._stage_wave
+
+    def recording(*arguments):
+        wave = stage_wave(*arguments)
+        lengths.append(len(wave.chunks))
+        return wave
+
+    monkeypatch.setattr(sweep, "_stage_wave", recording)
+    return lengths
+
+
+def test_a_long_sweep_takes_few_waves_and_leaves_few_log_files(spark, job, archive, waves):
+    (job.listing,) = read_tables(spark, archive(user_listing=listing(range(1_100))), "user_listing")
+    commits = []
+    job.sweep(chunk_size=1, before_commit=commits.append)
+    assert (waves, commits) == ([100, 400, 600], [*range(1, 1_101)])
+    assert job.log() == [(uid + 1, uid, uid, 1, uid == 1_099) for uid in range(1_100)]
+    assert len(job.warehouse.read("sweep_log").inputFiles()) == 2
+
+
 @pytest.mark.parametrize("chunks", [102, 103])
 def test_the_drill_crashes_at_the_middle_chunk_of_a_long_sweep(spark, archive, chunks):
     answers = [answer(chunk, 500 * chunk, [1]) for chunk in range(chunks)]
