@@ -175,6 +175,23 @@ def test_a_long_sweep_takes_few_waves_and_leaves_few_log_files(spark, job, archi
     assert len(job.warehouse.read("sweep_log").inputFiles()) == 2
 
 
+def test_a_sweep_killed_in_a_long_wave_recovers_in_few_waves(spark, job, archive, waves):
+    def kill(chunk_no):
+        if chunk_no == 1_011:
+            raise KeyboardInterrupt
+
+    answers = [answer(uid, uid, [6]) for uid in (1_009, 1_010)]
+    data_dir = archive(user_listing=listing(range(1_300)), attendance_responses=answers)
+    job.listing, responses = read_tables(spark, data_dir, "user_listing", "attendance_responses")
+    job.fetch = from_landed(responses)
+    with pytest.raises(KeyboardInterrupt):
+        job.sweep(chunk_size=1, before_commit=kill)
+    assert (job.attendance(), [row[0] for row in job.log()]) == (STORED | {1_009: [6]}, [*range(1, 1_011)])
+    job.sweep(chunk_size=1)
+    assert job.attendance() == STORED | {1_009: [6], 1_010: [6]}
+    assert (waves, [row[0] for row in job.log()]) == ([100, 400, 800, 100, 190], [*range(1, 1_301)])
+
+
 @pytest.mark.parametrize("chunks", [102, 103])
 def test_the_drill_crashes_at_the_middle_chunk_of_a_long_sweep(spark, archive, chunks):
     answers = [answer(chunk, 500 * chunk, [1]) for chunk in range(chunks)]
