@@ -267,6 +267,14 @@ def test_a_chunk_that_fits_the_budget_exactly_still_runs(elapsed, last_chunk, ru
     assert SweepLimits().reason_to_stop(1, elapsed, last_chunk) == (None if runs else "time_budget")
 
 
+@pytest.mark.parametrize(
+    ("elapsed", "last_chunk", "chunks"), [(60, 1 / 128, 4_000), (60, 1 / 16, 640), (5_997, 1 / 16, 32), (60, 40, 1)]
+)
+def test_under_a_budget_waves_grow_only_while_chunks_are_quick(elapsed, last_chunk, chunks):
+    assert SweepLimits().next_wave(1_000, elapsed, last_chunk) == chunks
+    assert SweepLimits(wave_chunks=20).next_wave(1_000, elapsed, last_chunk) == min(20, chunks)
+
+
 def test_invocations_that_run_out_of_time_add_up_to_a_whole_sweep(spark, archive):
     # Every look at this clock takes 25 minutes, so one chunk uses up the 100.
     clock = iter(range(0, 10**6, 25 * 60)).__next__
