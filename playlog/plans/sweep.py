@@ -22,6 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from playlog import settings
 from playlog.functions.ids import with_numeric_ids
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import range_join
@@ -155,12 +156,13 @@ def run_sweep(
     started = clock()
     stored = SweepState.stored(warehouse)
     state = stored.resumed_or_fresh(datetime.now(timezone.utc))
-    pending, final_chunk = _number_chunks(users, state, limits.chunk_size)
+    pending, final_chunk = _number_chunks(_within_reach(users, state, limits), state, limits.chunk_size)
     if final_chunk is None and users.isEmpty():
         return SweepOutcome(0, "no_users")
 
     final_chunk = final_chunk or state.chunks_completed + 1
-    if limits.next_wave(0, 0, 0) < min(final_chunk - state.chunks_completed, limits.max_chunks or math.inf):
+    planned = min(final_chunk - state.chunks_completed, limits.max_chunks or math.inf)
+    if limits.next_wave(0, 0, 0) < planned:
         fetch = for_many_ranges(fetch, pending)
 
     done, last_chunk_seconds, wave, log = 0, 0.0, None, _Log(warehouse)
@@ -179,13 +181,26 @@ def run_sweep(
         state = state.after_chunk(chunk.number, chunk.end_uid, chunk.number == final_chunk, now)
         _commit(warehouse, wave, log, chunk, now, before=stored, after=state)
         stored, done, last_chunk_seconds = state, done + 1, fetch_seconds_per_chunk + clock() - chunk_started
-        logger.info("Swept chunk %d of %d", chunk.number, final_chunk)
+        logger.info("Swept chunk %d, which is %d of %d in this invocation", chunk.number, done, planned)
     return SweepOutcome(done, "completed")
 
 
+def _within_reach(users: DataFrame, state: SweepState, limits: SweepLimits) -> DataFrame:
+    """The users above the watermark that this invocation has to put in order.
+
+    For a few chunks, those are their own users and one more, who tells that the last chunk is not final. Every task
+    hands its smallest uids to a single one, so many chunks are left to the full sort.
+    """
+    remaining, spark = users.where(f"uid > {state.watermark_uid}"), users.sparkSession
+    wanted = (limits.max_chunks or 0) * limits.chunk_size
+    if 0 < wanted * settings.shuffle_width(spark) <= settings.rows_per_task(spark):
+        return remaining.orderBy("uid").limit(wanted + 1)
+    return remaining
+
+
 def _number_chunks(users: DataFrame, state: SweepState, chunk_size: int) -> tuple[DataFrame, int | None]:
-    """Fix the users above the watermark and their ``chunk_no``. Also gives the last number, if any."""
-    ranked = over_earlier_rows(users.where(f"uid > {state.watermark_uid}"), [], ["uid"], place=total("1L"))
+    """Fix the remaining ``users`` and their ``chunk_no``. Also gives the last number, if any."""
+    ranked = over_earlier_rows(users, [], ["uid"], place=total("1L"))
     numbered = ranked.selectExpr("*", f"{state.chunks_completed + 1} + place DIV {chunk_size} AS chunk_no")
     pending, measured = materialize_measured(numbered, final_chunk="max(chunk_no)")
     return pending, measured["final_chunk"]

@@ -119,6 +119,18 @@ def test_a_sweep_resumes_and_the_next_one_starts_afresh(job):
     assert job.warehouse.state(CURSOR) == 10
 
 
+def test_a_sweep_of_one_chunk_numbers_only_the_users_it_needs(job, monkeypatch):
+    numbered, stage_wave = [], sweep._stage_wave
+
+    def recording(warehouse, pending, *arguments):
+        numbered.append([uid for (uid,) in rows_of(pending, "uid")])
+        return stage_wave(warehouse, pending, *arguments)
+
+    monkeypatch.setattr(sweep, "_stage_wave", recording)
+    outcomes = [job.sweep(users="uid <= 100", chunk_size=3, max_chunks=1) for _ in range(2)]
+    assert (numbered, outcomes) == ([[0, 2, 9, 10], [10, 11, 100]], [(1, "chunk_limit"), (1, "completed")])
+
+
 def test_an_exact_multiple_needs_no_extra_chunk(job):
     job.sweep(users="uid <= 100", chunk_size=3)
     assert job.log() == [(1, 0, 9, 3, False), (2, 10, 100, 3, True)]
