@@ -9,7 +9,15 @@ from playlog.storage.publication import Publication
 
 FILE_BYTES = 100_000_000
 SIZE_TOLERANCE = 1.1
-FIRST_GUESS_ROW_BYTES = 50
+# Neighbouring documents mostly start alike. Version 2 pages store only the rest, and Zstandard finds what
+# repeats in that, as far as a page reaches.
+ENCODING = {
+    "parquet.writer.version": "v2",
+    "parquet.page.size": 8 * 2**20,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 9,
+}
+FIRST_GUESS_ROW_BYTES = 10
 
 
 def json_documents(rows: DataFrame) -> DataFrame:
@@ -29,9 +37,10 @@ def export_json(rows: DataFrame, target: Publication, name: str, file_bytes: int
     with target.drafts() as folder:
         for attempt in count():
             draft = f"{folder}/{attempt}"
-            documents.write.option("maxRecordsPerFile", max(1, int(file_bytes / row_bytes))).parquet(draft)
+            file_rows = max(1, int(file_bytes / row_bytes))
+            documents.write.options(maxRecordsPerFile=file_rows, **ENCODING).parquet(draft)
             documents = target.spark.read.schema(documents.schema).parquet(draft)
-            measured, is_oversized = _measure_files(documents, file_bytes)
+            measured, is_oversized = _measure_files(documents, file_bytes, file_rows)
             row_bytes = measured or row_bytes
             if not is_oversized:
                 break
@@ -39,8 +48,8 @@ def export_json(rows: DataFrame, target: Publication, name: str, file_bytes: int
     return target.read(name)
 
 
-def _measure_files(documents: DataFrame, file_bytes: int) -> tuple[float | None, bool | None]:
-    """The largest mean row size of a file, and whether any is too large. Tiny and one-row files are left out."""
-    sizeable = documents.where(f"_metadata.file_size > {file_bytes // 10}")
-    files = sizeable.groupBy("_metadata.file_path", "_metadata.file_size").count().where("count > 1")
+def _measure_files(documents: DataFrame, file_bytes: int, file_rows: int) -> tuple[float | None, bool | None]:
+    """The largest mean row size of a file, and whether any is too large. Tiny rests and one-row files are left out."""
+    written = documents.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    files = written.where(f"count > 1 AND (file_size > {file_bytes // 10} OR count = {file_rows})")
     return tuple(files.selectExpr("max(file_size / count)", f"max(file_size) > {file_bytes * SIZE_TOLERANCE}").first())

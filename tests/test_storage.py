@@ -6,8 +6,10 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from playlog.models.queries import attendee_setlists_export
 from playlog.plans.publish import publish
 from playlog.session import small_table
 from playlog.storage.export import export_json
@@ -15,7 +17,7 @@ from playlog.storage.files import Folder
 from playlog.storage.publication import Publication
 from playlog.storage.scratch import materialize, scratch_path, short_lived_scratch
 from playlog.storage.warehouse import BATCHES_PER_FOLD, Batch, ConflictError, Warehouse
-from tests.support import at, rows_of
+from tests.support import at, performance, rows_of
 
 
 @pytest.fixture
@@ -151,6 +153,18 @@ def test_export_files_stay_near_the_size_limit_when_rows_are_wide(target, pairs,
     assert 70_000 < max(sizes) <= 110_000
 
 
+def test_the_export_of_a_large_crowd_takes_few_bytes_per_row(spark, archive):
+    # The user names are made up for the test.
+    names = [hashlib.shake_128(str(uid).encode()).hexdigest(6) for uid in range(4_000)]
+    setlist = [performance(song, 1, "2020-01-01", song, position=song, artist_name="A") for song in range(20)]
+    crowd = [{"uid": str(uid), "username": name, "showid": "1", "artist_name": "A"} for uid, name in enumerate(names)]
+    exported = attendee_setlists_export(spark, archive(raw_setlists=setlist, user_attendance=crowd))
+    size = sum(Path(file.removeprefix("file://")).stat().st_size for file in exported.inputFiles())
+    assert exported.count() == exported.distinct().count() == 80_000 and size < 6 * 80_000
+    outside = pq.read_table([file.removeprefix("file://") for file in exported.inputFiles()])
+    assert sorted(zip(outside["json_data"].to_pylist())) == rows_of(exported)
+
+
 def test_publishing_replaces_everything_and_can_be_repeated(spark, target, pairs, tmp_path):
     target.replace({"obsolete": pairs((1, "a"))})
     tables = {
