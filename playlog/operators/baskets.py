@@ -10,7 +10,7 @@ from playlog import settings
 from playlog.operators.grouping import aggregate
 from playlog.operators.joins import fan_out_join, lookup
 from playlog.operators.merge import union_all
-from playlog.operators.skew import hot_keys, per_key, without_keys
+from playlog.operators.skew import Work, hot_keys, per_key, without_keys
 from playlog.storage.scratch import materialize, materialize_measured
 
 
@@ -47,11 +47,14 @@ def shared_baskets(contents: DataFrame) -> DataFrame:
     return counts.where("shared >= 2")
 
 
-def neighbours(contents: DataFrame) -> DataFrame:
-    """``shared_baskets`` from each item's point of view: (item, other, shared)."""
-    return shared_baskets(contents).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "shared"
-    )
+def neighbours(contents: DataFrame, measure: Work = lambda pairs: pairs) -> DataFrame:
+    """``shared_baskets`` from each item's point of view: (item, other, shared).
+
+    A ``measure`` may turn ``shared`` into other columns that are the same both ways. It sees each pair only once.
+    """
+    pairs = measure(shared_baskets(contents))
+    measures = pairs.drop("item_a", "item_b").columns
+    return pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)", *measures)
 
 
 def _with_large_baskets(counts: DataFrame, large: DataFrame) -> DataFrame:

@@ -53,29 +53,49 @@ def backtest_recommendations(visits: DataFrame, picks: int = 10) -> Prediction:
 
 
 def _votes(visits: DataFrame, ranks: DataFrame) -> DataFrame:
-    """All neighbours of each show, nearest first, as ``votes`` of (show_id, score) in pages numbered from 0."""
-    crowds = ranks.select("show_id", "row_count")
-    pairs = neighbours(visits.selectExpr("uid AS basket", "show_id AS item"))
-    pairs = pairs.join(crowds.toDF("item", "crowd"), "item").join(crowds.toDF("other", "other_crowd"), "other")
-    score = f"ceil(shared / sqrt(double(crowd) * other_crowd) * {SCORE_UNITS})"
-    scored = materialize(pairs.selectExpr("item AS show_id", "other", f"-{score} AS distance"))
+    """All neighbours of each show, nearest first, as arrays of ``others`` and ``scores`` in pages numbered from 0."""
+
+    def with_distance(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            crowds = ranks.selectExpr(f"show_id AS item_{side}", f"row_count AS crowd_{side}")
+            pairs = pairs.join(crowds, f"item_{side}")
+        score = f"ceil(shared / sqrt(double(crowd_a) * crowd_b) * {SCORE_UNITS})"
+        return pairs.selectExpr("item_a", "item_b", f"-{score} AS distance")
+
+    alike = neighbours(visits.selectExpr("uid AS basket", "show_id AS item"), with_distance)
+    scored = materialize(alike.withColumnRenamed("item", "show_id"))
     ranked = over_earlier_rows(scored, ["show_id"], ["distance", "other"], place=total("1L"))
     paged = ranked.selectExpr("*", f"place DIV {VOTES_PER_PAGE} AS page")
-    votes = "collect_list(struct(other AS show_id, -distance AS score))"
-    return materialize(aggregate(paged, ["show_id", "page"], votes=votes))
+    votes = "sort_array(collect_list(struct(place, other, -distance AS score)))"
+    pages = aggregate(paged, ["show_id", "page"], votes=votes)
+    return materialize(pages.selectExpr("show_id", "page", "votes.other AS others", "votes.score AS scores"))
 
 
 def _with_votes(own: DataFrame, votes: DataFrame, picks: int) -> DataFrame:
-    """Each visit with the pages of its show that can matter.
+    """Each visit with the ``others`` and ``scores`` of its show that can matter, a page to a row.
 
     Among a show's nearest ``picks`` plus the user's number of visits, at least ``picks`` are new to the user.
-    No later neighbour can win through this show, so a festival's attendees never meet all its neighbours.
+    No later neighbour can win through this show, so a festival's attendees never meet all its neighbours. Nor can
+    any show win with less than the score at that depth, so the highest such score is a floor for all the user's votes.
     """
-    visits = lookup(own, aggregate(own, ["uid"], n_visits="count(*)"), ["uid"])
-    shows = lookup(visits, aggregate(votes, ["show_id"], last_page="max(page)"), ["show_id"], "left")
-    last_needed = f"least(coalesce(last_page, 0), (n_visits + {picks}) DIV {VOTES_PER_PAGE})"
-    pages = shows.selectExpr("uid", "show_id", f"explode(sequence(0L, {last_needed})) AS page")
-    return lookup(pages, votes, ["show_id", "page"], "left")
+    visits = lookup(own, aggregate(own, ["uid"], depth=f"count(*) + {picks}"), ["uid"])
+    deepest = visits.selectExpr("*", f"depth DIV {VOTES_PER_PAGE} AS page")
+    bounds = aggregate(
+        lookup(deepest, votes.drop("others"), ["show_id", "page"], "left"),
+        ["uid"],
+        depth="max(depth)",
+        floor=f"coalesce(max(get(scores, int(depth % {VOTES_PER_PAGE}))), 0)",
+    )
+    last_pages = aggregate(votes, ["show_id"], last_page="max(page)")
+    shows = lookup(lookup(own, bounds, ["uid"]), last_pages, ["show_id"], "left")
+    last_needed = f"least(coalesce(last_page, 0), depth DIV {VOTES_PER_PAGE})"
+    pages = shows.selectExpr("uid", "show_id", "depth", "floor", f"explode(sequence(0L, {last_needed})) AS page")
+    high_enough = "size(filter(coalesce(scores, array()), score -> score >= floor))"
+    counted = lookup(pages, votes, ["show_id", "page"], "left").selectExpr(
+        "*", f"int(least({high_enough}, depth + 1 - page * {VOTES_PER_PAGE})) AS kept"
+    )
+    kept = [f"slice(coalesce({column}, array()), 1, kept) AS {column}" for column in ("others", "scores")]
+    return counted.selectExpr("uid", "show_id", *kept)
 
 
 def _recommend(visits: DataFrame, users: DataFrame, ranks: DataFrame, picks: int) -> DataFrame:
@@ -85,7 +105,8 @@ def _recommend(visits: DataFrame, users: DataFrame, ranks: DataFrame, picks: int
         return top_per_key(scored.where("NOT is_own").drop("is_own"), ["uid"], "score DESC, show_id", picks)
 
     def most_voted(voting: DataFrame) -> DataFrame:
-        offers = "inline(array_append(coalesce(votes, array()), struct(show_id, bigint(NULL) AS score)))"
+        """The visited show goes after the others, where no score is left for it."""
+        offers = "inline(arrays_zip(array_append(others, show_id), scores)) AS (show_id, score)"
         return best(voting.selectExpr("uid", offers))
 
     own = lookup(visits, users, ["uid"], "left_semi")

@@ -9,8 +9,9 @@ import pytest
 
 from playlog.models.facts import read_visits
 from playlog.models.sql import PLAYS, VISITS
+from playlog.operators.running import popularity_ranks
 from playlog.predictions import queries
-from playlog.predictions.recommendations import recommend_shows
+from playlog.predictions.recommendations import _votes, _with_votes, recommend_shows
 from playlog.predictions.songs import TESTED_FROM
 from playlog.sources.sql import ANSWERS
 from tests.awkward import awkward_tables
@@ -141,6 +142,25 @@ def test_hidden_visits_do_not_shape_recommendations(spark, archive, split_everyt
     assert one == other and Counter(row[0] for row in one) == dict.fromkeys(visited, 10) | {50: 5}
 
 
+def test_votes_that_cannot_win_stay_behind_and_the_picks_are_still_exact(spark, archive):
+    random = np.random.default_rng(1)
+    went = random.random((80, 90)) < np.outer(np.linspace(0.05, 1, 80), np.linspace(0.1, 0.9, 90))
+    visited = {uid: np.flatnonzero(shows).tolist() for uid, shows in enumerate(went) if shows.any()}
+    visits = read_visits(spark, archive(user_attendance=marks(visited)))
+    shared = went.T.astype(int) @ went
+    likeness = np.ceil(shared / np.sqrt(np.outer(went.sum(0), went.sum(0)).clip(1)) * 10**6) * (shared >= 2)
+    expected = []
+    for uid, own in visited.items():
+        best = sorted((-score, show) for show, score in enumerate(likeness[own].max(0)) if show not in own)[:10]
+        expected += [(uid, number, show, -score / 10**6) for number, (score, show) in enumerate(best, start=1)]
+    assert rows_of(recommend_shows(visits, visits.select("uid").distinct())) == expected
+
+    voting = _with_votes(visits, _votes(visits, popularity_ranks(visits, "show_id")), picks=10)
+    neighbours = (shared >= 2).sum(1) - 1
+    near_enough = sum(neighbours[own].clip(0, len(own) + 10).sum() for own in visited.values())
+    assert sum(len(row[-1] or []) for row in voting.collect()) < near_enough / 2
+
+
 def test_a_user_without_visits_gets_the_most_visited_shows(spark, archive):
     visits = read_visits(spark, archive(user_attendance=marks({1: [7, 8, 9], 2: [8, 9], 3: [9]})))
     picks = recommend_shows(visits, spark.range(4, 5).toDF("uid"), picks=2)
