@@ -31,9 +31,19 @@ def apply_in_order(parts: list[DataFrame], key: list[str]) -> DataFrame:
     if len(changes) <= 1:
         return replace_by_key(table, changes[0], key) if changes else table
     numbered = union_all(change.selectExpr("*", f"{i} AS _change") for i, change in enumerate(changes))
-    newest = aggregate(numbered, key, _change="max(_change)")
-    surviving = lookup(numbered, newest, [*key, "_change"], "left_semi").drop("_change")
-    return replace_by_key(table, surviving, key, replaced=newest)
+    changed = aggregate(numbered, key, _oldest="min(_change)", _newest="max(_change)")
+    # Few keys change twice. Joining only those spares the sort of all changed rows.
+    repeated = changed.where("_oldest < _newest").drop("_oldest")
+    surviving = lookup(numbered, repeated, key, "left").where("_newest IS NULL OR _change = _newest")
+    return replace_by_key(table, surviving.drop("_change", "_newest"), key, replaced=changed)
+
+
+def summarise_in_order(parts: list[DataFrame], key: list[str], /, **measures: str) -> DataFrame:
+    """Aggregate what ``apply_in_order`` gives by its key: the last part that has a key supplies its figures."""
+    summaries = union_all(
+        aggregate(part, key, **measures).selectExpr("*", f"{i} AS _change") for i, part in enumerate(parts)
+    )
+    return aggregate(summaries, key, **{name: f"max_by(`{name}`, _change)" for name in measures})
 
 
 def differing_columns(before: str, after: str, columns: list[str]) -> str:

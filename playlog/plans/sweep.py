@@ -6,7 +6,8 @@ once, and each commit then uncovers one more uid range of those files. Whatever
 committed is invisible, and the next invocation simply starts again from the watermark.
 
 Every chunk has its own commit, its own time in the log and its own look at the clock. Each wave costs several
-Spark jobs however short it is, so waves lengthen with what the invocation has already committed.
+Spark jobs however short it is, so waves lengthen with what the invocation has already committed, up to a bound.
+No user is committed twice in one sweep, so readers take all its waves as a single change to the stored tables.
 """
 
 import io
@@ -33,7 +34,7 @@ from playlog.schemas import TABLE_SCHEMAS
 from playlog.session import arrow_table
 from playlog.sources.users import Fetch, for_many_ranges
 from playlog.storage.files import Folder
-from playlog.storage.scratch import materialize_measured
+from playlog.storage.scratch import materialize_measured, materialize_sorted
 from playlog.storage.warehouse import Batch, ConflictError, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +45,8 @@ LOG_ROWS_PER_FILE = 1_000
 SAFETY_FACTOR = 1.5
 FIRST_WAVE_CHUNKS = 100
 WAVE_GROWTH = 4
+# Without a time budget, waves stop growing here: longer ones save little, and a crash would lose more.
+LONGEST_WAVE_CHUNKS = 2_000
 # Under a time budget, no more than this share of it is spent on a wave of several chunks.
 WAVE_SHARE_OF_BUDGET = 0.01
 
@@ -57,7 +60,8 @@ class SweepLimits:
     """How a sweep is cut up, and when one invocation stops. No ``max_chunks`` or no budget means no limit.
 
     A crash throws away one wave at most: 100 chunks, or four times those that the invocation has committed if
-    that is more. If fetching is expensive, hold waves to a fixed length with ``wave_chunks``.
+    that is more, up to 1% of the budget or, without one, 2,000 chunks. If fetching is expensive, hold waves to a
+    fixed length with ``wave_chunks``.
     """
 
     chunk_size: int = 500
@@ -84,6 +88,8 @@ class SweepLimits:
         if self.budget_minutes:
             seconds = min(self.budget_minutes * 60 * WAVE_SHARE_OF_BUDGET, self.budget_minutes * 60 - elapsed)
             chunks = min(chunks, seconds // (SAFETY_FACTOR * last_chunk) if last_chunk else 1)
+        elif not self.wave_chunks:
+            chunks = min(chunks, LONGEST_WAVE_CHUNKS)
         return max(1, int(chunks))
 
 
@@ -156,7 +162,8 @@ def run_sweep(
     started = clock()
     stored = SweepState.stored(warehouse)
     state = stored.resumed_or_fresh(datetime.now(timezone.utc))
-    pending, final_chunk = _number_chunks(_within_reach(users, state, limits), state, limits.chunk_size)
+    pending = materialize_sorted(_within_reach(users, state, limits), "uid")
+    bounds, final_chunk = _number_chunks(pending, state, limits.chunk_size)
     if final_chunk is None and users.isEmpty():
         return SweepOutcome(0, "no_users")
 
@@ -172,7 +179,8 @@ def run_sweep(
         if reason := limits.reason_to_stop(*progress):
             return SweepOutcome(done, reason)
         if not (wave and wave.chunks):
-            wave = _stage_wave(warehouse, pending, fetch, state.chunks_completed + 1, limits.next_wave(*progress))
+            length = limits.next_wave(*progress)
+            wave = _stage_wave(warehouse, pending, bounds, fetch, state.chunks_completed + 1, length)
             fetch_seconds_per_chunk, chunk_started = (clock() - chunk_started) / len(wave.chunks), clock()
 
         chunk, now = wave.chunks.pop(0), datetime.now(timezone.utc)
@@ -199,18 +207,21 @@ def _within_reach(users: DataFrame, state: SweepState, limits: SweepLimits) -> D
 
 
 def _number_chunks(users: DataFrame, state: SweepState, chunk_size: int) -> tuple[DataFrame, int | None]:
-    """Fix the remaining ``users`` and their ``chunk_no``. Also gives the last number, if any."""
-    ranked = over_earlier_rows(users, [], ["uid"], place=total("1L"))
+    """Write down the bounds of each chunk of the remaining ``users``. Also gives the last ``chunk_no``, if any."""
+    ranked = over_earlier_rows(users.select("uid"), [], ["uid"], place=total("1L"))
     numbered = ranked.selectExpr("*", f"{state.chunks_completed + 1} + place DIV {chunk_size} AS chunk_no")
-    pending, measured = materialize_measured(numbered, final_chunk="max(chunk_no)")
-    return pending, measured["final_chunk"]
+    chunks = aggregate(numbered, ["chunk_no"], start_uid="min(uid)", end_uid="max(uid)", users="count(*)")
+    bounds, measured = materialize_measured(chunks, final_chunk="max(chunk_no)")
+    return bounds, measured["final_chunk"]
 
 
-def _stage_wave(warehouse: Warehouse, pending: DataFrame, fetch: Fetch, first: int, length: int) -> _Wave:
-    users = pending.where(f"chunk_no BETWEEN {first} AND {first + length - 1}")
-    bounds = aggregate(users, ["chunk_no"], start_uid="min(uid)", end_uid="max(uid)", users="count(*)").collect()
+def _stage_wave(
+    warehouse: Warehouse, pending: DataFrame, bounds: DataFrame, fetch: Fetch, first: int, length: int
+) -> _Wave:
+    own_bounds = bounds.where(f"chunk_no BETWEEN {first} AND {first + length - 1}").collect()
     # If the remaining accounts were closed since the last invocation, an empty chunk ends the sweep.
-    chunks = sorted(_Chunk(*row) for row in bounds) or [_Chunk(first)]
+    chunks = sorted(_Chunk(*row) for row in own_bounds) or [_Chunk(first)]
+    users = pending.where(pending["uid"].between(chunks[0].start_uid, chunks[-1].end_uid))
     return _Wave(FetchedUsers.stage(warehouse, users, fetch), chunks)
 
 
@@ -221,7 +232,7 @@ def _commit(
     with warehouse.transaction() as transaction:
         if SweepState.stored(warehouse) != before:
             raise ConflictError("Another invocation is working on the sweep")
-        wave.fetched.merge(transaction, through_uid=None if whole_wave else chunk.end_uid)
+        wave.fetched.merge(transaction, through_uid=None if whole_wave else chunk.end_uid, series=after.started_at)
         log.append(transaction, chunk, after, now)
         after.save(transaction)
     committed = SweepState.stored(warehouse)

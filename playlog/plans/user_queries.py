@@ -10,14 +10,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.models.facts import visits
+from playlog.functions.ids import with_numeric_ids
+from playlog.functions.text import as_id
 from playlog.operators.grouping import aggregate
 from playlog.operators.merge import union_all
 from playlog.plans import merges
 from playlog.plans.sweep import SweepLimits, chunk_report, run_sweep
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_load import CURSOR, adopt_user_tables, load_users
-from playlog.plans.user_tables import ATTENDANCE, USERS, as_numeric_attendance, stored_table
+from playlog.plans.user_tables import ATTENDANCE, USERS, as_numeric_attendance, per_stored_uid, stored_table
 from playlog.session import small_table
 from playlog.sources.tables import read_table, read_tables, working_copy
 from playlog.sources.users import Fetch, from_landed, listed_uids, listed_users
@@ -109,8 +110,10 @@ def attendance_sweep_crash_replay(spark: SparkSession, data_dir: str) -> DataFra
             raise _Interruption
 
     def as_seen(phase: str) -> DataFrame:
-        marks = visits(_reopened(warehouse).read(ATTENDANCE))
-        users = aggregate(marks, ["uid"], shows="count(*)", min_showid="min(show_id)", max_showid="max(show_id)")
+        measures = {f"_{name}": f"{name}({as_id('showid')})" for name in ("count", "min", "max")}
+        stored = per_stored_uid(_reopened(warehouse), ATTENDANCE, **measures)
+        readable = with_numeric_ids(stored, "uid").where("uid IS NOT NULL AND _count > 0")
+        users = aggregate(readable, ["uid"], shows="sum(_count)", min_showid="min(_min)", max_showid="max(_max)")
         return users.selectExpr(f"'{phase}' AS phase", "*")
 
     with suppress(_Interruption):

@@ -33,11 +33,14 @@ class FetchedUsers:
         histories = history_rows(fetch_answers(with_numeric_ids(warehouse.scan(staged), "uid"), fetch))
         return cls(staged, warehouse.stage(ATTENDANCE, as_stored_attendance(histories)))
 
-    def merge(self, transaction: Transaction, through_uid: int | None = None) -> None:
-        """Merge them into the stored tables; with ``through_uid``, only those up to that uid."""
+    def merge(self, transaction: Transaction, through_uid: int | None = None, series: str | None = None) -> None:
+        """Merge them into the stored tables; with ``through_uid``, only those up to that uid.
+
+        Fetches that are merged under the name of one ``series`` must have no user in common.
+        """
         visible = None if through_uid is None else f"bigint(uid) <= {through_uid}"
-        transaction.merge(USERS, self.users.where(visible), ["uid"])
-        transaction.merge(ATTENDANCE, self.attendance.where(visible), ["uid"])
+        transaction.merge(USERS, self.users.where(visible).part_of(series), ["uid"])
+        transaction.merge(ATTENDANCE, self.attendance.where(visible).part_of(series), ["uid"])
 
 
 def as_stored_attendance(rows: DataFrame, *extra: str) -> DataFrame:
@@ -55,5 +58,10 @@ def stored_table(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table, TABLE_SCHEMAS[table])
 
 
+def per_stored_uid(warehouse: Warehouse, table: str, /, **measures: str) -> DataFrame:
+    """SQL aggregates over one of the user tables, for each ``uid`` as it is written there."""
+    return warehouse.summarise(table, TABLE_SCHEMAS[table], ["uid"], **measures)
+
+
 def largest_uid(users: DataFrame) -> int | None:
     return with_numeric_ids(users, "uid").selectExpr("max(uid)").first()[0]

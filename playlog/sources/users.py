@@ -11,8 +11,8 @@ from playlog.functions.ids import id_between, with_numeric_ids
 from playlog.functions.text import as_id
 from playlog.operators.grouping import first_per_key
 from playlog.schemas import ATTENDANCE_DETAILS, USER_DETAILS
-from playlog.sources.responses import latest_good, one_row_per_record
-from playlog.storage.scratch import materialize
+from playlog.sources.responses import latest_good
+from playlog.storage.scratch import materialize_sorted
 
 HISTORY_FIELDS = ["showid", *ATTENDANCE_DETAILS]
 RANGE_BITS = 12
@@ -64,7 +64,7 @@ def for_many_ranges(fetch: Fetch, users: DataFrame) -> Fetch:
         return fetch
     numbered = fetch(users).selectExpr("*", f"{as_id('uid')} AS uid_no")
     by_range = numbered.repartition(settings.shuffle_width(users.sparkSession), F.shiftright("uid_no", RANGE_BITS))
-    staged = materialize(by_range.sortWithinPartitions("uid_no"))
+    staged = materialize_sorted(by_range, "uid_no")
     return lambda some: staged.where(F.col("uid_no").between(*_uid_range(some))).drop("uid_no")
 
 
@@ -85,8 +85,14 @@ def fetch_answers(users: DataFrame, fetch: Fetch, fields: list[str] = HISTORY_FI
 def history_rows(answers: DataFrame, *kept: str) -> DataFrame:
     """Attendance rows from one answer per user: the last record for each readable showid.
 
-    A record belongs to the uid that was asked for, whatever it says itself.
+    A record belongs to the uid that was asked for, whatever it says itself. Repeats are dropped within each
+    answer, which spares a sort of all the rows.
     """
-    marks = one_row_per_record(answers, "uid", *kept).select("uid", "record.*", *kept, "record_no")
-    readable = with_numeric_ids(marks, "showid").where("showid IS NOT NULL")
-    return first_per_key(readable, ["uid", "showid"], "record_no DESC").drop("record_no")
+    marks = f"transform(records, (record, place) -> struct({as_id('record.showid')} AS showid, place AS place))"
+    in_order = answers.withColumn("_marks", F.expr(f"sort_array({marks})"))
+    is_last = "mark.showid IS NOT NULL AND NOT mark.showid <=> get(_marks, i + 1).showid"
+    row = "struct(mark.showid AS showid, records[mark.place] AS record)"
+    rows = f"inline(transform(filter(_marks, (mark, i) -> {is_last}), mark -> {row}))"
+    fields = answers.schema["records"].dataType.elementType.names
+    columns = [name if name == "showid" else f"record.`{name}`" for name in fields]
+    return in_order.selectExpr("uid", *kept, rows).select("uid", *columns, *kept)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from playlog import settings
 from playlog.storage.files import Folder
 
+ROWS_PER_SORTED_PAGE = 1_000
+
 _block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -76,3 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike a checkpoint, also gives Spark the true size for choosing later joins.
     """
     return materialize_measured(rows)[0]
+
+
+def materialize_sorted(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, for rows that will be read one range of ``column`` at a time.
+
+    A range costs at least one Parquet page of each file, so the pages are kept short.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.sortWithinPartitions(column).write.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

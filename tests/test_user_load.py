@@ -11,9 +11,9 @@ from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_load import CURSOR, adopt_user_tables, load_users
 from playlog.plans.user_queries import attendance_sweep_crash_replay, attendance_sweep_time_budget
 from playlog.sources.tables import read_tables
-from playlog.sources.users import Fetch, from_landed, listed_users
+from playlog.sources.users import Fetch, from_landed, history_rows, latest_answers, listed_users
 from playlog.storage.warehouse import ConflictError, Warehouse
-from tests.support import answer, listing, marks, rows_of
+from tests.support import answer, final_plan, listing, marks, rows_of
 
 UIDS = [0, 2, 9, 10, 11, 100, 2**40]
 STORED = {2: [1, 2], 9: [1], 10: [1], 7: [1]}
@@ -204,6 +204,34 @@ def test_a_sweep_killed_in_a_long_wave_recovers_in_few_waves(spark, job, archive
     assert (waves, [row[0] for row in job.log()]) == ([100, 400, 800, 100, 190], [*range(1, 1_301)])
 
 
+def test_a_crash_late_in_a_long_sweep_loses_a_bounded_wave():
+    assert SweepLimits(budget_minutes=None).next_wave(12_500, 300, 0.02) == 2_000
+    assert SweepLimits(budget_minutes=None, wave_chunks=5_000).next_wave(12_500, 300, 0.02) == 5_000
+
+
+def test_readers_take_the_waves_of_a_resumed_sweep_as_one_change(job):
+    job.sweep(chunk_size=2, wave_chunks=1, max_chunks=2)
+    job.sweep(chunk_size=2)
+    assert final_plan(job.warehouse.read("user_attendance")).count("FileScan") == 3
+    assert job.attendance() == REFRESHED
+
+
+def test_the_last_record_of_a_show_is_found_without_sorting_all_rows(spark, archive):
+    (responses,) = read_tables(spark, archive(**TABLES), "attendance_responses")
+    assert final_plan(history_rows(latest_answers(responses))).count("Window [") == 1
+    records = [("7", "first"), ("x", "unreadable"), ("3", "only"), (" 007", None), (None, "missing")]
+    answers = spark.createDataFrame([(1, records)], "uid BIGINT, records ARRAY<STRUCT<showid STRING, venue STRING>>")
+    assert rows_of(history_rows(answers)) == [(1, 3, "only"), (1, 7, None)]
+
+
+def test_the_drill_adds_up_the_spellings_of_a_uid_and_skips_unreadable_ids(spark, archive):
+    stored = [("7", "10"), ("07", "9"), ("7", "x"), ("8", "x"), ("guest", "1"), ("2", "1"), ("2", "3")]
+    data_dir = archive(**TABLES | {"user_attendance": [{"uid": uid, "showid": show} for uid, show in stored]})
+    phases = attendance_sweep_crash_replay(spark, data_dir).where("phase = 'crashed' OR uid IN (2, 7, 8)")
+    crashed = [("crashed", 2, 2, 1, 3), ("crashed", 7, 2, 9, 10)]
+    assert rows_of(phases) == [*crashed, ("recovered", 2, 1, 2, 2), ("recovered", 7, 2, 9, 10)]
+
+
 @pytest.mark.parametrize("chunks", [102, 103])
 def test_the_drill_crashes_at_the_middle_chunk_of_a_long_sweep(spark, archive, chunks):
     answers = [answer(chunk, 500 * chunk, [1]) for chunk in range(chunks)]
