@@ -18,7 +18,7 @@ from playlog.plans import merges
 from playlog.plans.sweep import SweepLimits, chunk_report, run_sweep
 from playlog.plans.sweep_state import SweepState
 from playlog.plans.user_load import CURSOR, adopt_user_tables, load_users
-from playlog.plans.user_tables import ATTENDANCE, USERS, as_numeric_attendance, per_stored_uid, stored_table
+from playlog.plans.user_tables import ATTENDANCE, USERS, as_numeric_attendance, per_stored_uid
 from playlog.session import small_table
 from playlog.sources.tables import read_table, read_tables, working_copy
 from playlog.sources.users import Fetch, from_landed, listed_uids, listed_users
@@ -49,10 +49,11 @@ def _reopened(warehouse: Warehouse) -> Warehouse:
 
 
 def _table_sizes(warehouse: Warehouse) -> tuple[int, int]:
-    rows = union_all(
-        stored_table(warehouse, table).selectExpr(f"'{table}' AS name") for table in (USERS, ATTENDANCE)
+    tables = USERS, ATTENDANCE
+    counts = union_all(
+        per_stored_uid(warehouse, table, held="count(*)").selectExpr(f"'{table}' AS name", "held") for table in tables
     )
-    return tuple(rows.selectExpr(f"count_if(name = '{USERS}')", f"count_if(name = '{ATTENDANCE}')").first())
+    return tuple(counts.selectExpr(*[f"coalesce(sum(held) FILTER (WHERE name = '{t}'), 0)" for t in tables]).first())
 
 
 def user_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

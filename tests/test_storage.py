@@ -80,6 +80,18 @@ def test_small_merges_never_rewrite_the_base_and_can_be_reclaimed(spark, warehou
     assert rows_of(warehouse.read("t")) == [(0, "39"), (1, "37"), (2, "38"), *((n, "base") for n in range(3, 1_000))]
 
 
+def test_a_long_series_is_gathered_once_and_keeps_its_place_among_other_merges(spark, warehouse, pairs, monkeypatch):
+    monkeypatch.setattr("playlog.storage.warehouse.BATCHES_PER_SERIES", 2)
+    warehouse.replace("t", pairs((0, "base"), (9, "base")))
+    for key, series in [*((key, "a") for key in range(5)), (1, None), (5, None), (5, "a")]:
+        with warehouse.transaction() as transaction:
+            transaction.merge("t", warehouse.stage("t", pairs((key, series))).part_of(series), ["key"])
+    assert (len(warehouse.folders("t")), spark.read.parquet(f"{warehouse.root}/t/*").count()) == (7, 2 + 8 + 4)
+    expected = [(0, "a"), (1, None), (2, "a"), (3, "a"), (4, "a"), (5, "a"), (9, "base")]
+    summary = warehouse.summarise("t", "key INT, value STRING", ["key"], value="max(value)")
+    assert rows_of(warehouse.read("t")) == rows_of(summary) == expected
+
+
 def test_adopted_inputs_and_other_runs_folders_are_never_reclaimed(spark, warehouse, pairs, tmp_path):
     pairs((1, "a")).write.parquet(adopted := str(tmp_path / "input"))
     warehouse.replace("adopted", Batch(adopted, pairs().schema))

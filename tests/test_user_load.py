@@ -315,6 +315,14 @@ def test_under_a_budget_waves_grow_only_while_chunks_are_quick(elapsed, last_chu
     assert SweepLimits(wave_chunks=20).next_wave(1_000, elapsed, last_chunk) == min(20, chunks)
 
 
+def test_a_budget_that_holds_waves_short_causes_no_rewrites(spark, job, archive, waves):
+    (entries,) = read_tables(spark, archive(user_listing=listing([*UIDS, 3, 4, 5])), "user_listing")
+    clock = iter(range(0, 10**6, 30)).__next__
+    assert run_sweep(job.warehouse, listed_users(entries), job.fetch, SweepLimits(1), clock) == (10, "completed")
+    rewritten = [folder for folder in job.warehouse.unused_folders() if "/sweep_log/" not in folder]
+    assert (waves, rewritten, job.attendance()) == ([1] * 10, [], REFRESHED)
+
+
 def test_invocations_that_run_out_of_time_add_up_to_a_whole_sweep(spark, archive):
     # Every look at this clock takes 25 minutes, so one chunk uses up the 100.
     clock = iter(range(0, 10**6, 25 * 60)).__next__
